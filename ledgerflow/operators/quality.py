@@ -269,41 +269,89 @@ def violations(check: Check, tables: dict) -> DataFrame:
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 
+def _unique_counts(tables: dict, checks: list[tuple[int, Check]]) -> DataFrame:
+    """Repeated-value counts of every uniqueness check in one keyed aggregation.
+
+    The checked columns of all relations are stacked as ``(check, value)``
+    (values as text, so keys and codes share one column) and grouped once:
+    one shuffle for the whole suite, with map-side partial counts.
+    """
+    stacked = None
+    by_rel: dict[str, list[tuple[int, Check]]] = {}
+    for i, c in checks:
+        by_rel.setdefault(c.relation, []).append((i, c))
+    for rel, cs in by_rel.items():
+        pairs = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c.column).cast("string").alias("value"))
+                          for i, c in cs])
+        part = tables[rel].select(F.inline(pairs)).where(F.col("value").isNotNull())
+        stacked = part if stacked is None else stacked.unionByName(part)
+    repeated = stacked.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return repeated.groupBy("pos").agg(F.count(F.lit(1)).cast("long").alias("failures"))
+
+
+def _relationship_counts(tables: dict, checks: list[tuple[int, Check]]) -> DataFrame:
+    """Orphan counts of every relationship check in one anti join on ``(check, key)``.
+
+    All children's non-NULL references and all parents' keys are stacked,
+    tagged with the check they serve, and anti-joined once.
+    """
+    children = parents = None
+    for i, c in checks:
+        ch = tables[c.relation].where(F.col(c.column).isNotNull()).select(
+            F.lit(i).alias("pos"), F.col(c.column).cast("long").alias("ref"))
+        pa = tables[c.parent].select(F.lit(i).alias("pos"), F.col(c.parent_column).cast("long").alias("ref"))
+        children = ch if children is None else children.unionByName(ch)
+        parents = pa if parents is None else parents.unionByName(pa)
+    orphans = children.join(parents.distinct(), ["pos", "ref"], "left_anti")
+    return orphans.groupBy("pos").agg(F.count(F.lit(1)).cast("long").alias("failures"))
+
+
 def run_checks(tables: dict, suite: list[Check]) -> DataFrame:
     """One ``(check_name, status, failures)`` row per check, in suite order.
 
-    Row-level checks of one relation share a single aggregation; every other
-    check contributes one count.  All counts are computed by Spark and stacked
-    into one DataFrame.
+    Row-level checks of one relation share a single aggregation; all
+    uniqueness checks share one keyed aggregation; all relationship checks
+    share one anti join; each reconciliation is one full outer join.  Every
+    count is computed by Spark and the verdicts are stacked into one
+    DataFrame.
     """
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame([(i, c.name) for i, c in enumerate(suite)], "pos int, check_name string")
     parts = []
     by_relation: dict[str, list[tuple[int, Check]]] = {}
+    uniques, relationships = [], []
     for i, chk in enumerate(suite):
         if chk.kind in ROW_KINDS:
             by_relation.setdefault(chk.relation, []).append((i, chk))
+        elif chk.kind == "unique":
+            uniques.append((i, chk))
+        elif chk.kind == "relationships":
+            relationships.append((i, chk))
         else:
             counted = violations(chk, tables).agg(F.count(F.lit(1)).cast("long").alias("failures"))
-            parts.append(counted.select(F.lit(i).alias("_pos"), F.lit(chk.name).alias("check_name"), "failures"))
+            parts.append(counted.select(F.lit(i).alias("pos"), "failures"))
+    if uniques:
+        parts.append(_unique_counts(tables, uniques))
+    if relationships:
+        parts.append(_relationship_counts(tables, relationships))
     for rel, checks in by_relation.items():
         aggs = [F.count_if(row_violation(c)).cast("long").alias(f"c{i}") for i, c in checks]
         wide = tables[rel].agg(*aggs)
-        pairs = []
-        for i, c in checks:
-            pairs += [F.lit(i), F.lit(c.name), F.col(f"c{i}")]
-        stacked = wide.select(
-            F.inline(F.array(*[F.struct(pairs[k].alias("_pos"), pairs[k + 1].alias("check_name"),
-                                         pairs[k + 2].alias("failures")) for k in range(0, len(pairs), 3)]))
-        )
-        parts.append(stacked)
-    out = parts[0]
+        rows = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(f"c{i}").alias("failures")) for i, _ in checks])
+        parts.append(wide.select(F.inline(rows)))
+    counts = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        counts = counts.unionByName(p)
+    # Uniqueness and relationship counts have no row for a passing check; the
+    # suite list (one row per check, a size fixed by the suite) fills them in.
+    out = F.broadcast(names).join(counts, "pos", "left")
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
     return out.select(
-        "_pos",
+        "pos",
         "check_name",
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
-        "failures",
-    ).orderBy("_pos").drop("_pos")
+        F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
+        failures.alias("failures"),
+    ).orderBy("pos").drop("pos")
 
 
 def store_failures(tables: dict, suite: list[Check], dest: str, results: DataFrame | None = None) -> DataFrame:

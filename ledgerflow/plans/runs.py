@@ -110,10 +110,11 @@ class RunResult:
 class SalesPipeline:
     """Builds, checks and publishes the sales relations under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, pipeline: str = "retail_sales"):
+    def __init__(self, spark: SparkSession, root: str, pipeline: str = "retail_sales", suite: list | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.pipeline = pipeline
+        self.suite = suite if suite is not None else declared_suite()
 
     # -- paths and published state ---------------------------------------
 
@@ -170,6 +171,9 @@ class SalesPipeline:
         latest = self.latest_run()
         if latest is not None:
             saved = saved.where(F.col("run_id") > F.lit(latest))
+        finished = self._read_partitioned("finished")
+        if finished is not None:
+            saved = saved.join(finished.select("run_id"), "run_id", "left_anti")
         newest = saved.agg(F.max("run_id").alias("r")).collect()[0]["r"]
         if newest is None:
             return None
@@ -269,7 +273,7 @@ class SalesPipeline:
             **stored,
         }
         path = f"{self.root}/checks/run_id={run_id}"
-        write_table(run_checks(tables, declared_suite()).coalesce(1), path)
+        write_table(run_checks(tables, self.suite).coalesce(1), path)
         return self.spark.read.parquet(path)
 
     def publish(self, control: DataFrame, run_id: str) -> None:
@@ -341,11 +345,12 @@ class SalesPipeline:
         window starts.  If an earlier run stopped before publishing, its saved
         windows and run time are reused instead of fresh ones.
         """
-        started = datetime.now(timezone.utc)
         prior_run = self.latest_run()
         if prior_run is None:
             raise RuntimeError("no published run: run a full refresh first")
         base_control = control if control is not None else self.control()
+        if self.pending_run() is None and run_id_for(run_ts) <= prior_run:
+            raise ValueError(f"run time {run_ts!r} is not later than the published run {prior_run}")
         run_id, us, windows = self.capture(sources, run_ts, base_control)
         c = conform(sources)
         self.expose_views(c)
@@ -359,7 +364,8 @@ class SalesPipeline:
         ec = enriched["counts"]
         inserted = sum(v["merged"] - v["updated"] for v in ec.values())
         updated = sum(v["updated"] for v in ec.values())
-        self.append_audit(started, us, success, inserted, updated, parking["tables"], failed)
+        self.append_audit(us, success, inserted, updated, parking["tables"], failed)
+        self.mark_finished(run_id)
         if success:
             self.publish(advance_watermarks(base_control, windows.frame(self.spark), True), run_id)
         rel = self._relation_counts(
@@ -370,7 +376,12 @@ class SalesPipeline:
         )
         return RunResult(run_id, us, rel, checks, success, windows, failed)
 
-    def append_audit(self, started: datetime, run_ts: int, success: bool, inserted: int, updated: int,
+    def mark_finished(self, run_id: str) -> None:
+        """Record that a run completed (published or failed its checks), so it is never resumed."""
+        marker = self.spark.range(1).select(F.lit(run_id).alias("finished_run"))
+        write_table(marker, f"{self.root}/finished/run_id={run_id}")
+
+    def append_audit(self, run_ts: int, success: bool, inserted: int, updated: int,
                      parked: dict, failed: list) -> None:
         """Append the run's audit row: times, status, inserted, updated and rejected rows, error text."""
         open_keys = None
@@ -388,6 +399,5 @@ class SalesPipeline:
             F.lit(updated).cast("int").alias("records_updated"),
             "records_rejected",
             F.lit(error).cast("string").alias("error_message"),
-            F.lit(micros(started)).alias("wall_clock_start_us"),
         )
         write_table(row.coalesce(1), f"{self.root}/audit", mode="append")

@@ -9,8 +9,26 @@ LINE_AMOUNT = T.DecimalType(12, 2)
 TOTAL_AMOUNT = T.DecimalType(14, 2)
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "decimal(10,2)": MONEY,
+    "decimal(12,2)": LINE_AMOUNT,
+    "decimal(14,2)": TOTAL_AMOUNT,
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A nullable schema from ``"name type, name type, ..."`` with the types used in this library."""
+    fields = []
+    for item in spec.split(", "):
+        name, kind = item.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[kind], True))
+    return T.StructType(fields)
 
 
 SALES = _schema(
