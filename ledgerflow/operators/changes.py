@@ -39,12 +39,12 @@ def guard_unique_key(batch: DataFrame, key: str) -> DataFrame:
     layout the following merge join needs anyway.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    bad = F.col(key).isNull() | (n > 1)
-    return batch.withColumn(
-        "_guard",
-        F.when(bad, F.raise_error(F.concat(F.lit(f"merge batch has a NULL or repeated {key}: "),
-                                           F.coalesce(F.col(key).cast("string"), F.lit("NULL"))))),
-    ).drop("_guard")
+    counted = batch.withColumn("_key_rows", n)
+    bad = F.col(key).isNull() | (F.col("_key_rows") > 1)
+    message = F.concat(F.lit(f"merge batch has a NULL or repeated {key}: "),
+                       F.coalesce(F.col(key).cast("string"), F.lit("NULL")))
+    # A filter, not a dropped column: Catalyst cannot prune the check away.
+    return counted.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True))).drop("_key_rows")
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, check: bool = True) -> DataFrame:

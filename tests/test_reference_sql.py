@@ -1,0 +1,60 @@
+"""Each job against the DuckDB reference SQL kept beside it, on the smallest tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerflow.plans import build_jobs, check_jobs, source_jobs
+from tests.compare import assert_same_rows
+
+PAIRS = [
+    (source_jobs.conform_sales_job, source_jobs.CONFORM_SALES_SQL),
+    (source_jobs.conform_customers_job, source_jobs.CONFORM_CUSTOMERS_SQL),
+    (source_jobs.conform_products_job, source_jobs.CONFORM_PRODUCTS_SQL),
+    (source_jobs.sales_status, source_jobs.SALES_STATUS_SQL),
+    (source_jobs.sales_amount_report, source_jobs.SALES_AMOUNT_REPORT_SQL),
+    (source_jobs.inspect_keys_job, source_jobs.INSPECT_KEYS_SQL),
+    (source_jobs.apply_sales_updates, source_jobs.APPLY_SALES_UPDATES_SQL),
+    (source_jobs.apply_customer_updates, source_jobs.APPLY_CUSTOMER_UPDATES_SQL),
+    (source_jobs.apply_product_updates, source_jobs.APPLY_PRODUCT_UPDATES_SQL),
+    (source_jobs.source_high_water_job, source_jobs.SOURCE_HIGH_WATER_SQL),
+    (source_jobs.table_row_counts_job, source_jobs.TABLE_ROW_COUNTS_SQL),
+    (source_jobs.changed_sales_keys, source_jobs.CHANGED_SALES_KEYS_SQL),
+    (source_jobs.changed_customer_keys, source_jobs.CHANGED_CUSTOMER_KEYS_SQL),
+    (source_jobs.changed_product_keys, source_jobs.CHANGED_PRODUCT_KEYS_SQL),
+    (source_jobs.read_watermarks_job, source_jobs.READ_WATERMARKS_SQL),
+    (source_jobs.capture_windows_job, source_jobs.CAPTURE_WINDOWS_SQL),
+    (source_jobs.window_report_job, source_jobs.WINDOW_REPORT_SQL),
+    (source_jobs.bootstrap_watermarks_job, source_jobs.BOOTSTRAP_WATERMARKS_SQL),
+    (source_jobs.advance_watermarks_job, source_jobs.ADVANCE_WATERMARKS_SQL),
+    (source_jobs.update_batch_profile_job, source_jobs.UPDATE_BATCH_PROFILE_SQL),
+    (source_jobs.quarantine_invalid_sales, source_jobs.QUARANTINE_INVALID_SALES_SQL),
+] + [
+    (getattr(build_jobs, n[:-4].lower()), getattr(build_jobs, n)) for n in dir(build_jobs) if n.endswith("_SQL")
+] + [
+    (getattr(check_jobs, n[:-4].lower()), getattr(check_jobs, n)) for n in dir(check_jobs) if n.endswith("_SQL")
+]
+
+
+@pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
+def test_job_matches_reference_sql(spark, sf_small, job, sql):
+    assert_same_rows(job(spark, sf_small), sf_small, sql)
+
+
+ODD_SAFE = [p for p in PAIRS if p[0] not in (
+    # These merge a batch whose keys repeat when a dimension key repeats; the merge rejects such a batch.
+    build_jobs.incremental_customer_sales, build_jobs.incremental_product_sales,
+    build_jobs.incremental_customer_summary, build_jobs.incremental_product_summary,
+    check_jobs.reconcile_customer_summary, check_jobs.reconcile_product_summary, check_jobs.compare_profiles,
+    check_jobs.diff_rows, check_jobs.incremental_vs_full_diff, check_jobs.grand_total_agreement,
+)]
+
+
+@pytest.mark.parametrize("job,sql", ODD_SAFE, ids=[p[0].__name__ for p in ODD_SAFE])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_folder, job, sql):
+    assert_same_rows(job(spark, odd_folder), odd_folder, sql)
+
+
+def test_amount_report_is_ordered(spark, sf_small):
+    assert_same_rows(source_jobs.sales_amount_report(spark, sf_small), sf_small, source_jobs.SALES_AMOUNT_REPORT_SQL,
+                     ordered=True)
