@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators.changes import apply_updates
 from ledgerflow.operators.watermarks import Windows, capture_windows
 from ledgerflow.plans.runs import Conformed, conform
-from ledgerflow.session import configure
-from ledgerflow.sources.tables import SourceSet, read_raw, read_source, read_sources
+from ledgerflow import schemas
+from ledgerflow.session import configure, new_work_dir
+from ledgerflow.sources.tables import SourceSet, read_raw, read_source, read_sources, read_table, write_table
 
 PIPELINE = "retail_sales"
 # Run time of the full refresh (run 1) and of the first incremental run (run 2), UTC.
@@ -33,9 +34,21 @@ def current_state(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return apply_updates(read_source(spark, folder, name), read_source(spark, folder, name, batch=True), KEYS[name])
 
 
-def snapshot2(spark: SparkSession, folder: str) -> SourceSet:
+def snapshot2(spark: SparkSession, folder: str, dest: str | None = None) -> SourceSet:
+    """Snapshot 2, written once as source tables and read back.
+
+    Every later use scans the stored tables instead of re-deriving the latest
+    versions, so a job plans over plain scans however often it uses a source.
+    ``dest`` defaults to a fresh folder under the checkpoint directory.
+    """
     s1 = snapshot1(spark, folder)
-    return s1.replace(**{n: current_state(spark, folder, n) for n in KEYS})
+    dest = dest or new_work_dir(spark, "snapshot2")
+    frames = {}
+    for name, key in KEYS.items():
+        path = f"{dest}/{name}"
+        write_table(current_state(spark, folder, name), path)
+        frames[name] = read_table(spark, path, schemas.SOURCES[name][0])
+    return s1.replace(**frames)
 
 
 def conformed1(spark: SparkSession, folder: str) -> Conformed:
