@@ -27,7 +27,8 @@ def table_row_counts(tables: dict) -> DataFrame:
         df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
         for n, df in tables.items()
     ]
-    return _stack(parts).orderBy("table_name")
+    # One row per table: a single sorted partition, without a range-partitioning sample job.
+    return _stack(parts).coalesce(1).sortWithinPartitions("table_name")
 
 
 def amount_report(sales: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def compare_profiles(old: DataFrame, new: DataFrame, key: str, measures=("total_
     )
     return out.select(
         "_pos", "metric", "old_value", "new_value", F.col("old_value").eqNullSafe(F.col("new_value")).alias("equal")
-    ).orderBy("_pos").drop("_pos")
+    ).coalesce(1).sortWithinPartitions("_pos").drop("_pos")
 
 
 def diff_rows(old: DataFrame, new: DataFrame, key: str, ignore=("loaded_at",),

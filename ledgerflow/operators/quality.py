@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.operators.summaries import summary_measures
@@ -272,20 +273,26 @@ def violations(check: Check, tables: dict) -> DataFrame:
 def _unique_counts(tables: dict, checks: list[tuple[int, Check]]) -> DataFrame:
     """Repeated-value counts of every uniqueness check in one keyed aggregation.
 
-    The checked columns of all relations are stacked as ``(check, value)``
-    (values as text, so keys and codes share one column) and grouped once:
-    one shuffle for the whole suite, with map-side partial counts.
+    The checked columns of all relations are stacked as ``(check, number,
+    text)`` -- integer keys in ``number``, business codes in ``text``, so keys
+    are never shuffled as strings -- and grouped once: one shuffle for the
+    whole suite, with map-side partial counts.
     """
     stacked = None
     by_rel: dict[str, list[tuple[int, Check]]] = {}
     for i, c in checks:
         by_rel.setdefault(c.relation, []).append((i, c))
     for rel, cs in by_rel.items():
-        pairs = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c.column).cast("string").alias("value"))
-                          for i, c in cs])
-        part = tables[rel].select(F.inline(pairs)).where(F.col("value").isNotNull())
+        df = tables[rel]
+        items = []
+        for i, c in cs:
+            numeric = isinstance(df.schema[c.column].dataType, (T.LongType, T.IntegerType))
+            num = F.col(c.column).cast("long") if numeric else F.lit(None).cast("long")
+            txt = F.lit(None).cast("string") if numeric else F.col(c.column).cast("string")
+            items.append(F.struct(F.lit(i).alias("pos"), num.alias("num"), txt.alias("txt")))
+        part = df.select(F.inline(F.array(*items))).where(F.col("num").isNotNull() | F.col("txt").isNotNull())
         stacked = part if stacked is None else stacked.unionByName(part)
-    repeated = stacked.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = stacked.groupBy("pos", "num", "txt").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return repeated.groupBy("pos").agg(F.count(F.lit(1)).cast("long").alias("failures"))
 
 
@@ -316,6 +323,8 @@ def run_checks(tables: dict, suite: list[Check]) -> DataFrame:
     DataFrame.
     """
     spark = next(iter(tables.values())).sparkSession
+    if not suite:
+        return spark.createDataFrame([], "check_name string, status string, failures bigint")
     names = spark.createDataFrame([(i, c.name) for i, c in enumerate(suite)], "pos int, check_name string")
     parts = []
     by_relation: dict[str, list[tuple[int, Check]]] = {}
@@ -351,7 +360,7 @@ def run_checks(tables: dict, suite: list[Check]) -> DataFrame:
         "check_name",
         F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
         failures.alias("failures"),
-    ).orderBy("pos").drop("pos")
+    ).coalesce(1).sortWithinPartitions("pos").drop("pos")
 
 
 def store_failures(tables: dict, suite: list[Check], dest: str, results: DataFrame | None = None) -> DataFrame:

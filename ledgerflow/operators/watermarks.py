@@ -167,7 +167,7 @@ def window_report(windows: DataFrame) -> DataFrame:
         "source_name",
         utc_iso_text("watermark_start").alias("watermark_start"),
         utc_iso_text("watermark_end").alias("watermark_end"),
-    ).orderBy("source_name")
+    ).coalesce(1).sortWithinPartitions("source_name")
 
 
 def bootstrap_watermarks(sources: dict, pipeline: str) -> DataFrame:

@@ -26,6 +26,7 @@ converges to the uninterrupted result.  One writer per root is assumed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -70,6 +71,20 @@ STORED_SCHEMAS = {
 SOURCE_NAMES = {"sales": "sales", "customer": "customers", "product": "products"}
 
 
+def concurrently(tasks: dict) -> dict:
+    """Run independent Spark actions from parallel driver threads; returns name -> result.
+
+    Independent relations of a run (the two parking tables, the two merges,
+    the two summaries) are written at the same time, so their jobs share the
+    executors instead of queueing behind each other.
+    """
+    if len(tasks) == 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def run_id_for(run_ts: datetime | str | int) -> str:
     """A sortable run id from the run time, e.g. ``20260716T000000000000Z``."""
     us = run_ts if isinstance(run_ts, int) else micros(run_ts)
@@ -213,10 +228,11 @@ class SalesPipeline:
             "parked_product": lambda prev: park_missing_product(conformed.sales, conformed.products, prev, run_ts),
         }
         keys = conformed.sales.select("sales_id")
-        for rel, build in builders.items():
-            prev = self.read_output(rel, prior_run) if prior_run else None
-            out[rel] = self._store(rel, build(prev), run_id)
-            merged[rel] = out[rel].join(keys, "sales_id", "left_semi") if prev is not None else out[rel]
+        prevs = {rel: self.read_output(rel, prior_run) if prior_run else None for rel in builders}
+        out = concurrently({rel: (lambda rel=rel: self._store(rel, builders[rel](prevs[rel]), run_id))
+                            for rel in builders})
+        for rel in builders:
+            merged[rel] = out[rel].join(keys, "sales_id", "left_semi") if prevs[rel] is not None else out[rel]
         return {"tables": out, "merged": merged}
 
     def merge_enriched(self, conformed: Conformed, parked: dict, windows: Windows, run_id: str, run_ts: int,
@@ -240,23 +256,24 @@ class SalesPipeline:
             "product_sales": product_sales_batch(conformed.sales, conformed.customers, conformed.products,
                                                  keys["product_sales"], run_ts),
         }
-        out, counts = {}, {}
-        for rel, batch in batches.items():
+        def merge(rel: str):
             prev = self.read_output(rel, prior_run)
             obs = Observation(f"{rel}_{run_id}")
-            observed = batch.observe(obs, F.count(F.lit(1)).alias("merged"))
-            out[rel] = self._store(rel, upsert(prev, observed, "sales_id"), run_id)
-            matched = batch.select("sales_id").join(prev.select("sales_id"), "sales_id", "left_semi")
-            counts[rel] = {"merged": obs.get.get("merged", 0), "updated": matched.count()}
-        return {"tables": out, "counts": counts}
+            observed = batches[rel].observe(obs, F.count(F.lit(1)).alias("merged"))
+            stored = self._store(rel, upsert(prev, observed, "sales_id"), run_id)
+            matched = batches[rel].select("sales_id").join(prev.select("sales_id"), "sales_id", "left_semi")
+            return stored, {"merged": obs.get.get("merged", 0), "updated": matched.count()}
+
+        done = concurrently({rel: (lambda rel=rel: merge(rel)) for rel in batches})
+        return {"tables": {r: v[0] for r, v in done.items()}, "counts": {r: v[1] for r, v in done.items()}}
 
     def rebuild_summaries(self, enriched: dict, run_id: str, run_ts: int) -> dict:
-        return {
-            "customer_summary": self._store("customer_summary", customer_summary(enriched["customer_sales"], run_ts),
-                                            run_id),
-            "product_summary": self._store("product_summary", product_summary(enriched["product_sales"], run_ts),
-                                           run_id),
-        }
+        return concurrently({
+            "customer_summary": lambda: self._store(
+                "customer_summary", customer_summary(enriched["customer_sales"], run_ts), run_id),
+            "product_summary": lambda: self._store(
+                "product_summary", product_summary(enriched["product_sales"], run_ts), run_id),
+        })
 
     def check(self, sources: SourceSet, conformed: Conformed, stored: dict, run_id: str) -> DataFrame:
         """Run the declared suite over sources and every built relation; save and return the verdicts."""
@@ -302,30 +319,33 @@ class SalesPipeline:
 
     # -- runs --------------------------------------------------------------
 
-    def full_refresh(self, sources: SourceSet, run_ts, control: DataFrame, require_checks: bool = False) -> RunResult:
+    def full_refresh(self, sources: SourceSet, run_ts, control: DataFrame, require_checks: bool = False,
+                     run_suite: bool = True) -> RunResult:
         """First or forced build: no windows, no prior state, so parking history restarts.
 
         Writes the six stored relations, exposes the four stateless ones,
         runs the suite, and seeds one control row per source at the source's
         current greatest stamp.  ``require_checks=True`` publishes only when
         every check passed; by default the baseline is published regardless
-        and the verdicts are reported.
+        and the verdicts are reported.  ``run_suite=False`` skips the suite
+        (for a baseline that only seeds a following run).
         """
         us = run_ts if isinstance(run_ts, int) else micros(run_ts)
         run_id = run_id_for(us)
         c = conform(sources)
         self.expose_views(c)
-        stored = {
-            "parked_customer": self._store("parked_customer", park_missing_customer(c.sales, c.customers, None, us),
-                                           run_id),
-            "parked_product": self._store("parked_product", park_missing_product(c.sales, c.products, None, us),
-                                          run_id),
-            "customer_sales": self._store("customer_sales", customer_sales_full(c.sales, c.customers, us), run_id),
-            "product_sales": self._store("product_sales",
-                                         product_sales_full(c.sales, c.customers, c.products, us), run_id),
+        builds = {
+            "parked_customer": lambda: park_missing_customer(c.sales, c.customers, None, us),
+            "parked_product": lambda: park_missing_product(c.sales, c.products, None, us),
+            "customer_sales": lambda: customer_sales_full(c.sales, c.customers, us),
+            "product_sales": lambda: product_sales_full(c.sales, c.customers, c.products, us),
         }
+        stored = concurrently({rel: (lambda rel=rel: self._store(rel, builds[rel](), run_id)) for rel in builds})
         stored.update(self.rebuild_summaries(stored, run_id, us))
-        checks = self.check(sources, c, stored, run_id)
+        if run_suite:
+            checks = self.check(sources, c, stored, run_id)
+        else:
+            checks = self.spark.createDataFrame([], "check_name string, status string, failures bigint")
         failed = [r["check_name"] for r in checks.where("status = 'fail'").select("check_name").collect()]
         success = not failed
         if success or not require_checks:
