@@ -1,9 +1,7 @@
 """Lifetime summaries per customer and per product, rebuilt whole on every run.
 
-One keyed aggregation each.  Descriptive columns take their own greatest
-non-NULL value (not the latest), ``total_orders`` counts distinct sale lines,
-not order numbers.  Partial aggregation runs before the shuffle, so a hot
-customer (a walk-in account) is pre-reduced in every task.
+Descriptive columns take their own greatest non-NULL value (not the latest);
+``total_orders`` counts distinct sale lines, not order numbers.
 """
 
 from __future__ import annotations
@@ -17,38 +15,46 @@ from ledgerflow.functions import ts_literal
 from ledgerflow.schemas import TOTAL_AMOUNT
 
 
-def _measures(run_ts) -> list:
-    m = [
-        F.count_distinct("sales_id").cast("long").alias("total_orders"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        F.sum("sales_amount").cast(TOTAL_AMOUNT).alias("total_sales_amount"),
-        F.min("sales_date").alias("first_sale_date"),
-        F.max("sales_date").alias("last_sale_date"),
+def _summarise(df: DataFrame, key: str, descriptive: list[str], run_ts) -> DataFrame:
+    """Exact lifetime measures per ``key`` in two keyed aggregations.
+
+    The first groups by ``(key, sales_id)`` -- so ``total_orders`` is the
+    number of those groups, an exact distinct count -- and the second by
+    ``key``.  Unlike Spark's rewrite of ``count(DISTINCT)``, no row is
+    duplicated by an Expand before the first shuffle, and both levels
+    aggregate partially before their shuffle, so a hot key is pre-reduced in
+    every task.
+    """
+    per_line = df.groupBy(key, "sales_id").agg(
+        *[F.max(c).alias(c) for c in descriptive],
+        F.sum("quantity").alias("_q"),
+        F.sum("sales_amount").alias("_a"),
+        F.min("sales_date").alias("_f"),
+        F.max("sales_date").alias("_l"),
+    )
+    out = [
+        *[F.max(c).alias(c) for c in descriptive],
+        F.count("sales_id").cast("long").alias("total_orders"),
+        F.sum("_q").cast("long").alias("total_quantity"),
+        F.sum("_a").cast(TOTAL_AMOUNT).alias("total_sales_amount"),
+        F.min("_f").alias("first_sale_date"),
+        F.max("_l").alias("last_sale_date"),
     ]
     if run_ts is not None:
-        m.append(ts_literal(run_ts).alias("updated_at"))
-    return m
+        out.append(ts_literal(run_ts).alias("updated_at"))
+    return per_line.groupBy(key).agg(*out)
 
 
 def summary_measures(df: DataFrame, key: str) -> DataFrame:
     """The five lifetime measures per key, without descriptive columns or stamp."""
-    return df.groupBy(key).agg(*_measures(None))
+    return _summarise(df, key, [], None)
 
 
 def customer_summary(customer_sales: DataFrame, run_ts: datetime | str | int) -> DataFrame:
     """Per customer: greatest name, email and region; five measures; ``updated_at`` = run time."""
-    return customer_sales.groupBy("customer_id").agg(
-        F.max("customer_name").alias("customer_name"),
-        F.max("customer_email").alias("customer_email"),
-        F.max("region_id").alias("region_id"),
-        *_measures(run_ts),
-    )
+    return _summarise(customer_sales, "customer_id", ["customer_name", "customer_email", "region_id"], run_ts)
 
 
 def product_summary(product_sales: DataFrame, run_ts: datetime | str | int) -> DataFrame:
     """Per product: greatest name and category; five measures; ``updated_at`` = run time."""
-    return product_sales.groupBy("product_id").agg(
-        F.max("product_name").alias("product_name"),
-        F.max("category").alias("category"),
-        *_measures(run_ts),
-    )
+    return _summarise(product_sales, "product_id", ["product_name", "category"], run_ts)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.changes import apply_updates
 from ledgerflow.operators.watermarks import Windows, capture_windows
-from ledgerflow.plans.runs import Conformed, conform
+from ledgerflow.plans.runs import Conformed, concurrently, conform
 from ledgerflow import schemas
 from ledgerflow.session import configure, new_work_dir
 from ledgerflow.sources.tables import SourceSet, read_raw, read_source, read_sources, read_table, write_table
@@ -43,12 +43,13 @@ def snapshot2(spark: SparkSession, folder: str, dest: str | None = None) -> Sour
     """
     s1 = snapshot1(spark, folder)
     dest = dest or new_work_dir(spark, "snapshot2")
-    frames = {}
-    for name, key in KEYS.items():
+
+    def store(name: str) -> DataFrame:
         path = f"{dest}/{name}"
         write_table(current_state(spark, folder, name), path)
-        frames[name] = read_table(spark, path, schemas.SOURCES[name][0])
-    return s1.replace(**frames)
+        return read_table(spark, path, schemas.SOURCES[name][0])
+
+    return s1.replace(**concurrently({name: (lambda name=name: store(name)) for name in KEYS}))
 
 
 def conformed1(spark: SparkSession, folder: str) -> Conformed:
