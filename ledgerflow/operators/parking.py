@@ -40,6 +40,25 @@ def flag_missing(sales: DataFrame, dim: DataFrame, fk: str, flag: str, dim_key:
     return out.withColumn(flag, F.col("_dim_key").isNull()).drop("_dim_key")
 
 
+def _join_previous(status: DataFrame, previous: DataFrame, flag: str) -> DataFrame:
+    cur = status.select(*SALES_COLUMNS, F.col(flag).alias("_missing"), F.lit(True).alias("_cur"))
+    prev = previous.select(*[F.col(c).alias(f"_p_{c}") for c in PARKED_COLUMNS], F.lit(True).alias("_prev"))
+    return cur.join(prev, F.col("sales_id") == F.col("_p_sales_id"), "full_outer")
+
+
+def parking_candidates(status: DataFrame, previous: DataFrame, flag: str) -> DataFrame:
+    """Current sales that are missing now or were ever parked, with their previous parking times.
+
+    Returns the ten sale columns, ``flag``, ``previous_parked_at`` and
+    ``previous_resolved_at`` (NULL for a sale never parked before).
+    """
+    j = _join_previous(status, previous, flag)
+    j = j.where(F.col("_cur").isNotNull() & (F.col("_missing") | F.col("_prev").isNotNull()))
+    return j.select(*SALES_COLUMNS, F.col("_missing").alias(flag),
+                    F.col("_p_parked_at").alias("previous_parked_at"),
+                    F.col("_p_resolved_at").alias("previous_resolved_at"))
+
+
 def park(status: DataFrame, previous: DataFrame | None, flag: str, reason: str,
          run_ts: datetime | str | int) -> DataFrame:
     """The parking table after this run, from sales flagged by ``flag`` and the previous table.
@@ -60,9 +79,7 @@ def park(status: DataFrame, previous: DataFrame | None, flag: str, reason: str,
             F.lit(False).alias("is_resolved"),
             F.lit(None).cast("timestamp").alias("resolved_at"),
         )
-    cur = status.select(*SALES_COLUMNS, missing.alias("_missing"), F.lit(True).alias("_cur"))
-    prev = previous.select(*[F.col(c).alias(f"_p_{c}") for c in PARKED_COLUMNS], F.lit(True).alias("_prev"))
-    joined = cur.join(prev, F.col("sales_id") == F.col("_p_sales_id"), "full_outer")
+    joined = _join_previous(status, previous, flag)
     has_cur = F.col("_cur").isNotNull()
     has_prev = F.col("_prev").isNotNull()
     joined = joined.where((has_cur & (F.col("_missing") | has_prev)) | (~has_cur & has_prev))

@@ -56,7 +56,7 @@ from ledgerflow.operators.watermarks import (
     upsert_control,
 )
 from ledgerflow.session import configure
-from ledgerflow.sources.tables import SourceSet, read_table, write_table
+from ledgerflow.sources.tables import SourceSet, publish_view, read_table, write_table
 
 STORED = ("parked_customer", "parked_product", "customer_sales", "product_sales", "customer_summary",
           "product_summary")
@@ -299,10 +299,8 @@ class SalesPipeline:
 
     def expose_views(self, conformed: Conformed) -> None:
         """Expose the four stateless relations by name for the session."""
-        conformed.sales.createOrReplaceTempView("sales")
-        conformed.customers.createOrReplaceTempView("customers")
-        conformed.products.createOrReplaceTempView("products")
-        conformed.status.createOrReplaceTempView("status")
+        for name in ("sales", "customers", "products", "status"):
+            publish_view(getattr(conformed, name), name)
 
     def _relation_counts(self, counts: list[tuple[str, DataFrame, object]]) -> DataFrame:
         parts = []

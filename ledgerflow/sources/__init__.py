@@ -5,10 +5,12 @@ from ledgerflow.sources.tables import (
     load_extract,
     load_sources,
     publish_table,
+    publish_view,
     read_raw,
     read_source,
     read_sources,
     read_table,
+    replace_source,
     write_table,
 )
 
@@ -17,9 +19,11 @@ __all__ = [
     "load_extract",
     "load_sources",
     "publish_table",
+    "publish_view",
     "read_raw",
     "read_source",
     "read_sources",
     "read_table",
+    "replace_source",
     "write_table",
 ]

@@ -84,6 +84,27 @@ def read_sources(spark: SparkSession, folder: str) -> SourceSet:
     return SourceSet(*(read_source(spark, folder, n) for n in ("sales", "customers", "products", "regions", "stores")))
 
 
+def replace_source(spark: SparkSession, rows, schema: T.StructType, dest: str) -> DataFrame:
+    """Create or reset a typed source table from rows; every column is required.
+
+    The rows are checked for NULLs before anything is written, because an
+    overwrite clears its folder first: a rejected load leaves ``dest`` as it
+    was.  Returns the table read back.
+    """
+    df = rows if isinstance(rows, DataFrame) else spark.createDataFrame(rows, schema)
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if df.where(_null_flag(df)).limit(1).count():
+        raise ValueError(f"NULL in a required column; {dest} is left unchanged")
+    write_table(df, dest)
+    return read_table(spark, dest, schema)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a stateless relation under a name for the session (no data is written)."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a table as Parquet, replacing what the folder held."""
     df.write.mode(mode).parquet(path)

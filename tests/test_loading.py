@@ -52,3 +52,13 @@ def test_csv_round_trip_and_failfast(spark, tmp_path):
         "source_updated_at\nx1,SO,1,1,1,2026-07-01,1,1.00,0.00,2026-07-01T00:00:00.000Z\n")
     with pytest.raises(Exception):
         load_extract(spark, str(bad), "csv", schemas.SALES).collect()
+
+
+def test_replace_source_rejects_nulls_and_keeps_table(spark, tmp_path):
+    from ledgerflow.sources.tables import replace_source
+
+    dest = str(tmp_path / "regions")
+    assert replace_source(spark, sc.REGIONS, schemas.REGIONS, dest).count() == 2
+    with pytest.raises(Exception):
+        replace_source(spark, [(30, None, "x", "y", sc.ts("2026-07-01 00:00:00"))], schemas.REGIONS, dest)
+    assert read_table(spark, dest).count() == 2

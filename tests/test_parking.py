@@ -83,3 +83,14 @@ def test_full_refresh_parks_missing_both_twice(spark):
     products = spark.createDataFrame([], schemas.PRODUCTS)
     assert park_missing_customer(sales, _customers(spark, [7]), None, T0).count() == 1
     assert park_missing_product(sales, products, None, T0).count() == 1
+
+
+def test_parking_candidates(spark):
+    run0 = park_missing_customer(_sales(spark, [_sale(1, 7), _sale(2, 8)]), _customers(spark, [7]), None, T0)
+    from ledgerflow.operators.parking import flag_missing, parking_candidates
+
+    status = flag_missing(_sales(spark, [_sale(1, 7), _sale(2, 8), _sale(5, 9)]), _customers(spark, [7, 8]),
+                          "customer_id", "is_missing_customer")
+    got = {r["sales_id"]: (r["is_missing_customer"], r["previous_parked_at"] is not None)
+           for r in parking_candidates(status, run0, "is_missing_customer").collect()}
+    assert got == {2: (False, True), 5: (True, False)}
