@@ -7,6 +7,8 @@ Storage is a folder convention over Parquet, with no table format:
     summaries).  A run never writes into another run's folder.
 ``<root>/windows/run_id=<id>``
     the windows and run time a run captured, saved before it builds anything.
+``<root>/batches/<relation>/run_id=<id>``
+    the rows an incremental run merged into an enriched table.
 ``<root>/checks/run_id=<id>``
     the verdict of every declared check of that run.
 ``<root>/control/run_id=<id>``
@@ -36,7 +38,14 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerflow import schemas
 from ledgerflow.functions import micros, ts_literal
-from ledgerflow.operators.changes import affected_keys, changed_keys, dimension_impact, recovered_keys, upsert
+from ledgerflow.operators.changes import (
+    affected_keys,
+    changed_keys,
+    dimension_impact,
+    guard_unique_key,
+    recovered_keys,
+    upsert,
+)
 from ledgerflow.operators.conform import conform_customers, conform_products, conform_sales
 from ledgerflow.operators.enrich import (
     customer_sales_batch,
@@ -258,11 +267,19 @@ class SalesPipeline:
         }
         def merge(rel: str):
             prev = self.read_output(rel, prior_run)
+            # The batch is stored once (checked for unique keys on the way) and then
+            # scanned by both sides of the merge, instead of being recomputed twice.
+            batch_path = f"{self.root}/batches/{rel}/run_id={run_id}"
             obs = Observation(f"{rel}_{run_id}")
-            observed = batches[rel].observe(obs, F.count(F.lit(1)).alias("merged"))
-            stored = self._store(rel, upsert(prev, observed, "sales_id"), run_id)
-            matched = batches[rel].select("sales_id").join(prev.select("sales_id"), "sales_id", "left_semi")
-            return stored, {"merged": obs.get.get("merged", 0), "updated": matched.count()}
+            write_table(guard_unique_key(batches[rel], "sales_id").observe(obs, F.count(F.lit(1)).alias("merged")),
+                        batch_path)
+            batch = read_table(self.spark, batch_path, STORED_SCHEMAS[rel])
+            stored = self._store(rel, upsert(prev, batch, "sales_id", check=False), run_id)
+            merged = obs.get.get("merged", 0)
+            # Nothing is deleted and batch keys are unique, so every batch row either
+            # replaced a prior row or was inserted: updated = prior + merged - after.
+            updated = prev.count() + merged - stored.count()
+            return stored, {"merged": merged, "updated": updated}
 
         done = concurrently({rel: (lambda rel=rel: merge(rel)) for rel in batches})
         return {"tables": {r: v[0] for r, v in done.items()}, "counts": {r: v[1] for r, v in done.items()}}
