@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.operators.summaries import summary_measures
-from ledgerflow.sources.tables import write_table
+from ledgerflow.sources.tables import write_version
 
 SUMMARY_MEASURES = ("total_orders", "total_quantity", "total_sales_amount", "first_sale_date", "last_sale_date")
 ROW_KINDS = ("not_null", "accepted_values", "sales_rules", "parking_state")
@@ -366,8 +366,9 @@ def run_checks(tables: dict, suite: list[Check]) -> DataFrame:
 def store_failures(tables: dict, suite: list[Check], dest: str, results: DataFrame | None = None) -> DataFrame:
     """Write each failing check's violating rows to ``dest/<check name>`` and report what was stored.
 
-    Every run replaces the audit table of each failing check.  Returns
-    ``(check_name, stored_rows)`` counted from the written tables.
+    Every run writes a new current version of each failing check's audit
+    table (older versions are kept, never overwritten).  Returns
+    ``(check_name, stored_rows)`` counted from the written versions.
     """
     results = results if results is not None else run_checks(tables, suite)
     failing = {r["check_name"] for r in results.where("failures > 0").select("check_name").collect()}
@@ -376,8 +377,7 @@ def store_failures(tables: dict, suite: list[Check], dest: str, results: DataFra
     for chk in suite:
         if chk.name not in failing:
             continue
-        path = f"{dest}/{audit_table_name(chk.name)}"
-        write_table(violations(chk, tables), path)
+        path = write_version(violations(chk, tables), f"{dest}/{audit_table_name(chk.name)}")
         stored = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("stored_rows"))
         parts.append(stored.select(F.lit(chk.name).alias("check_name"), "stored_rows"))
     if not parts:

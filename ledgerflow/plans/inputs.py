@@ -34,22 +34,25 @@ def current_state(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return apply_updates(read_source(spark, folder, name), read_source(spark, folder, name, batch=True), KEYS[name])
 
 
-def snapshot2(spark: SparkSession, folder: str, dest: str | None = None) -> SourceSet:
-    """Snapshot 2, written once as source tables and read back.
+def store_sources(spark: SparkSession, base: SourceSet, frames: dict, dest: str) -> SourceSet:
+    """Write the given source frames under ``dest`` (concurrently) and return ``base`` with them read back.
 
-    Every later use scans the stored tables instead of re-deriving the latest
-    versions, so a job plans over plain scans however often it uses a source.
-    ``dest`` defaults to a fresh folder under the checkpoint directory.
+    Every later use scans the stored tables instead of re-deriving them, so a
+    job plans over plain scans however often it uses a source.
     """
-    s1 = snapshot1(spark, folder)
-    dest = dest or new_work_dir(spark, "snapshot2")
 
     def store(name: str) -> DataFrame:
         path = f"{dest}/{name}"
-        write_table(current_state(spark, folder, name), path)
+        write_table(frames[name], path)
         return read_table(spark, path, schemas.SOURCES[name][0])
 
-    return s1.replace(**concurrently({name: (lambda name=name: store(name)) for name in KEYS}))
+    return base.replace(**concurrently({name: (lambda name=name: store(name)) for name in frames}))
+
+
+def snapshot2(spark: SparkSession, folder: str, dest: str | None = None) -> SourceSet:
+    """Snapshot 2, written once as source tables (by default in a fresh work folder) and read back."""
+    frames = {name: current_state(spark, folder, name) for name in KEYS}
+    return store_sources(spark, snapshot1(spark, folder), frames, dest or new_work_dir(spark, "snapshot2"))
 
 
 def conformed1(spark: SparkSession, folder: str) -> Conformed:

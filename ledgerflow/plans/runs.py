@@ -78,6 +78,7 @@ STORED_SCHEMAS = {
     "product_summary": schemas.PRODUCT_SUMMARY,
 }
 SOURCE_NAMES = {"sales": "sales", "customer": "customers", "product": "products"}
+_UNKNOWN = object()
 
 
 def concurrently(tasks: dict) -> dict:
@@ -180,39 +181,43 @@ class SalesPipeline:
 
     def _store(self, relation: str, df: DataFrame, run_id: str) -> DataFrame:
         path = self.table_path(relation, run_id)
-        write_table(df.select(*STORED_SCHEMAS[relation].fieldNames()), path)
+        write_table(df.select(*STORED_SCHEMAS[relation].fieldNames()), path, mode="overwrite")
         return read_table(self.spark, path, STORED_SCHEMAS[relation])
 
     def save_windows(self, windows: Windows, run_ts: int, run_id: str) -> None:
         frame = windows.frame(self.spark).withColumn("run_ts", ts_literal(run_ts))
-        write_table(frame.coalesce(1), f"{self.root}/windows/run_id={run_id}")
+        write_table(frame.coalesce(1), f"{self.root}/windows/run_id={run_id}", mode="overwrite")
 
-    def pending_run(self) -> tuple[str, int, Windows] | None:
-        """Saved windows of a run newer than the published one: a run that stopped before publishing."""
+    def pending_run(self, latest: str | None = None) -> tuple[str, int, Windows] | None:
+        """Saved windows of a run newer than the published one that never finished: a run that stopped midway."""
         saved = self._read_partitioned("windows")
         if saved is None:
             return None
-        latest = self.latest_run()
+        latest = latest if latest is not None else self.latest_run()
         if latest is not None:
             saved = saved.where(F.col("run_id") > F.lit(latest))
         finished = self._read_partitioned("finished")
         if finished is not None:
             saved = saved.join(finished.select("run_id"), "run_id", "left_anti")
-        newest = saved.agg(F.max("run_id").alias("r")).collect()[0]["r"]
-        if newest is None:
-            return None
         rows = (
-            saved.where(F.col("run_id") == F.lit(newest))
-            .select("pipeline_name", "source_name", F.unix_micros("watermark_start").alias("s"),
-                    F.unix_micros("watermark_end").alias("e"), F.unix_micros("run_ts").alias("t"))
+            saved.select("run_id", "pipeline_name", "source_name", F.unix_micros("watermark_start").alias("s"),
+                         F.unix_micros("watermark_end").alias("e"), F.unix_micros("run_ts").alias("t"))
             .collect()
         )
+        if not rows:
+            return None
+        newest = max(r["run_id"] for r in rows)
+        rows = [r for r in rows if r["run_id"] == newest]
         windows = Windows(rows[0]["pipeline_name"], {r["source_name"]: (r["s"], r["e"]) for r in rows})
         return newest, rows[0]["t"], windows
 
-    def capture(self, sources: SourceSet, run_ts, control: DataFrame | None = None) -> tuple[str, int, Windows]:
-        """Capture and save this run's windows, or pick up those of a stopped run."""
-        pending = self.pending_run()
+    def capture(self, sources: SourceSet, run_ts, control: DataFrame | None = None,
+                pending=_UNKNOWN) -> tuple[str, int, Windows]:
+        """Capture and save this run's windows, or pick up those of a stopped run.
+
+        ``pending`` is the result of ``pending_run`` when the caller already has it.
+        """
+        pending = self.pending_run() if pending is _UNKNOWN else pending
         if pending is not None:
             return pending
         control = control if control is not None else self.control()
@@ -272,7 +277,7 @@ class SalesPipeline:
             batch_path = f"{self.root}/batches/{rel}/run_id={run_id}"
             obs = Observation(f"{rel}_{run_id}")
             write_table(guard_unique_key(batches[rel], "sales_id").observe(obs, F.count(F.lit(1)).alias("merged")),
-                        batch_path)
+                        batch_path, mode="overwrite")
             batch = read_table(self.spark, batch_path, STORED_SCHEMAS[rel])
             stored = self._store(rel, upsert(prev, batch, "sales_id", check=False), run_id)
             merged = obs.get.get("merged", 0)
@@ -307,12 +312,13 @@ class SalesPipeline:
             **stored,
         }
         path = f"{self.root}/checks/run_id={run_id}"
-        write_table(run_checks(tables, self.suite).coalesce(1), path)
+        write_table(run_checks(tables, self.suite).coalesce(1), path, mode="overwrite")
         return self.spark.read.parquet(path)
 
     def publish(self, control: DataFrame, run_id: str) -> None:
         """Write the control table version of a successful run; this is always the last write."""
-        write_table(control.select(*schemas.CONTROL.fieldNames()).coalesce(1), f"{self.root}/control/run_id={run_id}")
+        write_table(control.select(*schemas.CONTROL.fieldNames()).coalesce(1), f"{self.root}/control/run_id={run_id}",
+                    mode="overwrite")
 
     def expose_views(self, conformed: Conformed) -> None:
         """Expose the four stateless relations by name for the session."""
@@ -383,10 +389,12 @@ class SalesPipeline:
         prior_run = self.latest_run()
         if prior_run is None:
             raise RuntimeError("no published run: run a full refresh first")
-        base_control = control if control is not None else self.control()
-        if self.pending_run() is None and run_id_for(run_ts) <= prior_run:
+        base_control = control if control is not None else read_table(
+            self.spark, f"{self.root}/control/run_id={prior_run}", schemas.CONTROL)
+        pending = self.pending_run(prior_run)
+        if pending is None and run_id_for(run_ts) <= prior_run:
             raise ValueError(f"run time {run_ts!r} is not later than the published run {prior_run}")
-        run_id, us, windows = self.capture(sources, run_ts, base_control)
+        run_id, us, windows = self.capture(sources, run_ts, base_control, pending)
         c = conform(sources)
         self.expose_views(c)
         parking = self.refresh_parking(c, run_id, us, prior_run)
@@ -414,7 +422,7 @@ class SalesPipeline:
     def mark_finished(self, run_id: str) -> None:
         """Record that a run completed (published or failed its checks), so it is never resumed."""
         marker = self.spark.range(1).select(F.lit(run_id).alias("finished_run"))
-        write_table(marker, f"{self.root}/finished/run_id={run_id}")
+        write_table(marker, f"{self.root}/finished/run_id={run_id}", mode="overwrite")
 
     def append_audit(self, run_ts: int, success: bool, inserted: int, updated: int,
                      parked: dict, failed: list) -> None:

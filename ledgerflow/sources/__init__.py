@@ -1,6 +1,7 @@
 """Reading the sources and writing built tables."""
 
 from ledgerflow.sources.tables import (
+    current_version,
     SourceSet,
     load_extract,
     load_sources,
@@ -8,13 +9,16 @@ from ledgerflow.sources.tables import (
     publish_view,
     read_raw,
     read_source,
+    read_current,
     read_sources,
     read_table,
     replace_source,
     write_table,
+    write_version,
 )
 
 __all__ = [
+    "current_version",
     "SourceSet",
     "load_extract",
     "load_sources",
@@ -22,8 +26,10 @@ __all__ = [
     "publish_view",
     "read_raw",
     "read_source",
+    "read_current",
     "read_sources",
     "read_table",
     "replace_source",
     "write_table",
+    "write_version",
 ]

@@ -8,6 +8,8 @@ join.  Raw file names follow ``<entity>_source`` for snapshots and
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,16 +89,15 @@ def read_sources(spark: SparkSession, folder: str) -> SourceSet:
 def replace_source(spark: SparkSession, rows, schema: T.StructType, dest: str) -> DataFrame:
     """Create or reset a typed source table from rows; every column is required.
 
-    The rows are checked for NULLs before anything is written, because an
-    overwrite clears its folder first: a rejected load leaves ``dest`` as it
-    was.  Returns the table read back.
+    The rows become a new current version of ``dest``.  They are checked for
+    NULLs first, so a rejected load leaves the current version as it was.
+    Returns the new version read back.
     """
     df = rows if isinstance(rows, DataFrame) else spark.createDataFrame(rows, schema)
     df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if df.where(_null_flag(df)).limit(1).count():
         raise ValueError(f"NULL in a required column; {dest} is left unchanged")
-    write_table(df, dest)
-    return read_table(spark, dest, schema)
+    return read_table(spark, write_version(df, dest), schema)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -105,11 +106,51 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a table as Parquet, replacing what the folder held."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table as Parquet into a new folder.
+
+    Callers pass ``mode="overwrite"`` only for folders the library created for
+    the same run (a resumed run or a replayed micro-batch rewriting its own
+    output); a folder named by a caller is written with versions instead.
+    """
     df.write.mode(mode).parquet(path)
 
 
+def write_version(df: DataFrame, table_path: str) -> str:
+    """Write a new version of a table under ``table_path`` and return its folder.
+
+    Versions are append-only folders ``version=<epoch micros>-<id>``: nothing
+    that already exists is removed or overwritten, the newest version is the
+    current table, and a failed write leaves the current version in place.
+    """
+    stamp = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_path}/version={stamp}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def current_version(spark: SparkSession, table_path: str) -> str | None:
+    """The folder of the newest version under ``table_path``, or None when there is none."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        versions = spark.read.parquet(table_path)
+    except AnalysisException:
+        return None
+    if "version" not in versions.columns:
+        return None
+    newest = versions.agg(F.max(F.col("version").cast("string")).alias("v")).collect()[0]["v"]
+    return None if newest is None else f"{table_path}/version={newest}"
+
+
+def read_current(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The current (newest) version of a versioned table."""
+    path = current_version(spark, table_path)
+    if path is None:
+        raise FileNotFoundError(f"no version of {table_path}")
+    return read_table(spark, path, schema)
+
+
 def _null_flag(df: DataFrame) -> F.Column:
     return F.greatest(*[F.col(c).isNull() for c in df.columns]) if len(df.columns) > 1 else F.col(df.columns[0]).isNull()
 
@@ -136,10 +177,11 @@ def load_sources(spark: SparkSession, folder: str, dest: str,
                  names: tuple[str, ...] = ("sales", "customers", "products", "regions", "stores")) -> DataFrame:
     """Load the snapshots into typed tables under ``dest``, guarding required columns.
 
-    Every source column is required.  A source with no NULL is written whole to
-    ``dest/<name>`` (text untouched).  A source with any NULL is not written, so
-    whatever table ``dest/<name>`` held before stays.  Returns the per-source
-    report, written to ``dest/_load_report`` and read back.
+    Every source column is required.  A source with no NULL is written whole,
+    text untouched, as a new version of ``dest/<name>`` (see
+    ``write_version``; read it with ``read_current``).  A source with any NULL
+    is not written, so the previous version stays current.  Returns the
+    per-source report, written as a version of ``dest/_load_report``.
     """
     reports = []
     frames = {}
@@ -151,12 +193,10 @@ def load_sources(spark: SparkSession, folder: str, dest: str,
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
-    report_path = f"{dest}/_load_report"
-    write_table(report.coalesce(1), report_path)
-    report = read_table(spark, report_path)
+    report = read_table(spark, write_version(report.coalesce(1), f"{dest}/_load_report"))
     clean = [r["table_name"] for r in report.where("rows_with_null = 0").select("table_name").collect()]
     for name in clean:
-        write_table(frames[name], f"{dest}/{name}")
+        write_version(frames[name], f"{dest}/{name}")
     return report
 
 
@@ -192,11 +232,12 @@ def load_extract(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
 
 def publish_table(df: DataFrame, root: str, target: str, name: str, layer: str | None = None,
                   description: str | None = None, column_descriptions: dict[str, str] | None = None) -> str:
-    """Replace a table under ``<root>/<target>_<layer>/<name>`` (``<target>`` without a layer).
+    """Publish a new current version of ``<root>/<target>_<layer>/<name>`` (``<target>`` without a layer).
 
     Column descriptions travel as column metadata inside the Parquet footer;
     the table description is stored as metadata on every column under
-    ``table_comment`` so a reader of the folder recovers both.  Returns the path.
+    ``table_comment`` so a reader of the version recovers both.  Returns the
+    version's folder.
     """
     namespace = f"{target}_{layer}" if layer else target
     path = f"{root}/{namespace}/{name}"
@@ -209,5 +250,4 @@ def publish_table(df: DataFrame, root: str, target: str, name: str, layer: str |
         if description:
             meta["table_comment"] = description
         cols.append(F.col(c).alias(c, metadata=meta) if meta else F.col(c))
-    write_table(df.select(*cols), path)
-    return path
+    return write_version(df.select(*cols), path)

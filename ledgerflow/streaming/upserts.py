@@ -60,7 +60,7 @@ def _merge_delta(spark: SparkSession, changed: DataFrame, delta_dir: str, key: s
     prev = read_version(spark, delta_dir, changed.schema, before=epoch)
     merged = changed if prev is None else upsert(prev, changed, key, check=False)
     path = _epoch_path(delta_dir, epoch)
-    write_table(merged, path)
+    write_table(merged, path, mode="overwrite")
     return read_table(spark, path, changed.schema)
 
 
@@ -127,7 +127,8 @@ def start_parking_stream(updates: DataFrame, sales: DataFrame, customers: DataFr
         prev = read_version(spark, park_dir, initial_parking.schema, before=epoch_id)
         prev = initial_parking if prev is None else prev
         now = _batch_time(spark, time_dir, epoch_id)
-        write_table(park_missing_customer(current, conformed_customers, prev, now), _epoch_path(park_dir, epoch_id))
+        write_table(park_missing_customer(current, conformed_customers, prev, now), _epoch_path(park_dir, epoch_id),
+                    mode="overwrite")
 
     writer = (
         winners.writeStream.outputMode("update")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow import schemas
-from ledgerflow.sources.tables import load_extract, load_sources, read_table, write_table
+from ledgerflow.sources.tables import load_extract, load_sources, read_current, read_table, write_table
 from tests import scenario as sc
 
 
@@ -18,15 +18,20 @@ def test_guard_keeps_previous_table(spark, tmp_path):
         write_table(df, f"{src}/{stem}.parquet")
     report = {r["table_name"]: r for r in load_sources(spark, str(src), dest).collect()}
     assert all(r["rows_with_null"] == 0 for r in report.values())
-    assert read_table(spark, f"{dest}/sales").count() == 6
+    assert read_current(spark, f"{dest}/sales").count() == 6
     # A second delivery with a NULL and a repeated key: sales are reported but not written.
     bad = list(sc.SALES_1) + [sc.SALES_1[0], (9, None, 1, 1, 1, sc.d("2026-07-01"), 1, sc.money("1.00"),
                                               sc.money("0.00"), sc.ts("2026-07-01 00:00:00"))]
-    write_table(spark.createDataFrame(bad, schemas.SALES), f"{src}/sales_source.parquet")
-    report = {r["table_name"]: r for r in load_sources(spark, str(src), dest).collect()}
+    src2 = tmp_path / "raw2"
+    write_table(spark.createDataFrame(bad, schemas.SALES), f"{src2}/sales_source.parquet")
+    for stem, df in (("customer_source", s.customers), ("product_source", s.products),
+                     ("region_source", s.regions), ("store_source", s.stores)):
+        write_table(df, f"{src2}/{stem}.parquet")
+    report = {r["table_name"]: r for r in load_sources(spark, str(src2), dest).collect()}
     assert (report["sales"]["rows_read"], report["sales"]["rows_with_null"], report["sales"]["duplicate_keys"]) == (
         8, 1, 1)
-    assert read_table(spark, f"{dest}/sales").count() == 6
+    assert read_current(spark, f"{dest}/sales").count() == 6
+    assert read_current(spark, f"{dest}/customers").count() == 3
 
 
 def test_csv_round_trip_and_failfast(spark, tmp_path):
@@ -61,4 +66,4 @@ def test_replace_source_rejects_nulls_and_keeps_table(spark, tmp_path):
     assert replace_source(spark, sc.REGIONS, schemas.REGIONS, dest).count() == 2
     with pytest.raises(Exception):
         replace_source(spark, [(30, None, "x", "y", sc.ts("2026-07-01 00:00:00"))], schemas.REGIONS, dest)
-    assert read_table(spark, dest).count() == 2
+    assert read_current(spark, dest).count() == 2
