@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators.changes import restrict_to_keys
+from ledgerflow.functions import ts_literal
+from ledgerflow.operators.changes import restrict_to_keys, stack_batches
 from ledgerflow.operators.enrich import customer_sales_full as build_customer_sales
 from ledgerflow.operators.profiles import (
     approx_amount_quantiles as amount_quantiles,
@@ -21,7 +22,6 @@ from ledgerflow.operators.profiles import (
     grand_total_agreement as total_agreement,
     open_parking_summary as open_parking,
     parking_resolution_summary as resolution_summary,
-    _stack,
 )
 from ledgerflow.operators.quality import (
     Check,
@@ -38,7 +38,7 @@ from ledgerflow.operators.quality import (
 )
 from ledgerflow.plans import sql_fragments as q
 from ledgerflow.plans.build_jobs import run_one, run_two
-from ledgerflow.plans.inputs import RUN_2, snapshot1, snapshot2
+from ledgerflow.plans.inputs import RUN_2, snapshot1
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_raw
 
@@ -61,7 +61,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
         rows = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(c).alias("null_rows"))
                          for i, c in enumerate(cols)])
         parts.append(wide.select(F.inline(rows)).select(F.lit(short).alias("table_name"), "column_name", "null_rows"))
-    return _stack(parts)
+    return stack_batches(*parts)
 
 
 CHECK_NOT_NULL_SQL = "\nUNION ALL ".join(
@@ -94,7 +94,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
         )
         for t, c in UNIQUE_COLUMNS
     ]
-    return _stack(parts)
+    return stack_batches(*parts)
 
 
 CHECK_UNIQUE_SQL = "\nUNION ALL ".join(
@@ -137,7 +137,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.lit(rel).alias("relation"), F.lit(col).alias("column_name"),
                     F.col(col).cast("string").alias("value"), "occurrences")
         )
-    return _stack(parts)
+    return stack_batches(*parts)
 
 
 RELATIONSHIPS = (
@@ -163,7 +163,7 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(f"{c}.{fk}").alias("child"), F.lit(f"{p}.{pk}").alias("parent"), "failures")
         for c, fk, p, pk in RELATIONSHIPS
     ]
-    return _stack(parts)
+    return stack_batches(*parts)
 
 
 _RUN1_NAMES = {"sales": "s1_sales", "customers": "s1_customers", "products": "s1_products", "status": "s1_status",
@@ -209,7 +209,7 @@ def check_parking_state(spark: SparkSession, folder: str) -> DataFrame:
                                        "resolved_at")
         for rel, df in _parking_after_run_two(spark, folder).items()
     ]
-    return _stack(parts)
+    return stack_batches(*parts)
 
 
 CHECK_PARKING_STATE_SQL = q.BOTH_RUNS + "\nUNION ALL ".join(
@@ -226,7 +226,7 @@ def check_one_open_row(spark: SparkSession, folder: str) -> DataFrame:
         open_rows_check(df).select(F.lit(rel).alias("relation"), "sales_id", F.col("open_rows").cast("long"))
         for rel, df in _parking_after_run_two(spark, folder).items()
     ]
-    return _stack(parts)
+    return stack_batches(*parts)
 
 
 CHECK_ONE_OPEN_ROW_SQL = q.BOTH_RUNS + "\nUNION ALL ".join(
@@ -369,8 +369,6 @@ def missed_late_sales(spark: SparkSession, folder: str) -> DataFrame:
     r2 = run_two(spark, folder)
     start = r2.windows.start("sales")
     delivered = read_raw(spark, folder, "sales_updates").select("sales_id")
-    from ledgerflow.functions import ts_literal
-
     late = restrict_to_keys(r2.c.sales, delivered, "sales_id").where(
         F.col("source_updated_at").isNull() | (F.col("source_updated_at") <= ts_literal(start))
     )

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow import schemas
 from ledgerflow.operators.changes import changed_keys
 from ledgerflow.operators.conform import conform_customers, conform_products, conform_sales
-from ledgerflow.operators.lookups import lookup_status
 from ledgerflow.operators.profiles import (
     amount_report,
     approx_key_cardinality,

@@ -34,15 +34,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that persist state or cut lineage write under this folder, which on a
-    cluster must be shared storage visible to every executor.
+    cluster must be shared storage visible to every executor.  When the
+    session names none, a folder under the session's warehouse directory
+    (shared storage wherever tables are kept) is set as the checkpoint
+    directory and used.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder before running jobs that persist state"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_ledgerflow_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

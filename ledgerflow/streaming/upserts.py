@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ledgerflow.functions import micros
-from ledgerflow.operators.changes import latest_versions, upsert
+from ledgerflow.operators.changes import latest_versions, restrict_to_keys, upsert
 from ledgerflow.operators.conform import conform_customers, conform_sales
 from ledgerflow.operators.parking import park_missing_customer
 from ledgerflow.sources.tables import read_table, write_table
@@ -112,9 +112,12 @@ def start_parking_stream(updates: DataFrame, sales: DataFrame, customers: DataFr
     """Keep customer parking current while sales change rows stream in.
 
     Each micro-batch merges its winners into the sales delta, then refreshes
-    the parking table against all current sales and the given customers, at
-    the micro-batch's time, starting from ``initial_parking``.  Parking
-    versions are written per epoch to ``<state>/parking/epoch=<n>``.
+    the parking table at the micro-batch's time, starting from
+    ``initial_parking``.  The first micro-batch checks every current sale
+    against the given customers; later ones only the sales they changed, since
+    the customers do not change while the stream runs, so a micro-batch costs
+    O(batch + parking), not O(sales).  Parking versions are written per epoch
+    to ``<state>/parking/epoch=<n>``.
     """
     winners = latest_versions(updates, "sales_id")
     delta_dir, park_dir, time_dir = f"{state_dir}/delta", f"{state_dir}/parking", f"{state_dir}/times"
@@ -125,7 +128,13 @@ def start_parking_stream(updates: DataFrame, sales: DataFrame, customers: DataFr
         delta = _merge_delta(spark, changed, delta_dir, "sales_id", epoch_id)
         current = conform_sales(upsert(sales, delta.select(*sales.columns), "sales_id", check=False))
         prev = read_version(spark, park_dir, initial_parking.schema, before=epoch_id)
-        prev = initial_parking if prev is None else prev
+        if prev is None:
+            # First micro-batch: every sale is checked against the given customers.
+            prev = initial_parking
+        else:
+            # Customers are fixed while the stream runs, so only the sales changed in
+            # this micro-batch can change status; other parked rows pass through as they are.
+            current = restrict_to_keys(current, changed.select("sales_id"), "sales_id")
         now = _batch_time(spark, time_dir, epoch_id)
         write_table(park_missing_customer(current, conformed_customers, prev, now), _epoch_path(park_dir, epoch_id),
                     mode="overwrite")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow import schemas
-from ledgerflow.sources.tables import load_extract, load_sources, read_current, read_table, write_table
+from ledgerflow.sources.tables import load_extract, load_sources, read_current, write_table
 from tests import scenario as sc
 
 
