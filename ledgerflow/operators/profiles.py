@@ -231,6 +231,38 @@ def grand_total_agreement(customer_summary: DataFrame, product_summary: DataFram
     )
 
 
+def compare_outputs(pairs: dict) -> DataFrame:
+    """Compare rebuilt outputs with another system's outputs, relation by relation.
+
+    ``pairs`` maps a relation name to ``(rebuilt, other, key, measures,
+    ignore)``; columns named in ``ignore`` (audit columns such as run ids and
+    load times) and columns only one side has are left out.  Per relation the
+    result holds the profile metrics of ``compare_profiles`` over the shared
+    columns, then three row counts from a keyed diff: rows only in the
+    rebuilt output, rows only in the other output, rows in both whose values
+    differ.  Columns: relation, item, rebuilt, other (decimal(38,2)), equal.
+    """
+    parts = []
+    for relation, (rebuilt, other, key, measures, ignore) in pairs.items():
+        shared = [c for c in rebuilt.columns if c in other.columns and c not in ignore]
+        r, o = rebuilt.select(*shared), other.select(*shared)
+        prof = compare_profiles(o, r, key, [m for m in measures if m in shared])
+        parts.append(prof.select(F.lit(relation).alias("relation"), F.col("metric").alias("item"),
+                                 F.col("new_value").alias("rebuilt"), F.col("old_value").alias("other"), "equal"))
+        diff = diff_rows(o, r, key, ignore=(), labels=("rows_only_in_rebuilt", "rows_only_in_other",
+                                                       "rows_differing"), label_column="item")
+        counts = diff.groupBy("item").agg(F.count(F.lit(1)).cast(WIDE_AMOUNT).alias("rebuilt"))
+        labels = F.array(*[F.lit(x) for x in ("rows_only_in_rebuilt", "rows_only_in_other", "rows_differing")])
+        every = rebuilt.sparkSession.range(1).select(F.explode(labels).alias("item"))
+        filled = F.broadcast(every).join(counts, "item", "left").select(
+            F.lit(relation).alias("relation"), "item",
+            F.coalesce(F.col("rebuilt"), F.lit(0).cast(WIDE_AMOUNT)).alias("rebuilt"),
+            F.lit(0).cast(WIDE_AMOUNT).alias("other"),
+        ).withColumn("equal", F.col("rebuilt") == F.col("other"))
+        parts.append(filled)
+    return _stack(parts)
+
+
 QUARANTINE_REASONS = ("null_value", "quantity_not_positive", "negative_price", "negative_discount",
                       "discount_exceeds_gross")
 

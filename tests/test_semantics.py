@@ -171,3 +171,18 @@ def test_utc_text_ignores_driver_zone(spark):
     df = spark.createDataFrame([(micros("2026-06-30T00:00:00+00:00"),)], "us long").select(
         utc_iso_text(F.timestamp_micros("us")).alias("t"))
     assert df.collect()[0]["t"] == "2026-06-30T00:00:00.000000+00:00"
+
+
+def test_compare_outputs_counts_row_differences_and_ignores_audit_columns(spark):
+    from ledgerflow.operators.profiles import compare_outputs
+
+    rebuilt = spark.createDataFrame([(1, 5, 100), (2, 6, 100), (3, 7, 100)], "k long, q long, loaded long")
+    other = spark.createDataFrame([(1, 5, 1, 9), (2, 60, 1, 9), (4, 8, 1, 9)], "k long, q long, loaded long, run long")
+    got = {(r["item"]): (r["rebuilt"], r["other"], r["equal"]) for r in
+           compare_outputs({"t": (rebuilt, other, "k", ("q",), ("loaded", "run"))}).collect()}
+    assert got["rows_only_in_rebuilt"][0] == 1
+    assert got["rows_only_in_other"][0] == 1
+    assert got["rows_differing"][0] == 1
+    assert got["row_count"] == (3, 3, True)
+    assert got["sum_q"] == (18, 73, False)
+    assert "nulls_loaded" not in got and "nulls_run" not in got
