@@ -1,4 +1,4 @@
-"""DuckDB reference SQL shared by the jobs' reference queries.
+"""DuckDB SQL stating the expected results of the jobs.
 
 Each job module states the expected result of a job as SQL over the raw
 tables (registered as views under their table names); these fragments are

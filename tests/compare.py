@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL over the same Parquet tables.
+"""Comparing a Spark result with DuckDB SQL of its expected result over the same Parquet tables.
 
 Both sides are compared as Python values (ints, Decimals, dates, UTC
 instants, strings, booleans), so no float conversion blurs a difference.

@@ -1,4 +1,4 @@
-"""Each job against the DuckDB reference SQL kept beside it, on the smallest tables."""
+"""Each job against the DuckDB SQL of its expected result kept beside it, on the smallest tables and the odd rows."""
 
 from __future__ import annotations
 
@@ -37,12 +37,12 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_reference_sql(spark, sf_small, job, sql):
+def test_job_matches_expected_sql(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sf_small, sql)
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_folder, job, sql):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_folder, job, sql):
     assert_same_rows(job(spark, odd_folder), odd_folder, sql)
 
 

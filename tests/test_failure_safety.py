@@ -33,7 +33,7 @@ def test_failed_checks_leave_control_unchanged(spark, tmp_path):
 
 
 def test_stopped_run_resumes_with_saved_windows(spark, tmp_path):
-    # Uninterrupted reference run.
+    # Uninterrupted run to compare with.
     ref = SalesPipeline(spark, str(tmp_path / "ref"))
     ref.full_refresh(sc.snapshot_1(spark), sc.T1, sc.control(spark))
     done = ref.incremental(sc.snapshot_2(spark), sc.T2, control=sc.control(spark))
