@@ -60,25 +60,27 @@ def parking_candidates(status: DataFrame, previous: DataFrame, flag: str) -> Dat
 
 
 def park(status: DataFrame, previous: DataFrame | None, flag: str, reason: str,
-         run_ts: datetime | str | int) -> DataFrame:
+         run_ts: datetime | str | int, candidate_column: str | None = None) -> DataFrame:
     """The parking table after this run, from sales flagged by ``flag`` and the previous table.
 
     ``previous=None`` is a full refresh: only currently missing sales, parked
     now, open.  Otherwise returns the whole merged table: candidates (sales
     missing now or parked before) get fresh sale columns, a kept ``parked_at``
     and an updated resolution; previous rows of sales gone from the source stay
-    as they were.
+    as they were.  ``candidate_column`` names an extra boolean column that is
+    true for the rows merged in this run (every row of a full refresh).
     """
     now = ts_literal(run_ts)
     missing = F.col(flag)
     if previous is None:
-        return status.where(missing).select(
+        out = status.where(missing).select(
             *SALES_COLUMNS,
             F.lit(reason).alias("rejection_reason"),
             now.alias("parked_at"),
             F.lit(False).alias("is_resolved"),
             F.lit(None).cast("timestamp").alias("resolved_at"),
         )
+        return out.withColumn(candidate_column, F.lit(True)) if candidate_column else out
     joined = _join_previous(status, previous, flag)
     has_cur = F.col("_cur").isNotNull()
     has_prev = F.col("_prev").isNotNull()
@@ -97,18 +99,20 @@ def park(status: DataFrame, previous: DataFrame | None, flag: str, reason: str,
         .otherwise(F.lit(None).cast("timestamp"))
         .alias("resolved_at"),
     ]
+    if candidate_column:
+        out.append((~frozen).alias(candidate_column))
     return joined.select(*out)
 
 
 def park_missing_customer(sales: DataFrame, customers: DataFrame, previous: DataFrame | None,
-                          run_ts: datetime | str | int) -> DataFrame:
+                          run_ts: datetime | str | int, candidate_column: str | None = None) -> DataFrame:
     """Customer parking: sales whose customer is missing; the product plays no part."""
     status = flag_missing(sales, customers, "customer_id", "is_missing_customer")
-    return park(status, previous, "is_missing_customer", MISSING_CUSTOMER_REASON, run_ts)
+    return park(status, previous, "is_missing_customer", MISSING_CUSTOMER_REASON, run_ts, candidate_column)
 
 
 def park_missing_product(sales: DataFrame, products: DataFrame, previous: DataFrame | None,
-                         run_ts: datetime | str | int) -> DataFrame:
+                         run_ts: datetime | str | int, candidate_column: str | None = None) -> DataFrame:
     """Product parking: sales whose product is missing; the customer plays no part."""
     status = flag_missing(sales, products, "product_id", "is_missing_product")
-    return park(status, previous, "is_missing_product", MISSING_PRODUCT_REASON, run_ts)
+    return park(status, previous, "is_missing_product", MISSING_PRODUCT_REASON, run_ts, candidate_column)

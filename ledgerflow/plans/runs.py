@@ -235,19 +235,27 @@ class SalesPipeline:
         return run_id, us, windows
 
     def refresh_parking(self, conformed: Conformed, run_id: str, run_ts: int, prior_run: str | None) -> dict:
-        """Refresh both parking tables against all current sales; returns re-read tables and merged counts."""
-        out, merged = {}, {}
+        """Refresh both parking tables against all current sales; returns re-read tables and merged counts.
+
+        The merged (candidate) rows are counted by an observation on the write
+        itself, so counting costs no extra pass over the sales.
+        """
         builders = {
-            "parked_customer": lambda prev: park_missing_customer(conformed.sales, conformed.customers, prev, run_ts),
-            "parked_product": lambda prev: park_missing_product(conformed.sales, conformed.products, prev, run_ts),
+            "parked_customer": lambda prev: park_missing_customer(conformed.sales, conformed.customers, prev, run_ts,
+                                                                  "_merged"),
+            "parked_product": lambda prev: park_missing_product(conformed.sales, conformed.products, prev, run_ts,
+                                                                "_merged"),
         }
-        keys = conformed.sales.select("sales_id")
         prevs = {rel: self.read_output(rel, prior_run) if prior_run else None for rel in builders}
-        out = concurrently({rel: (lambda rel=rel: self._store(rel, builders[rel](prevs[rel]), run_id))
-                            for rel in builders})
-        for rel in builders:
-            merged[rel] = out[rel].join(keys, "sales_id", "left_semi") if prevs[rel] is not None else out[rel]
-        return {"tables": out, "merged": merged}
+
+        def refresh(rel: str):
+            obs = Observation(f"{rel}_{run_id}")
+            observed = builders[rel](prevs[rel]).observe(obs, F.count_if(F.col("_merged")).alias("merged"))
+            stored = self._store(rel, observed.drop("_merged"), run_id)
+            return stored, obs.get.get("merged", 0)
+
+        done = concurrently({rel: (lambda rel=rel: refresh(rel)) for rel in builders})
+        return {"tables": {r: v[0] for r, v in done.items()}, "merged": {r: v[1] for r, v in done.items()}}
 
     def merge_enriched(self, conformed: Conformed, parked: dict, windows: Windows, run_id: str, run_ts: int,
                        prior_run: str) -> dict:
@@ -412,8 +420,7 @@ class SalesPipeline:
         if success:
             self.publish(advance_watermarks(base_control, windows.frame(self.spark), True), run_id)
         rel = self._relation_counts(
-            [(r, parking["tables"][r], parking["merged"][r].agg(F.count(F.lit(1))).collect()[0][0])
-             for r in ("parked_customer", "parked_product")]
+            [(r, parking["tables"][r], parking["merged"][r]) for r in ("parked_customer", "parked_product")]
             + [(r, enriched["tables"][r], ec[r]["merged"]) for r in ("customer_sales", "product_sales")]
             + [(r, summaries[r], None) for r in ("customer_summary", "product_summary")]
         )
