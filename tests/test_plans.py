@@ -38,3 +38,16 @@ def test_summary_projection_is_pruned(spark, sf_small):
     df = build_jobs.customer_summary(spark, sf_small)
     plan = _plan(df)
     assert "ReadSchema: struct<sales_id:bigint,customer_id:bigint,sales_date:date,quantity:int" in plan
+
+
+def test_parking_refresh_is_one_full_outer_join(spark, sf_small):
+    from ledgerflow.operators.conform import conform_customers
+    from ledgerflow.operators.parking import park_missing_customer
+
+    sales = conform_sales(read_raw(spark, sf_small, "sales_source"))
+    customers = conform_customers(read_raw(spark, sf_small, "customer_source"))
+    previous = park_missing_customer(sales, customers, None, "2026-07-01T00:00:00Z")
+    plan = park_missing_customer(sales, customers, previous, "2026-07-16T00:00:00Z")._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    assert plan.count("FullOuter") == 1
+    assert "Cross" not in plan
