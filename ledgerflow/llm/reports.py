@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality, toxicity
+from ledgerflow.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality, repeats, toxicity
 from ledgerflow.llm.stored import stored
 
 
@@ -77,3 +77,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     texts, labels = toxicity.labelled_sample(docs, _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.scores(toxicity.train(texts, labels), F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without its passages of 200 bytes that occur more than once."""
+    rows = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
