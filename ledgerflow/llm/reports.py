@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, licenses, near_duplicates, packing, personal_data, quality, repeats, toxicity
+from ledgerflow.llm import decontamination, licenses, near_duplicates, ngrams, packing, personal_data, quality, repeats, toxicity
 from ledgerflow.llm.stored import stored
 
 
@@ -83,3 +83,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without its passages of 200 bytes that occur more than once."""
     rows = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return rows.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability by a model that never reads one document in seven."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    rows = ngrams.log_probabilities(docs, ~held_out)
+    return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
