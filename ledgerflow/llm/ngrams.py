@@ -182,7 +182,11 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, learn: Column) -> DataFrame
 
         def row() -> pa.RecordBatch:
             nonlocal number, ids, flags, sizes, hashes, held
-            words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+            words, tokens, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+            by = np.argsort(-counts)  # small numbers for frequent words take less room
+            number_of = np.empty(len(by), np.int64)
+            number_of[by] = np.arange(len(by))
+            words, tokens = words[by], number_of[tokens]
             values = [np.concatenate(sizes).astype("<i4"), np.concatenate(flags), words, tokens.astype("<i4")]
             known = pa.array([[value for part in ids for value in part.to_pylist()]], pa.list_(ids[0].type))
             out = pa.RecordBatch.from_arrays([pa.array([number]), known, *(pa.array([value.tobytes()]) for value in values)], names=schema.names)

@@ -10,5 +10,5 @@ from ledgerflow.session import new_work_dir
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` written once and read back, so that lost executors cost only their own tasks."""
     path = new_work_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
