@@ -1,14 +1,17 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A document is its shingles of five words, each weighted by how often it occurs.
+A document is its shingles of five words, each weighted by how often it occurs,
+1 + log10 of its count.
 Every shingle's arrivals form a Poisson process with its weight as rate; each
 arrival falls on a random register, which keeps the earliest. A text is done as
 soon as no shingle's next arrival can precede the latest register, and two
 registers agree with the texts' probability Jaccard similarity as chance.
 
 Texts with an equal band of registers are compared by their sets of shingles.
-Within a bucket each text is first compared with one member only; what that
-leaves in different groups is then compared directly. Exact copies count once.
+Within a bucket texts are compared with one member only, then with another one for
+each bucket, and so on. What that leaves in different groups is compared directly in
+small buckets; in crowded ones, the texts outside the main group are searched for
+among all others, block by block, so no list of pairs is made. Exact copies count once.
 
 Words have no ASCII white space and A-Z in lower case. A text of one to four
 words is one shingle. A NULL text, or one without words, resembles nothing.
@@ -17,6 +20,7 @@ Rows with equal ids are one document; a row without an id isn't compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.stored import stored
+from ledgerflow.llm.stored import Scratch, flag_table, stored
 from ledgerflow.llm.texts import FOLDED_BYTES, VISIBLE, Words, groups, mixed, rolling, spans, utf8
 
 SHINGLE = 5
@@ -34,6 +38,10 @@ SIMILAR = 0.8
 REGISTERS = 128
 #: Registers in a band; 25 bands miss a pair of similarity 0.8 once in 20,000.
 ROWS = 5
+#: Members that a bucket's texts are compared with before the rest is compared directly.
+PIVOTS = 2
+#: Texts in a bucket from which on no pairs are listed, and bytes of shingles searched for at a time.
+CROWD, SEARCH_BYTES = 40, 32 << 20
 SIGNED = T.StructType().add("bands", T.ArrayType(T.LongType())).add("shingles", T.BinaryType())
 _STEP = 0xA0761D6478BD642F
 
@@ -70,7 +78,7 @@ def sign(texts: list[bytes]) -> Iterator[dict]:
     order = np.lexsort((hashes, owners))
     owners, hashes = owners[order], hashes[order]
     new = np.flatnonzero(np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])))) if len(hashes) else np.zeros(0, np.int64)
-    weights = np.diff(np.append(new, len(hashes))).astype(np.float64)
+    weights = 1 + np.log10(np.diff(np.append(new, len(hashes))))  # so that one stuttered shingle doesn't take most registers
     owners, hashes = owners[new], hashes[new]
     registers = signatures(owners, hashes, weights, len(texts))
     n_bands = REGISTERS // ROWS
@@ -115,14 +123,59 @@ def _links(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return sized.select("a", "b", _similarity("x", "y").alias("similarity")).where(F.col("similarity") >= SIMILAR).select("a", "b")
 
 
+def _search(grouped: DataFrame, crowded: DataFrame, shingles: DataFrame, scratch: Scratch) -> DataFrame:
+    """Links of the texts outside the main group of a crowded bucket, to any text of such buckets."""
+    spark = grouped.sparkSession
+    near = scratch.stored(grouped.join(crowded, "band", "left_semi"), "near")
+    main = near.groupBy("band").agg(F.mode("component").alias("main"))
+    outside = near.join(main, "band").where("component != main").select("id").distinct()
+    wanted = scratch.stored(shingles.join(outside, "id", "left_semi"), "wanted")
+    rows = scratch.stored(shingles.join(near.select("id").distinct(), "id", "left_semi"), "rows")
+    size = wanted.agg(F.sum(F.length("shingles"))).first()[0] or 0
+    n_blocks = math.ceil(size / SEARCH_BYTES)
+    kind = T.StructType([T.StructField("a", shingles.schema["id"].dataType), T.StructField("b", shingles.schema["id"].dataType)])
+    found = spark.createDataFrame([], kind)
+    for block in range(n_blocks):
+        part = wanted.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block).toArrow()
+        found = found.union(rows.select("id", "shingles").mapInArrow(_searcher(spark.sparkContext.broadcast(part), kind.names), kind))
+    return found
+
+
+def _searcher(wanted, names: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = wanted.value.column("id").combine_chunks()
+        sets = [np.frombuffer(value, "<u4") for value in wanted.value.column("shingles").to_pylist()]
+        sizes = np.array([len(own) for own in sets])
+        every, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(every, kind="stable")
+        every, owners = every[order], owners[order]
+        for batch in batches:
+            left, right = [], []
+            for k, value in enumerate(batch.column(1).to_pylist()):
+                own = np.frombuffer(value, "<u4")
+                first, end = np.searchsorted(every, own, "left"), np.searchsorted(every, own, "right")
+                each = end - first
+                places = np.repeat(first - (np.cumsum(each) - each), each) + np.arange(each.sum())
+                shared = np.bincount(owners[places], minlength=len(sets))
+                hits = np.flatnonzero(shared >= SIMILAR * (len(own) + sizes - shared))
+                left += hits.tolist()
+                right += [k] * len(hits)
+            a, b = ids.take(pa.array(left, pa.int64())), batch.column(0).take(pa.array(right, pa.int64()))
+            yield pa.RecordBatch.from_arrays([a, b], names=names)
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each id: ``class_id``, the least id with that very text, and ``group_id``, the least of its group.
 
     A group is connected by links of similarity 0.8 or more between classes.
     """
+    spark = docs.sparkSession
+    scratch = Scratch(spark)
     source = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text")).where("id IS NOT NULL")
     body = (F.xxhash64("text").alias("h"), F.xxhash64(F.lit(1), "text").alias("g"))
-    signed = stored(source.select("id", *body, _signed("text").alias("s")).select("id", "h", "g", "s.bands", "s.shingles"), "signed")
+    signed = scratch.stored(source.select("id", *body, _signed("text").alias("s")).select("id", "h", "g", "s.bands", "s.shingles"), "signed")
     alone = F.when(F.col("bands").isNull(), F.col("id"))
     texts = signed.select("id", "h", "g", alone.alias("alone"))
     classes = texts.groupBy("h", "g", "alone").agg(F.min("id").alias("class_id"))
@@ -130,28 +183,51 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     members = stored(texts.alias("t").join(classes.alias("c"), same).groupBy("id").agg(F.min("class_id").alias("class_id")), "classes")
 
     first = members.where("id = class_id").select("id")
-    buckets = stored(signed.join(first, "id", "left_semi").select("id", F.explode("bands").alias("band")), "buckets")
-    pivots = buckets.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("band", "a")
-    shared = stored(buckets.join(pivots, "band").select("band", "a", F.col("id").alias("b")), "shared")
-    pairs = stored(shared.where("a < b").select("a", "b").distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    shingles = stored(signed.select("id", "shingles").join(wanted, "id", "left_semi").dropDuplicates(["id"]), "shingles")
-    links = stored(_links(pairs, shingles), "links")
-    groups_ = components(links)
-
-    grouped = shared.select("band", F.col("b").alias("id")).join(groups_, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high AND n > 2").select("band")
-    rest = stored(grouped.join(split, "band", "left_semi"), "rest")
-    a = rest.select("band", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    b = rest.select("band", F.col("id").alias("b"), F.col("component").alias("of_b"))
-    more = a.join(b, "band").where("a < b AND of_a != of_b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    found = stored(_links(more, shingles), "links")
-    if not found.isEmpty():
-        groups_ = components(links.union(found))
+    every = signed.join(first, "id", "left_semi").select("id", F.explode("bands").alias("band"))
+    crowded = every.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
+    buckets = scratch.stored(every.join(crowded, "band", "left_semi").distinct(), "buckets")
+    wanted = buckets.select("id").distinct()
+    chosen = spark.sparkContext.broadcast(flag_table(wanted, F.xxhash64("id"), F.lit(1)))
+    shingles = signed.where(_flagged(chosen)(F.xxhash64("id"))).select("id", "shingles").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    shingles = scratch.stored(shingles, "shingles")
+
+    groups_ = wanted.select("id", F.col("id").alias("component"))
+    compared = links = None
+    for turn in range(PIVOTS + 1):
+        grouped = buckets.join(groups_, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        pivot = F.min(F.struct("id", "component")) if turn == 0 else F.min_by(F.struct("id", "component"), F.xxhash64("id", "band", F.lit(turn)))
+        split = grouped.groupBy("band").agg(pivot.alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        split = split.where("low < high" if turn == 0 else "low < high AND n > 2")  # the first turn settles buckets of two
+        if turn < PIVOTS:
+            a = split.select("band", F.col("pivot.id").alias("a"), F.col("pivot.component").alias("of_a"))
+        else:
+            a = grouped.join(split.where(F.col("n") <= CROWD), "band", "left_semi").select("band", F.col("id").alias("a"), F.col("component").alias("of_a"))
+        pairs = grouped.join(a, "band").where("of_a != component").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = scratch.stored(pairs, "pairs")
+        found = _links(pairs, shingles)
+        if turn == PIVOTS:
+            found = found.union(_search(grouped, split.where(F.col("n") > CROWD).select("band"), shingles, scratch))
+        found = scratch.stored(found, "links")
+        compared = pairs if compared is None else compared.union(pairs)
+        if turn == 0 or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups_ = components(links)
+    groups_ = stored(groups_, "groups")
+    scratch.remove()
     group = F.coalesce("component", "class_id").alias("group_id")
     return members.join(groups_.withColumnRenamed("id", "class_id"), "class_id", "left").select(F.col("id").alias(doc_id), "class_id", group)
 
 
+def _flagged(table):
+    @F.arrow_udf(T.BooleanType())
+    def flagged(hashes: pa.Array) -> pa.Array:
+        return pa.array(table.value[hashes.to_numpy(zero_copy_only=False) & (len(table.value) - 1)] > 0)
+
+    return flagged
+
+
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the one document of each group that has the least id."""
     dropped = near_duplicates(docs, doc_id, text).where(F.col(f"`{doc_id}`") != F.col("group_id")).select(doc_id)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.stored import stored
+from ledgerflow.llm.stored import Scratch, flag_table, stored
 from ledgerflow.llm.texts import BYTES, groups, rolling, spans, utf8, windows
 
 LENGTH = 200
@@ -38,8 +38,6 @@ GRAM = 40
 REACH = LENGTH - GRAM + 1
 #: Suffixes compared passage by passage in one group.
 GROUP = 20_000
-#: Most slots of the table that tells tasks which suffixes are repeated, one byte each. Fuller tables let more through.
-SLOTS = 1 << 27
 REPEATED, VARIED = 1, 2
 
 
@@ -112,7 +110,7 @@ class SuffixLevels:
     """Suffix arrays of texts added batch by batch, kept as tables in the shared work folder."""
 
     spark: SparkSession
-    levels: list[tuple[int, DataFrame]] = field(default_factory=list)
+    levels: list[tuple[int, DataFrame, Scratch]] = field(default_factory=list)
 
     def add(self, texts: DataFrame, text: str = "text") -> None:
         """Index a batch, then merge levels as long as the last two are of equal size."""
@@ -127,14 +125,25 @@ class SuffixLevels:
 
         sampled = texts.select(text).mapInArrow(run, "suffix long, content long")
         level = sampled.groupBy("suffix").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-        self.levels.append((1, stored(level, "suffixes")))
+        self._append(1, level)
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * size, stored(_merged([older, newer]), "suffixes")))
+            (size, newer, _), (_, older, _) = merged = self.levels.pop(), self.levels.pop()
+            self._append(2 * size, _merged([older, newer]))
+            for *_, files in merged:
+                files.remove()
+
+    def _append(self, size: int, level: DataFrame) -> None:
+        files = Scratch(self.spark)
+        self.levels.append((size, files.stored(level, "suffixes"), files))
+
+    def remove(self) -> None:
+        for *_, files in self.levels:
+            files.remove()
+        self.levels = []
 
     def matches(self) -> DataFrame:
         """(suffix, varied) of all suffixes that occur more than once; varied if their surroundings differ."""
-        tables = [level for _, level in self.levels]
+        tables = [level for _, level, _ in self.levels]
         rows = tables[0] if len(tables) == 1 else _merged(tables)
         return rows.where("n > 1").select("suffix", (F.col("low") != F.col("high")).alias("varied"))
 
@@ -146,17 +155,6 @@ def _merged(levels: list[DataFrame]) -> DataFrame:
     return rows.groupBy("suffix").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def _sieve(matches: DataFrame) -> np.ndarray:
-    """For each slot of suffixes, whether it has a repeated and a varied one."""
-    n_slots = min(SLOTS, 1 << math.ceil(math.log2(16 * matches.count() + 1024)))
-    slot = F.pmod(F.col("suffix"), F.lit(n_slots)).cast("int")
-    flags = F.when(F.col("varied"), REPEATED | VARIED).otherwise(REPEATED)
-    rows = matches.groupBy(slot.alias("slot")).agg(F.bit_or(flags).cast("byte").alias("flags")).toArrow()
-    table = np.zeros(n_slots, np.uint8)
-    table[rows.column("slot").to_numpy()] = rows.column("flags").to_numpy()
-    return table
-
-
 _TEXT = (F.xxhash64, lambda text: F.xxhash64(F.lit(1), text))
 
 
@@ -168,7 +166,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", n_batches: int = 2) -> D
     for batch in range(n_batches):
         index.add(bodies.where(F.pmod(F.xxhash64("text"), F.lit(n_batches)) == batch))
     matches = stored(index.matches(), "matches")
-    sieve = spark.sparkContext.broadcast(_sieve(matches))
+    index.remove()
+    sieve = spark.sparkContext.broadcast(flag_table(matches, F.col("suffix"), F.when(F.col("varied"), REPEATED | VARIED).otherwise(REPEATED)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
