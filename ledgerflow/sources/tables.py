@@ -12,7 +12,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,7 +49,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def read_raw(spark: SparkSession, folder: str, stem: str) -> DataFrame:
-    """Scan one raw table ``<folder>/<stem>.parquet`` with its fixed schema."""
+    """Scan one raw table ``<folder>/<stem>.parquet`` with its fixed schema; a missing column is an error."""
+    schema = RAW_SCHEMAS.get(stem)
+    if schema is not None:
+        missing = set(schema.names) - set(spark.read.parquet(f"{folder}/{stem}.parquet").columns)
+        if missing:
+            raise ValueError(f"{stem} lacks the columns {sorted(missing)}")
     return read_table(spark, f"{folder}/{stem}.parquet", RAW_SCHEMAS.get(stem))
 
 
@@ -130,17 +135,11 @@ def write_version(df: DataFrame, table_path: str) -> str:
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """The folder of the newest version under ``table_path``, or None when there is none."""
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        versions = spark.read.parquet(table_path)
-    except AnalysisException:
-        return None
-    if "version" not in versions.columns:
-        return None
-    newest = versions.agg(F.max(F.col("version").cast("string")).alias("v")).collect()[0]["v"]
-    return None if newest is None else f"{table_path}/version={newest}"
+    """The folder of the newest complete version under ``table_path``, with or without rows, or None."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/version=*/_SUCCESS")
+    written = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    names = sorted(marker.getPath().getParent().getName() for marker in written)
+    return f"{table_path}/{names[-1]}" if names else None
 
 
 def read_current(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -206,15 +205,20 @@ def load_extract(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     CSV: header row, comma separator, double-quoted text, an unquoted empty
     field is NULL while a quoted empty field stays an empty string, ISO dates,
     ISO UTC timestamps with milliseconds, plain decimals.  Leading and trailing
-    spaces inside fields are kept.
+    spaces inside fields are kept.  The header must name the columns in their
+    order, and decimals may not have more digits than their type.  Text may hold
+    line breaks, so one file is read by one task.
     """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported extract format {fmt!r}")
-    return (
-        spark.read.schema(schema)
+    decimals = {f.name: f.dataType for f in schema if isinstance(f.dataType, T.DecimalType)}
+    rows = (
+        spark.read.schema(T.StructType([T.StructField(f.name, T.StringType() if f.name in decimals else f.dataType) for f in schema]))
         .option("header", True)
+        .option("enforceSchema", False)
+        .option("multiLine", True)
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
@@ -228,6 +232,15 @@ def load_extract(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
         .option("encoding", "UTF-8")
         .csv(path)
     )
+    return rows.select(*(_exact(f.name, decimals[f.name]) if f.name in decimals else F.col(f.name) for f in schema))
+
+
+def _exact(name: str, kind: T.DecimalType) -> Column:
+    """A decimal read from text, failing where the text isn't one of that type."""
+    whole, scale = kind.precision - kind.scale, kind.scale
+    fits = F.col(name).rlike(rf"^[+-]?0*\d{{0,{whole}}}(\.\d{{1,{scale}}}0*)?$") & F.col(name).rlike(r"\d")
+    failed = F.raise_error(F.concat(F.lit(f"{name} is no {kind.simpleString()}: "), F.col(name)))
+    return F.when(F.col(name).isNull() | fits, F.col(name).cast(kind)).otherwise(failed.cast(kind)).alias(name)
 
 
 def publish_table(df: DataFrame, root: str, target: str, name: str, layer: str | None = None,

@@ -21,8 +21,8 @@ def test_failed_checks_leave_control_unchanged(spark, tmp_path):
     # Snapshot 2 with a sale whose quantity is NULL: the not-NULL checks fail.
     s2 = sc.snapshot_2(spark)
     bad = s2.sales.unionByName(spark.createDataFrame(
-        [(5008, "SO-5008", 1001, 2001, 101, sc.d("2026-07-07"), None, sc.money("1.00"), sc.money("0.00"),
-          sc.ts("2026-07-07 09:20:00"))], schemas.SALES))
+        [(9120, "SO-9120", 310, 710, 61, sc.d("2026-03-21"), None, sc.money("1.00"), sc.money("0.00"),
+          sc.ts("2026-03-21 11:20:00"))], schemas.SALES))
     result = pipe.incremental(s2.replace(sales=bad), sc.T2, control=sc.control(spark))
     assert not result.success
     assert "not_null:sales.quantity" in result.failed_checks
@@ -47,19 +47,19 @@ def test_stopped_run_resumes_with_saved_windows(spark, tmp_path):
     pipe.refresh_parking(conform(s2), run_id, us, prior)
     # The stop happens here.  Meanwhile a new sale arrives, stamped after the captured window end.
     later = s2.replace(sales=s2.sales.unionByName(spark.createDataFrame(
-        [(5009, "SO-5009", 1001, 2001, 101, sc.d("2026-07-07"), 1, sc.money("1.00"), sc.money("0.00"),
-          sc.ts("2026-07-07 09:30:00"))], schemas.SALES)))
-    retried = pipe.incremental(later, "2026-07-20T00:00:00+00:00", control=sc.control(spark))
+        [(9121, "SO-9121", 310, 710, 61, sc.d("2026-03-21"), 1, sc.money("1.00"), sc.money("0.00"),
+          sc.ts("2026-03-21 11:30:00"))], schemas.SALES)))
+    retried = pipe.incremental(later, "2026-04-20T00:00:00+00:00", control=sc.control(spark))
     assert retried.run_id == run_id and retried.run_ts == micros(sc.T2)
     assert _rows(pipe.read_output("customer_sales", retried.run_id)) == expected
     parked = pipe.read_output("parked_customer", run_id).select(F.unix_micros("parked_at")).collect()
     assert [r[0] for r in parked] == [micros(sc.T1)]
     # The retry ignored the new sale (its windows were frozen); the finished run is not
     # resumed again, and the next run starts from the advanced watermarks and picks it up.
-    assert 5009 not in {r[0] for r in pipe.read_output("customer_sales", run_id).select("sales_id").collect()}
-    again = pipe.incremental(later, "2026-07-21T00:00:00+00:00")
+    assert 9121 not in {r[0] for r in pipe.read_output("customer_sales", run_id).select("sales_id").collect()}
+    again = pipe.incremental(later, "2026-04-21T00:00:00+00:00")
     assert again.run_id != run_id
     loaded = {r[0]: r[1] for r in pipe.read_output("customer_sales", again.run_id)
               .select("sales_id", F.unix_micros("loaded_at")).collect()}
-    assert loaded[5009] == micros("2026-07-21T00:00:00+00:00")
-    assert loaded[5001] == micros(sc.T2)
+    assert loaded[9121] == micros("2026-04-21T00:00:00+00:00")
+    assert loaded[9104] == micros(sc.T2)

@@ -35,10 +35,10 @@ def _loaded(df, when):
 def test_run_one_relations(runs):
     _, first, t, _ = runs
     assert first.success, first.failed_checks
-    assert _ids(t["parked_customer"]) == [5003]
-    assert _ids(t["parked_product"]) == [5004]
-    assert _ids(t["customer_sales"]) == [5001, 5002, 5004, 5005, 5006]
-    assert _ids(t["product_sales"]) == [5001, 5002, 5005, 5006]
+    assert _ids(t["parked_customer"]) == [9105]
+    assert _ids(t["parked_product"]) == [9106]
+    assert _ids(t["customer_sales"]) == [9101, 9102, 9103, 9104, 9106, 9107, 9108, 9109]
+    assert _ids(t["product_sales"]) == [9101, 9102, 9103, 9104, 9107, 9108, 9109]
 
 
 def _summary(df, key):
@@ -53,29 +53,31 @@ def test_run_one_summaries(runs):
     _, _, t, _ = runs
     cust = _summary(t["customer_summary"], "customer_id")
     assert cust == {
-        1001: (2, 3, Decimal("85.00"), "2026-07-01", "2026-07-04"),
-        1002: (2, 5, Decimal("155.00"), "2026-07-02", "2026-07-06"),
-        1003: (1, 2, Decimal("150.00"), "2026-07-05", "2026-07-05"),
+        310: (3, 8, Decimal("165.15"), "2026-03-06", "2026-03-15"),
+        320: (2, 11, Decimal("70.00"), "2026-03-09", "2026-03-14"),
+        330: (1, 2, Decimal("100.00"), "2026-03-10", "2026-03-10"),
+        340: (2, 6, Decimal("88.20"), "2026-03-12", "2026-03-13"),
     }
     prod = _summary(t["product_summary"], "product_id")
     assert prod == {
-        2001: (2, 6, Decimal("120.00"), "2026-07-01", "2026-07-06"),
-        2002: (2, 3, Decimal("230.00"), "2026-07-02", "2026-07-05"),
+        710: (2, 6, Decimal("90.00"), "2026-03-06", "2026-03-14"),
+        720: (2, 3, Decimal("162.15"), "2026-03-08", "2026-03-10"),
+        730: (3, 16, Decimal("111.20"), "2026-03-09", "2026-03-15"),
     }
 
 
 def test_run_two_windows(runs):
     _, _, _, second = runs
     w = second.windows
-    assert w.start("sales") == micros("2026-07-06T09:00:00+00:00")
-    assert w.end("sales") == micros("2026-07-07T09:10:00+00:00")
-    assert w.end("customer") == micros("2026-07-07T08:00:00+00:00")
-    assert w.end("product") == micros("2026-07-07T08:30:00+00:00")
+    assert w.start("sales") == micros("2026-03-15T17:00:00+00:00")
+    assert w.end("sales") == micros("2026-03-21T11:15:00+00:00")
+    assert w.end("customer") == micros("2026-03-21T07:30:00+00:00")
+    assert w.end("product") == micros("2026-03-21T09:45:00+00:00")
 
 
 def test_run_two_parking_resolves(runs):
     pipe, _, _, second = runs
-    for rel, sid in (("parked_customer", 5003), ("parked_product", 5004)):
+    for rel, sid in (("parked_customer", 9105), ("parked_product", 9106)):
         rows = pipe.read_output(rel, second.run_id).collect()
         assert [r["sales_id"] for r in rows] == [sid]
         assert rows[0]["is_resolved"] is True
@@ -93,25 +95,24 @@ def test_run_two_enriched_loads(runs):
     pipe, _, _, second = runs
     cs = pipe.read_output("customer_sales", second.run_id)
     ps = pipe.read_output("product_sales", second.run_id)
-    assert _loaded(cs, sc.T2) == [5001, 5003, 5007]
-    assert _loaded(cs, sc.T1) == [5002, 5004, 5005, 5006]
-    assert _loaded(ps, sc.T2) == [5001, 5003, 5004, 5007]
-    assert _loaded(ps, sc.T1) == [5002, 5005, 5006]
+    assert _loaded(cs, sc.T2) == [9104, 9105, 9110]
+    assert _loaded(cs, sc.T1) == [9101, 9102, 9103, 9106, 9107, 9108, 9109]
+    assert _loaded(ps, sc.T2) == [9104, 9105, 9106, 9110]
+    assert _loaded(ps, sc.T1) == [9101, 9102, 9103, 9107, 9108, 9109]
 
 
 def test_run_two_summaries_and_totals(runs):
     pipe, _, _, second = runs
     cust = _summary(pipe.read_output("customer_summary", second.run_id), "customer_id")
-    assert cust[1001] == (2, 4, Decimal("105.00"), "2026-07-01", "2026-07-04")
-    assert cust[1002] == (3, 8, Decimal("375.00"), "2026-07-02", "2026-07-07")
-    assert cust[1003] == (1, 2, Decimal("150.00"), "2026-07-05", "2026-07-05")
-    assert cust[1999] == (1, 3, Decimal("75.00"), "2026-07-03", "2026-07-03")
+    assert cust[310] == (3, 8, Decimal("165.15"), "2026-03-06", "2026-03-15")
+    assert cust[330] == (2, 5, Decimal("180.00"), "2026-03-10", "2026-03-20")
+    assert cust[350] == (1, 3, Decimal("55.00"), "2026-03-11", "2026-03-11")
     prod = _summary(pipe.read_output("product_summary", second.run_id), "product_id")
-    assert prod[2001] == (3, 10, Decimal("215.00"), "2026-07-01", "2026-07-06")
-    assert prod[2002] == (3, 6, Decimal("450.00"), "2026-07-02", "2026-07-07")
-    assert prod[2999] == (1, 1, Decimal("40.00"), "2026-07-04", "2026-07-04")
-    assert sum(v[2] for v in cust.values()) == Decimal("705.00")
-    assert sum(v[2] for v in prod.values()) == Decimal("705.00")
+    assert prod[710] == (4, 11, Decimal("175.00"), "2026-03-06", "2026-03-20")
+    assert prod[720] == (2, 4, Decimal("212.15"), "2026-03-08", "2026-03-10")
+    assert prod[740] == (1, 2, Decimal("60.00"), "2026-03-12", "2026-03-12")
+    assert sum(v[2] for v in cust.values()) == Decimal("558.35")
+    assert sum(v[2] for v in prod.values()) == Decimal("558.35")
 
 
 def test_run_two_publishes_and_audits(runs):
@@ -120,19 +121,28 @@ def test_run_two_publishes_and_audits(runs):
     assert pipe.latest_run() == second.run_id
     ctl = {r["source_name"]: r["us"] for r in
            pipe.control().select("source_name", F.unix_micros("last_successful_watermark").alias("us")).collect()}
-    assert ctl["sales"] == micros("2026-07-07T09:10:00+00:00")
+    assert ctl["sales"] == micros("2026-03-21T11:15:00+00:00")
     audit = pipe.audit().collect()
     assert len(audit) == 1
     a = audit[0]
     assert a["run_status"] == "SUCCEEDED" and a["error_message"] is None
-    # Customer sales merged 5001 (update), 5003 and 5007 (new); product sales 5001 (update), 5003, 5004, 5007.
+    # Customer sales merged 9104 (update), 9105 and 9110 (new); product sales 9104 (update), 9105, 9106, 9110.
     assert a["records_updated"] == 2 and a["records_inserted"] == 5 and a["records_rejected"] == 0
 
 
 def test_relation_counts(runs):
     _, _, _, second = runs
     got = {r["relation"]: (r["row_count"], r["merged_rows"]) for r in second.relations.collect()}
-    assert got["customer_sales"] == (7, 3)
-    assert got["product_sales"] == (7, 4)
+    assert got["customer_sales"] == (10, 3)
+    assert got["product_sales"] == (10, 4)
     assert got["parked_customer"] == (1, 1)
-    assert got["customer_summary"] == (4, 4)
+    assert got["customer_summary"] == (5, 5)
+
+
+def test_run_three_reopens_and_parks(runs, spark):
+    pipe = runs[0]
+    third = pipe.incremental(sc.snapshot_3(spark), sc.T3)
+    parked = {r["sales_id"]: (r["is_resolved"], r["p"]) for r in pipe.read_output("parked_customer", third.run_id).select(
+        "sales_id", "is_resolved", F.unix_micros("parked_at").alias("p")).collect()}
+    # Sale 9105 lost its customer again and keeps its first parking time; 9103 lost its own; 9107 is gone.
+    assert parked == {9105: (False, micros(sc.T1)), 9103: (False, micros(sc.T3))}

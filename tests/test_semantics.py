@@ -45,7 +45,7 @@ def test_window_is_open_left_closed_right_and_ignores_null(spark):
 
 
 def test_amount_is_exact_and_uses_the_sales_price(spark):
-    rows = [sc.sale(1, 1001, 2001, 101, "2026-07-01", 3, "0.10", "0.05", "2026-07-01 09:00:00")]
+    rows = [sc.sale(1, 310, 710, 61, "2026-07-01", 3, "0.10", "0.05", "2026-07-01 09:00:00")]
     df = _sales(spark, rows).select(sales_amount().alias("a"))
     assert df.schema["a"].dataType == schemas.LINE_AMOUNT
     assert df.collect()[0]["a"] == Decimal("0.25")
@@ -90,10 +90,10 @@ def test_null_name_gives_null_customer_name_and_null_key_is_missing(spark):
 
 def test_inactive_customer_counts_and_total_orders_counts_lines(spark):
     customers = conform_customers(spark.createDataFrame(sc.CUSTOMERS_1, schemas.CUSTOMERS))
-    rows = [sc.sale(1, 1003, 2001, 101, "2026-07-01", 1, "1.00", "0.00", "2026-07-01 09:00:00", order="SO-X"),
-            sc.sale(2, 1003, 2001, 101, "2026-07-02", 1, "1.00", "0.00", "2026-07-01 09:00:00", order="SO-X")]
+    rows = [sc.sale(1, 330, 710, 61, "2026-07-01", 1, "1.00", "0.00", "2026-07-01 09:00:00", order="SO-X"),
+            sc.sale(2, 330, 710, 61, "2026-07-02", 1, "1.00", "0.00", "2026-07-01 09:00:00", order="SO-X")]
     summary = customer_summary(customer_sales_full(_sales(spark, rows), customers, RUN), RUN).collect()
-    assert [(r["customer_id"], r["total_orders"]) for r in summary] == [(1003, 2)]
+    assert [(r["customer_id"], r["total_orders"]) for r in summary] == [(330, 2)]
 
 
 def test_latest_version_rules(spark):
@@ -141,8 +141,8 @@ def test_recovered_keys_add_nothing_beyond_dimension_impact(spark):
     s2 = sc.snapshot_2(spark)
     customers = conform_customers(s2.customers)
     parked = park_missing_customer(s2.sales, customers, None, RUN)
-    changed = changed_keys(customers, "customer_id", micros("2026-07-01T08:22:00+00:00"),
-                           micros("2026-07-07T08:00:00+00:00"))
+    changed = changed_keys(customers, "customer_id", micros("2026-03-04T11:05:00+00:00"),
+                           micros("2026-03-21T07:30:00+00:00"))
     rec = {r[0] for r in recovered_keys(parked, changed, "customer_id").collect()}
     impact = {r[0] for r in dimension_impact(s2.sales, changed, "customer_id").collect()}
     assert rec <= impact

@@ -31,8 +31,8 @@ def _sources(spark, empty=False):
     return {"sales": sales, "customer": s.customers, "product": s.products}
 
 
-GOOD = [("p1", "sales", sc.ts("2026-07-01 00:00:00")), ("p1", "customer", sc.ts("2026-07-01 00:00:00")),
-        ("p1", "product", sc.ts("2026-07-01 00:00:00"))]
+GOOD = [("p1", "sales", sc.ts("2026-03-01 00:00:00")), ("p1", "customer", sc.ts("2026-03-01 00:00:00")),
+        ("p1", "product", sc.ts("2026-03-01 00:00:00"))]
 
 
 def test_errors_in_order(spark):
@@ -56,7 +56,7 @@ def test_name_is_stripped_and_case_sensitive(spark):
 
 def test_empty_source_ends_at_start_and_end_before_start_fails(spark):
     w = capture_windows(_control(spark, GOOD), "p1", _sources(spark, empty=True))
-    assert w.end("sales") == w.start("sales") == micros("2026-07-01T00:00:00+00:00")
+    assert w.end("sales") == w.start("sales") == micros("2026-03-01T00:00:00+00:00")
     future = [(p, s, sc.ts("2027-01-01 00:00:00")) for p, s, _ in GOOD]
     with pytest.raises(WindowEndBeforeStart):
         capture_windows(_control(spark, future), "p1", _sources(spark))
@@ -71,7 +71,7 @@ def test_advance_touches_only_the_pipeline(spark):
     got = sorted((r[0], r[1], r[2]) for r in out.select("pipeline_name", "source_name",
                                                         F.unix_micros("last_successful_watermark")).collect())
     assert len(got) == len(rows)
-    assert ("p1", "sales", micros("2026-07-06T09:00:00+00:00")) in got
+    assert ("p1", "sales", micros("2026-03-15T17:00:00+00:00")) in got
     assert ("p1", "store", micros("2025-01-01T00:00:00+00:00")) in got
     assert got.count(("p2", "sales", None)) == 2
     assert sorted(advance_watermarks(control, w.frame(spark), False).collect()) == sorted(control.collect())
