@@ -231,7 +231,9 @@ def train(texts: list[bytes], labels: list[int], seed: int = 7) -> Network:
         chosen, wanted = joined(parts), np.concatenate(wanted)
         for part in np.array_split(random.permutation(len(wanted)), max(1, len(wanted) // 128)):
             step += 1
-            for name, gradient in network.gradients(chosen.part(part), wanted[part]).items():
+            batch = chosen.part(part)  # half of the words show only their letters, as new words will
+            batch.words = np.where(random.random(len(batch.words)) < 0.5, 0, batch.words)
+            for name, gradient in network.gradients(batch, wanted[part]).items():
                 mean, spread = moments[name]
                 mean += 0.1 * (gradient - mean)
                 spread += 0.01 * (gradient * gradient - spread)
