@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +32,24 @@ from ledgerflow.llm.texts import FOLDED_BYTES, VISIBLE, Words, groups, utf8
 
 ORDER = 3
 #: Bytes of text in a block, and tokens for each shard.
-BLOCK_BYTES, SHARD_TOKENS = 4 << 20, 4_000_000
+BLOCK_BYTES, SHARD_TOKENS = 4 << 20, 2_000_000
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
 #: Quantised probabilities: 12 steps for each halving; the last code is no probability.
 FINE, NONE = 12, 255
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array compressed byte by byte of its numbers, since the higher ones hardly vary."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpacked(value: bytes, kind) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(value), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def quantised(chances: np.ndarray) -> np.ndarray:
     codes = np.full(len(chances), NONE, np.uint8)
     some = chances > 0
@@ -166,7 +178,7 @@ class Block:
 
 
 def _schema(docs: DataFrame, doc_id: str) -> T.StructType:
-    blocks = T.StructType().add("block", T.LongType()).add("ids", T.ArrayType(docs.schema[doc_id].dataType))
+    blocks = T.StructType().add("block", T.LongType()).add("n_tokens", T.LongType()).add("ids", T.ArrayType(docs.schema[doc_id].dataType))
     for name in ("sizes", "learn", "words", "tokens"):
         blocks = blocks.add(name, T.BinaryType())
     return blocks
@@ -189,7 +201,7 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, learn: Column) -> DataFrame
             words, tokens = words[by], number_of[tokens]
             values = [np.concatenate(sizes).astype("<i4"), np.concatenate(flags), words, tokens.astype("<i4")]
             known = pa.array([[value for part in ids for value in part.to_pylist()]], pa.list_(ids[0].type))
-            out = pa.RecordBatch.from_arrays([pa.array([number]), known, *(pa.array([value.tobytes()]) for value in values)], names=schema.names)
+            out = pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(tokens)]), known, *(pa.array([packed(value)]) for value in values)], names=schema.names)
             number, ids, flags, sizes, hashes, held = number + 1, [], [], [], [], 0
             return out
 
@@ -211,16 +223,12 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, learn: Column) -> DataFrame
 
 
 def _read(row: dict, n_shards: int, order: int) -> Block:
-    sizes, tokens = np.frombuffer(row["sizes"], "<i4"), np.frombuffer(row["tokens"], "<i4")
-    return Block(np.frombuffer(row["words"], np.uint64), tokens, sizes, np.frombuffer(row["learn"], bool), n_shards, order)
-
-
-def _joined(rows: list[list[bytes]], kind) -> np.ndarray:
-    return np.frombuffer(b"".join(rows), kind)
+    sizes, tokens = unpacked(row["sizes"], "<i4"), unpacked(row["tokens"], "<i4")
+    return Block(unpacked(row["words"], np.uint64), tokens, sizes, unpacked(row["learn"], np.bool_), n_shards, order)
 
 
 def _split(values: np.ndarray, sizes: list[int]) -> list[bytes]:
-    return [part.tobytes() for part in np.split(values, np.cumsum(sizes)[:-1])]
+    return [packed(part) for part in np.split(values, np.cumsum(sizes)[:-1])]
 
 
 def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
@@ -230,7 +238,7 @@ def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", te
     each count. ``train_tokens`` is the number of tokens learnt from.
     """
     blocks = stored(_blocks(docs, doc_id, text, learn), "blocks")
-    total = blocks.agg(F.sum(F.length("tokens")) / 4).first()[0] or 0
+    total = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     n_shards = max(1, math.ceil(total / SHARD_TOKENS))
     columns = ["words", *(f"{name}{k}" for k in range(order) for name in (("counts",) if k == 0 else ("sizes", "next", "counts")))]
     asked = T.StructType().add("shard", T.IntegerType()).add("block", T.LongType())
@@ -247,26 +255,33 @@ def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", te
                         contexts, words = block.levels[k - 1]
                         children = np.bincount(contexts[where[k]] - where[k - 1].start, minlength=where[k - 1].stop - where[k - 1].start)
                         values += [children.astype(np.uint32), words[where[k]], block.counts[k][where[k]]]
-                    yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([row["block"]]), *(pa.array([v.tobytes()]) for v in values)], names=asked.names)
+                    yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([row["block"]]), *(pa.array([packed(value)]) for value in values)], names=asked.names)
 
     def answer(table: pa.Table) -> pa.Table:
-        rows = {name: table.column(name).to_pylist() for name in columns}
-        words, nodes = np.unique(_joined(rows["words"], np.uint64), return_inverse=True)
-        tally = lambda k, nodes, n: np.bincount(nodes, _joined(rows[f"counts{k}"], np.uint32), n)
+        def read(name: str) -> tuple[np.ndarray, list[int]]:
+            parts = [unpacked(value.as_py(), np.uint64 if name == "words" else np.uint32) for value in table.column(name)]
+            return np.concatenate(parts), [len(part) for part in parts]
+
+        words, sizes = read("words")
+        words, nodes = np.unique(words, return_inverse=True)
+        lengths = [sizes]
+        tally = lambda k, nodes, n: np.bincount(nodes, read(f"counts{k}")[0], n)
         counts, levels, every = tally(0, nodes, len(words)), [], [nodes]
         for k in range(1, order):
-            contexts = np.repeat(every[-1], _joined(rows[f"sizes{k}"], np.uint32))
-            keys, nodes = np.unique((contexts << 32) | _joined(rows[f"next{k}"], np.uint32).astype(np.int64), return_inverse=True)
+            contexts = np.repeat(every[-1], read(f"sizes{k}")[0])
+            successors, sizes = read(f"next{k}")
+            lengths.append(sizes)
+            keys, nodes = np.unique((contexts << 32) | successors, return_inverse=True)
             levels.append((keys >> 32, (keys & 0xFFFFFFFF).astype(np.uint32), tally(k, nodes, len(keys))))
             every.append(nodes)
         trie = Trie(words, counts, levels)
         places = trie.find_words(words)
-        out = [_split(np.append(trie.counts, 0)[places][every[0]].astype(np.uint32), [len(x) // 8 for x in rows["words"]])]
+        out = [_split(np.append(trie.counts, 0)[places][every[0]].astype(np.uint32), lengths[0])]
         for k, (contexts, successors, _) in enumerate(levels, 1):
             _, _, chances, rest = trie.levels[k - 1]
-            out.append(_split(np.append(rest, np.uint8(0))[places][every[k - 1]], [len(x) // 4 for x in rows[f"counts{k - 1}"]]))
+            out.append(_split(np.append(rest, np.uint8(0))[places][every[k - 1]], lengths[k - 1]))
             places = trie.find(k - 1, places[contexts], successors)
-            out.append(_split(np.append(chances, np.uint8(NONE))[places][every[k]], [len(x) // 4 for x in rows[f"next{k}"]]))
+            out.append(_split(np.append(chances, np.uint8(NONE))[places][every[k]], lengths[k]))
         first = np.arange(table.num_rows) == 0
         sums = [pa.array(np.where(first, value, 0)) for value in (int(trie.counts.sum()) if len(trie.counts) else 0, len(trie.words))]
         return pa.Table.from_arrays([table.column("shard"), table.column("block"), *sums, *(pa.array(part, pa.binary()) for part in out)], names=told.names)
@@ -284,7 +299,7 @@ def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", te
         for batch in batches:
             for row in batch.to_pylist():
                 block = _read(row, n_shards, order)
-                join = lambda name, kind: np.frombuffer(b"".join(part[name] for part in row["told"]), kind)
+                join = lambda name, kind: np.concatenate([unpacked(part[name], kind) for part in row["told"]])
                 counts = join("found", np.uint32)[block.nodes[0]]
                 chance = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * v) / max(n, 1) if n else np.ones(len(counts))
                 for k in range(1, order):  # from the shortest context to the longest
