@@ -73,17 +73,23 @@ def in_window(start: Column | int | str, end: Column | int | str, stamp: str = "
     return (F.col(stamp) > lo) & (F.col(stamp) <= hi)
 
 
+def keys_in_window(df: DataFrame, key: str, start, end, stamp: str = "source_updated_at") -> DataFrame:
+    """Keys whose stamp lies in ``(start, end]``, once for each such row; what a semi join needs."""
+    return df.where(in_window(start, end, stamp)).select(key)
+
+
 def changed_keys(df: DataFrame, key: str, start, end, stamp: str = "source_updated_at") -> DataFrame:
     """Distinct keys whose stamp lies in ``(start, end]``."""
-    return df.where(in_window(start, end, stamp)).select(key).distinct()
+    return keys_in_window(df, key, start, end, stamp).distinct()
 
 
 def dimension_impact(sales: DataFrame, changed: DataFrame, fk: str, key: str = "sales_id") -> DataFrame:
     """Distinct sale keys, of any age, whose ``fk`` points at a changed dimension key.
 
-    ``changed`` has one column named like ``fk``.  A semi join: the changed set
-    is usually small and becomes a broadcast at run time; when it holds a hot
-    key, adaptive execution splits that partition.
+    ``changed`` has one column named like ``fk`` and may repeat keys.  A semi
+    join: the changed set is usually small and becomes a broadcast at run time.
+    Without an aggregation between shuffle and join, adaptive execution can
+    split the partition of a hot key.
     """
     return sales.join(changed.select(fk), fk, "left_semi").select(key).distinct()
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import ts_literal, utc_iso_text
+from ledgerflow.functions import utc_iso_text
 
 REQUIRED_SOURCES = ("sales", "customer", "product")
 _PIPELINE_NAME = re.compile(r"[A-Za-z0-9_.-]+")
@@ -214,8 +214,3 @@ def advance_watermarks(control: DataFrame, windows: DataFrame, success: bool) ->
         .otherwise(F.col("last_successful_watermark"))
         .alias("last_successful_watermark"),
     )
-
-
-def window_predicate(windows: Windows, source: str, stamp: str = "source_updated_at"):
-    """``start < stamp <= end`` for one source, with both bounds as literals."""
-    return (F.col(stamp) > ts_literal(windows.start(source))) & (F.col(stamp) <= ts_literal(windows.end(source)))

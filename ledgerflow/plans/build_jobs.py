@@ -2,18 +2,17 @@
 
 Run 1 is a full refresh of snapshot 1 at ``RUN_1``; run 2 is an incremental
 run over snapshot 2 at ``RUN_2`` with the windows captured from the control
-table.  These jobs compose the operators lazily, so Catalyst plans each
-result as one query from the raw tables; the stored, re-read form of the
-same relations is what ``SalesPipeline`` produces.
+table.  A job builds and stores just the relations that its result needs;
+``SalesPipeline`` runs, checks and publishes all of them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators.changes import affected_keys, changed_keys, dimension_impact, recovered_keys
+from ledgerflow.operators.changes import affected_keys, dimension_impact, keys_in_window, recovered_keys
 from ledgerflow.operators.enrich import (
     customer_sales_full as build_customer_sales,
     customer_sales_incremental,
@@ -24,108 +23,142 @@ from ledgerflow.operators.parking import park_missing_customer as park_customer
 from ledgerflow.operators.parking import park_missing_product as park_product
 from ledgerflow.operators.summaries import customer_summary as summarise_customers
 from ledgerflow.operators.summaries import product_summary as summarise_products
-from ledgerflow.operators.watermarks import Windows
+from ledgerflow.operators.watermarks import capture_windows
 from ledgerflow.plans import sql_fragments as q
-from ledgerflow.plans.inputs import RUN_1, RUN_2, conformed1, conformed2, windows2
-from ledgerflow.plans.runs import Conformed
+from ledgerflow.plans.inputs import KEYS, PIPELINE, RUN_1, RUN_2, conformed1, conformed2, control_table
+from ledgerflow.plans.runs import SOURCE_NAMES, Conformed, store_relation
+from ledgerflow.session import new_work_dir
 
 
-@dataclass
-class RunOne:
-    c: Conformed
-    parked_customer: DataFrame
-    parked_product: DataFrame
-    customer_sales: DataFrame
-    product_sales: DataFrame
+class _Relations:
+    """The relations of one run; each is built, stored and read back on first use."""
 
-    @property
+    run_ts: str
+
+    def __init__(self, spark: SparkSession, folder: str, label: str, c: Conformed):
+        self.spark, self.folder, self.c = spark, folder, c
+        self._dest = new_work_dir(spark, label)
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        return store_relation(df, name, f"{self._dest}/{name}")
+
+    @cached_property
     def customer_summary(self) -> DataFrame:
-        return summarise_customers(self.customer_sales, RUN_1)
+        return self._stored("customer_summary", summarise_customers(self.customer_sales, self.run_ts))
 
-    @property
+    @cached_property
     def product_summary(self) -> DataFrame:
-        return summarise_products(self.product_sales, RUN_1)
+        return self._stored("product_summary", summarise_products(self.product_sales, self.run_ts))
 
 
-def run_one(spark: SparkSession, folder: str) -> RunOne:
-    """The full-refresh relations of snapshot 1 at ``RUN_1``."""
-    c = conformed1(spark, folder)
-    return RunOne(
-        c,
-        park_customer(c.sales, c.customers, None, RUN_1),
-        park_product(c.sales, c.products, None, RUN_1),
-        build_customer_sales(c.sales, c.customers, RUN_1),
-        build_product_sales(c.sales, c.customers, c.products, RUN_1),
-    )
-
-
-@dataclass
-class RunTwo:
-    prior: RunOne
-    c: Conformed
-    windows: Windows
-    parked_customer: DataFrame
-    parked_product: DataFrame
-
-    def changed(self, source: str) -> DataFrame:
-        rel, key = {"sales": ("sales", "sales_id"), "customer": ("customers", "customer_id"),
-                    "product": ("products", "product_id")}[source]
-        return changed_keys(getattr(self.c, rel), key, self.windows.start(source), self.windows.end(source))
+class RunOne(_Relations):
+    """The full-refresh relations of snapshot 1."""
+
+    run_ts = RUN_1
+
+    @cached_property
+    def parked_customer(self) -> DataFrame:
+        return self._stored("parked_customer", park_customer(self.c.sales, self.c.customers, None, RUN_1))
+
+    @cached_property
+    def parked_product(self) -> DataFrame:
+        return self._stored("parked_product", park_product(self.c.sales, self.c.products, None, RUN_1))
+
+    @cached_property
+    def customer_sales(self) -> DataFrame:
+        return self._stored("customer_sales", build_customer_sales(self.c.sales, self.c.customers, RUN_1))
+
+    @cached_property
+    def product_sales(self) -> DataFrame:
+        return self._stored("product_sales", build_product_sales(self.c.sales, self.c.customers, self.c.products, RUN_1))
+
+
+class RunTwo(_Relations):
+    """The incremental relations of snapshot 2 over run 1's; windows are captured for the sources that need one."""
+
+    run_ts = RUN_2
+
+    @cached_property
+    def prior(self) -> RunOne:
+        return run_one(self.spark, self.folder)
+
+    def window(self, source: str) -> tuple[int, int]:
+        """Start and end of a source's window; the end comes from its stored snapshot."""
+        relation = getattr(self.c, SOURCE_NAMES[source])
+        return capture_windows(control_table(self.spark, self.folder), PIPELINE, {source: relation}).bounds[source]
+
+    def _changed(self, source: str) -> DataFrame:
+        name = SOURCE_NAMES[source]
+        return keys_in_window(getattr(self.c, name), KEYS[name], *self.window(source))
+
+    @cached_property
+    def changed_sales(self) -> DataFrame:
+        return self._changed("sales")
+
+    @cached_property
+    def changed_customers(self) -> DataFrame:
+        return self._changed("customer")
+
+    @cached_property
+    def changed_products(self) -> DataFrame:
+        return self._changed("product")
+
+    @cached_property
+    def parked_customer(self) -> DataFrame:
+        return self._stored("parked_customer",
+                            park_customer(self.c.sales, self.c.customers, self.prior.parked_customer, RUN_2))
+
+    @cached_property
+    def parked_product(self) -> DataFrame:
+        return self._stored("parked_product",
+                            park_product(self.c.sales, self.c.products, self.prior.parked_product, RUN_2))
 
     @property
     def customer_impact(self) -> DataFrame:
-        return dimension_impact(self.c.sales, self.changed("customer"), "customer_id")
+        return dimension_impact(self.c.sales, self.changed_customers, "customer_id")
 
     @property
     def product_impact(self) -> DataFrame:
-        return dimension_impact(self.c.sales, self.changed("product"), "product_id")
+        return dimension_impact(self.c.sales, self.changed_products, "product_id")
 
     @property
     def recovered_customers(self) -> DataFrame:
-        return recovered_keys(self.parked_customer, self.changed("customer"), "customer_id")
+        return recovered_keys(self.parked_customer, self.changed_customers, "customer_id")
 
     @property
     def recovered_products(self) -> DataFrame:
-        return recovered_keys(self.parked_product, self.changed("product"), "product_id")
+        return recovered_keys(self.parked_product, self.changed_products, "product_id")
 
     @property
     def affected_customer_sales(self) -> DataFrame:
-        return affected_keys(self.changed("sales"), self.customer_impact, self.recovered_customers)
+        return affected_keys(self.changed_sales, self.customer_impact, self.recovered_customers)
 
     @property
     def affected_product_sales(self) -> DataFrame:
-        return affected_keys(self.changed("sales"), self.customer_impact, self.product_impact,
+        return affected_keys(self.changed_sales, self.customer_impact, self.product_impact,
                              self.recovered_customers, self.recovered_products)
 
-    @property
+    @cached_property
     def customer_sales(self) -> DataFrame:
-        return customer_sales_incremental(self.prior.customer_sales, self.c.sales, self.c.customers,
-                                          self.affected_customer_sales, RUN_2)
+        merged = customer_sales_incremental(self.prior.customer_sales, self.c.sales, self.c.customers,
+                                            self.affected_customer_sales, RUN_2)
+        return self._stored("customer_sales", merged)
 
-    @property
+    @cached_property
     def product_sales(self) -> DataFrame:
-        return product_sales_incremental(self.prior.product_sales, self.c.sales, self.c.customers, self.c.products,
-                                         self.affected_product_sales, RUN_2)
+        merged = product_sales_incremental(self.prior.product_sales, self.c.sales, self.c.customers, self.c.products,
+                                           self.affected_product_sales, RUN_2)
+        return self._stored("product_sales", merged)
 
-    @property
-    def customer_summary(self) -> DataFrame:
-        return summarise_customers(self.customer_sales, RUN_2)
 
-    @property
-    def product_summary(self) -> DataFrame:
-        return summarise_products(self.product_sales, RUN_2)
+def run_one(spark: SparkSession, folder: str) -> RunOne:
+    """The full-refresh relations of snapshot 1 at ``RUN_1``."""
+    return RunOne(spark, folder, "run_one", conformed1(spark, folder))
 
 
 def run_two(spark: SparkSession, folder: str) -> RunTwo:
     """Run 2's relations: snapshot 2 at ``RUN_2`` over run 1's state and the captured windows."""
-    prior = run_one(spark, folder)
-    c = conformed2(spark, folder)
-    w = windows2(spark, folder, c)
-    return RunTwo(
-        prior, c, w,
-        park_customer(c.sales, c.customers, prior.parked_customer, RUN_2),
-        park_product(c.sales, c.products, prior.parked_product, RUN_2),
-    )
+    return RunTwo(spark, folder, "run_two", conformed2(spark, folder))
 
 
 # -- run 1 -------------------------------------------------------------------

@@ -115,20 +115,16 @@ ACCEPTED = (
 )
 
 
-def _run_one_tables(spark: SparkSession, folder: str) -> dict:
-    r1 = run_one(spark, folder)
-    return {
-        "sales": r1.c.sales, "customers": r1.c.customers, "products": r1.c.products, "status": r1.c.status,
-        "regions": snapshot1(spark, folder).regions, "stores": snapshot1(spark, folder).stores,
-        "parked_customer": r1.parked_customer, "parked_product": r1.parked_product,
-        "customer_sales": r1.customer_sales, "product_sales": r1.product_sales,
-        "customer_summary": r1.customer_summary, "product_summary": r1.product_summary,
-    }
+def _run_one_tables(spark: SparkSession, folder: str, names: set[str]) -> dict:
+    """The named relations of run 1 and sources; no others are opened or built."""
+    r1, sources = run_one(spark, folder), snapshot1(spark, folder)
+    owners = {"sales": r1.c, "customers": r1.c, "products": r1.c, "status": r1.c, "regions": sources, "stores": sources}
+    return {name: getattr(owners.get(name, r1), name) for name in sorted(names)}
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Values outside each declared list in the run-1 relations (activity flags, status flags, reasons)."""
-    t = _run_one_tables(spark, folder)
+    t = _run_one_tables(spark, folder, {rel for rel, _, _ in ACCEPTED})
     parts = []
     for rel, col, values in ACCEPTED:
         chk = Check("accepted_values", rel, col, values)
@@ -157,7 +153,7 @@ RELATIONSHIPS = (
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows of the run-1 relations whose non-NULL reference has no parent, for eleven relationships."""
-    t = _run_one_tables(spark, folder)
+    t = _run_one_tables(spark, folder, {name for child, _, parent, _ in RELATIONSHIPS for name in (child, parent)})
     parts = [
         relationship_check(t[c], fk, t[p], pk).agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
             F.lit(f"{c}.{fk}").alias("child"), F.lit(f"{p}.{pk}").alias("parent"), "failures")
@@ -367,7 +363,7 @@ GROUP BY coalesce(a.rejection_reason, b.rejection_reason)"""
 def missed_late_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Changed or new sales run 2 did not pick up because their stamp fell outside the sales window."""
     r2 = run_two(spark, folder)
-    start = r2.windows.start("sales")
+    start = r2.window("sales")[0]
     delivered = read_raw(spark, folder, "sales_updates").select("sales_id")
     late = restrict_to_keys(r2.c.sales, delivered, "sales_id").where(
         F.col("source_updated_at").isNull() | (F.col("source_updated_at") <= ts_literal(start))

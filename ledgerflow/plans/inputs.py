@@ -7,11 +7,13 @@ The run times and pipeline name of the standard two-run scenario live here.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.changes import apply_updates
 from ledgerflow.operators.watermarks import Windows, capture_windows
-from ledgerflow.plans.runs import Conformed, concurrently, conform
+from ledgerflow.plans.runs import SOURCE_NAMES, Conformed, concurrently, conform
 from ledgerflow import schemas
 from ledgerflow.session import configure, new_work_dir
 from ledgerflow.sources.tables import SourceSet, read_raw, read_source, read_sources, read_table, write_table
@@ -49,10 +51,29 @@ def store_sources(spark: SparkSession, base: SourceSet, frames: dict, dest: str)
     return base.replace(**concurrently({name: (lambda name=name: store(name)) for name in frames}))
 
 
-def snapshot2(spark: SparkSession, folder: str, dest: str | None = None) -> SourceSet:
-    """Snapshot 2, written once as source tables (by default in a fresh work folder) and read back."""
+def stored_snapshot2(spark: SparkSession, folder: str, dest: str) -> SourceSet:
+    """Snapshot 2 with all its changed sources written under ``dest`` at the same time, for whole runs."""
     frames = {name: current_state(spark, folder, name) for name in KEYS}
-    return store_sources(spark, snapshot1(spark, folder), frames, dest or new_work_dir(spark, "snapshot2"))
+    return store_sources(spark, snapshot1(spark, folder), frames, dest)
+
+
+def snapshot2(spark: SparkSession, folder: str) -> SourceSet:
+    """Snapshot 2; a changed source is written once, on first use, and read back."""
+    base = snapshot1(spark, folder)
+    dest = new_work_dir(spark, "snapshot2")
+
+    def store(name: str) -> DataFrame:
+        return getattr(store_sources(spark, base, {name: current_state(spark, folder, name)}, dest), name)
+
+    return base.replace(**{name: partial(store, name) for name in KEYS})
+
+
+def snapshot2_stamps(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Key and change stamp of each snapshot-2 row of a source; no other column is read and nothing is written."""
+    configure(spark)
+    columns = (KEYS[name], "source_updated_at")
+    rows, updates = (read_source(spark, folder, name, batch=batch).select(*columns) for batch in (False, True))
+    return apply_updates(rows, updates, KEYS[name])
 
 
 def conformed1(spark: SparkSession, folder: str) -> Conformed:
@@ -67,11 +88,7 @@ def control_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "watermark_control")
 
 
-def windows2(spark: SparkSession, folder: str, c2: Conformed | None = None) -> Windows:
+def windows2(spark: SparkSession, folder: str, sources: tuple[str, ...] = tuple(SOURCE_NAMES)) -> Windows:
     """The windows run 2 captures: starts from the control table, ends at snapshot 2 maxima."""
-    c2 = c2 or conformed2(spark, folder)
-    return capture_windows(
-        control_table(spark, folder),
-        PIPELINE,
-        {"sales": c2.sales, "customer": c2.customers, "product": c2.products},
-    )
+    stamps = {source: snapshot2_stamps(spark, folder, SOURCE_NAMES[source]) for source in sources}
+    return capture_windows(control_table(spark, folder), PIPELINE, stamps)

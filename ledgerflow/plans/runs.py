@@ -13,14 +13,16 @@ Storage is a folder convention over Parquet, with no table format:
     the verdict of every declared check of that run.
 ``<root>/control/run_id=<id>``
     the whole control table as published by a successful run.  The newest
-    version names the run whose tables are current.  It is written last, so a
-    run that fails or stops midway publishes nothing.
-``<root>/audit``
-    one appended row per incremental run.
+    version names the run whose tables are current.  It is written after all
+    tables and checks, so a run that fails or stops midway publishes nothing.
+``<root>/audit/run_id=<id>``
+    the audit row of an incremental run.
+``<root>/finished/run_id=<id>``
+    a mark written after the audit row of a published run.
 
 Each relation is re-read after it is written, so lineage never grows across
 runs and a recomputation cannot see sources that changed meanwhile.  A retry
-of a stopped run finds its saved windows (newer than the published run) and
+of a stopped or failed run finds its saved windows (no finished mark) and
 rebuilds with the same windows and run time; as every step is a pure
 function of (prior published state, sources, windows, run time), the retry
 converges to the uninterrupted result.  One writer per root is assumed.
@@ -31,6 +33,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +43,9 @@ from ledgerflow import schemas
 from ledgerflow.functions import micros, ts_literal
 from ledgerflow.operators.changes import (
     affected_keys,
-    changed_keys,
     dimension_impact,
     guard_unique_key,
+    keys_in_window,
     recovered_keys,
     upsert,
 )
@@ -102,21 +105,37 @@ def run_id_for(run_ts: datetime | str | int) -> str:
     return dt.strftime("%Y%m%dT%H%M%S") + f"{us % 1_000_000:06d}Z"
 
 
-@dataclass
 class Conformed:
-    """The four stateless relations of a run."""
+    """The four stateless relations of a run, each built on first use."""
+
+    def __init__(self, sources: SourceSet):
+        self._sources = sources
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return conform_sales(self._sources.sales)
 
-    sales: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    status: DataFrame
+    @cached_property
+    def customers(self) -> DataFrame:
+        return conform_customers(self._sources.customers)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return conform_products(self._sources.products)
+
+    @cached_property
+    def status(self) -> DataFrame:
+        return lookup_status(self.sales, self.customers, self.products)
 
 
 def conform(sources: SourceSet) -> Conformed:
-    sales = conform_sales(sources.sales)
-    customers = conform_customers(sources.customers)
-    products = conform_products(sources.products)
-    return Conformed(sales, customers, products, lookup_status(sales, customers, products))
+    return Conformed(sources)
+
+
+def store_relation(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write a stored relation with its fixed columns into a folder of its run, and read it back."""
+    write_table(df.select(*STORED_SCHEMAS[name].fieldNames()), path, mode="overwrite")
+    return read_table(df.sparkSession, path, STORED_SCHEMAS[name])
 
 
 @dataclass
@@ -152,11 +171,13 @@ class SalesPipeline:
         except AnalysisException:
             return None
 
-    def latest_run(self) -> str | None:
-        """The run id of the newest published control version, or None before the first run."""
+    def latest_run(self, before: str | None = None) -> str | None:
+        """The newest published run (older than ``before``, if given), or None before the first run."""
         ctl = self._read_partitioned("control")
         if ctl is None:
             return None
+        if before is not None:
+            ctl = ctl.where(F.col("run_id") < F.lit(before))
         row = ctl.agg(F.max("run_id").alias("r")).collect()[0]
         return row["r"]
 
@@ -175,27 +196,31 @@ class SalesPipeline:
         return read_table(self.spark, self.table_path(relation, run_id), STORED_SCHEMAS[relation])
 
     def audit(self) -> DataFrame | None:
-        return self._read_partitioned("audit")
+        """One row for each incremental run: of a run tried several times, its last attempt."""
+        rows = self._read_partitioned("audit")
+        return None if rows is None else rows.drop("run_id")
 
     # -- steps -------------------------------------------------------------
 
     def _store(self, relation: str, df: DataFrame, run_id: str) -> DataFrame:
-        path = self.table_path(relation, run_id)
-        write_table(df.select(*STORED_SCHEMAS[relation].fieldNames()), path, mode="overwrite")
-        return read_table(self.spark, path, STORED_SCHEMAS[relation])
+        return store_relation(df, relation, self.table_path(relation, run_id))
 
     def save_windows(self, windows: Windows, run_ts: int, run_id: str) -> None:
         frame = windows.frame(self.spark).withColumn("run_ts", ts_literal(run_ts))
         write_table(frame.coalesce(1), f"{self.root}/windows/run_id={run_id}", mode="overwrite")
 
     def pending_run(self, latest: str | None = None) -> tuple[str, int, Windows] | None:
-        """Saved windows of a run newer than the published one that never finished: a run that stopped midway."""
+        """Saved windows of the newest run that didn't finish: it stopped midway or failed its checks.
+
+        A run that published but stopped before its audit row counts too;
+        repeating it writes the same tables again.
+        """
         saved = self._read_partitioned("windows")
         if saved is None:
             return None
         latest = latest if latest is not None else self.latest_run()
         if latest is not None:
-            saved = saved.where(F.col("run_id") > F.lit(latest))
+            saved = saved.where(F.col("run_id") >= F.lit(latest))
         finished = self._read_partitioned("finished")
         if finished is not None:
             saved = saved.join(finished.select("run_id"), "run_id", "left_anti")
@@ -261,9 +286,9 @@ class SalesPipeline:
                        prior_run: str) -> dict:
         """Recompute and merge only the affected sales into both enriched tables."""
         w = windows
-        ch_sales = changed_keys(conformed.sales, "sales_id", w.start("sales"), w.end("sales"))
-        ch_cust = changed_keys(conformed.customers, "customer_id", w.start("customer"), w.end("customer"))
-        ch_prod = changed_keys(conformed.products, "product_id", w.start("product"), w.end("product"))
+        ch_sales = keys_in_window(conformed.sales, "sales_id", w.start("sales"), w.end("sales"))
+        ch_cust = keys_in_window(conformed.customers, "customer_id", w.start("customer"), w.end("customer"))
+        ch_prod = keys_in_window(conformed.products, "product_id", w.start("product"), w.end("product"))
         cust_impact = dimension_impact(conformed.sales, ch_cust, "customer_id")
         prod_impact = dimension_impact(conformed.sales, ch_prod, "product_id")
         rec_cust = recovered_keys(parked["parked_customer"], ch_cust, "customer_id")
@@ -324,7 +349,7 @@ class SalesPipeline:
         return self.spark.read.parquet(path)
 
     def publish(self, control: DataFrame, run_id: str) -> None:
-        """Write the control table version of a successful run; this is always the last write."""
+        """Write the control table version of a successful run, after all its tables and checks."""
         write_table(control.select(*schemas.CONTROL.fieldNames()).coalesce(1), f"{self.root}/control/run_id={run_id}",
                     mode="overwrite")
 
@@ -348,7 +373,7 @@ class SalesPipeline:
 
     # -- runs --------------------------------------------------------------
 
-    def full_refresh(self, sources: SourceSet, run_ts, control: DataFrame, require_checks: bool = False,
+    def full_refresh(self, sources: SourceSet, run_ts, control: DataFrame | None = None, require_checks: bool = False,
                      run_suite: bool = True) -> RunResult:
         """First or forced build: no windows, no prior state, so parking history restarts.
 
@@ -357,10 +382,18 @@ class SalesPipeline:
         current greatest stamp.  ``require_checks=True`` publishes only when
         every check passed; by default the baseline is published regardless
         and the verdicts are reported.  ``run_suite=False`` skips the suite
-        (for a baseline that only seeds a following run).
+        (for a baseline that only seeds a following run).  Without a
+        ``control`` table the published one is continued, or an empty one.
+        A run time before the published run's is refused.
         """
         us = run_ts if isinstance(run_ts, int) else micros(run_ts)
         run_id = run_id_for(us)
+        latest = self.latest_run()
+        if latest is not None and run_id < latest:
+            raise ValueError(f"run time {run_ts!r} is earlier than the published run {latest}")
+        control = control if control is not None else self.control()
+        if control is None:
+            control = self.spark.createDataFrame([], schemas.CONTROL)
         c = conform(sources)
         self.expose_views(c)
         builds = {
@@ -387,19 +420,20 @@ class SalesPipeline:
         ).select("relation", "row_count")
         return RunResult(run_id, us, rel, checks, success, None, failed)
 
-    def incremental(self, sources: SourceSet, run_ts, control: DataFrame | None = None) -> RunResult:
+    def incremental(self, sources: SourceSet, run_ts, control: DataFrame | None = None,
+                    fresh: bool = False) -> RunResult:
         """One incremental run: capture windows, refresh parking, merge affected sales, rebuild, check, publish.
 
         ``control`` overrides the published control table as the source of
-        window starts.  If an earlier run stopped before publishing, its saved
-        windows and run time are reused instead of fresh ones.
+        window starts.  If the last run stopped midway or failed its checks, its
+        saved windows and run time are used again, unless ``fresh`` asks for new ones.
         """
-        prior_run = self.latest_run()
+        pending = None if fresh else self.pending_run()
+        prior_run = self.latest_run(before=pending[0] if pending else None)
         if prior_run is None:
             raise RuntimeError("no published run: run a full refresh first")
         base_control = control if control is not None else read_table(
             self.spark, f"{self.root}/control/run_id={prior_run}", schemas.CONTROL)
-        pending = self.pending_run(prior_run)
         if pending is None and run_id_for(run_ts) <= prior_run:
             raise ValueError(f"run time {run_ts!r} is not later than the published run {prior_run}")
         run_id, us, windows = self.capture(sources, run_ts, base_control, pending)
@@ -417,8 +451,9 @@ class SalesPipeline:
         updated = sum(v["updated"] for v in ec.values())
         if success:
             self.publish(advance_watermarks(base_control, windows.frame(self.spark), True), run_id)
-        self.append_audit(us, success, inserted, updated, parking["tables"], failed)
-        self.mark_finished(run_id)
+        self.write_audit(run_id, us, success, inserted, updated, parking["tables"], failed)
+        if success:
+            self.mark_finished(run_id)
         rel = self._relation_counts(
             [(r, parking["tables"][r], parking["merged"][r]) for r in ("parked_customer", "parked_product")]
             + [(r, enriched["tables"][r], ec[r]["merged"]) for r in ("customer_sales", "product_sales")]
@@ -427,13 +462,13 @@ class SalesPipeline:
         return RunResult(run_id, us, rel, checks, success, windows, failed)
 
     def mark_finished(self, run_id: str) -> None:
-        """Record that a run completed (published or failed its checks), so it is never resumed."""
+        """Record that a run published and was audited, so it is never resumed."""
         marker = self.spark.range(1).select(F.lit(run_id).alias("finished_run"))
         write_table(marker, f"{self.root}/finished/run_id={run_id}", mode="overwrite")
 
-    def append_audit(self, run_ts: int, success: bool, inserted: int, updated: int,
-                     parked: dict, failed: list) -> None:
-        """Append the run's audit row: times, status, inserted, updated and rejected rows, error text."""
+    def write_audit(self, run_id: str, run_ts: int, success: bool, inserted: int, updated: int,
+                    parked: dict, failed: list) -> None:
+        """Write the run's one audit row, in place of an earlier attempt's: times, status, inserted, updated and rejected rows, error text."""
         open_keys = None
         for df in parked.values():
             k = df.where(~F.col("is_resolved")).select("sales_id")
@@ -450,4 +485,4 @@ class SalesPipeline:
             "records_rejected",
             F.lit(error).cast("string").alias("error_message"),
         )
-        write_table(row.coalesce(1), f"{self.root}/audit", mode="append")
+        write_table(row.coalesce(1), f"{self.root}/audit/run_id={run_id}", mode="overwrite")

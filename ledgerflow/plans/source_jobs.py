@@ -29,18 +29,21 @@ from ledgerflow.operators.watermarks import (
     bootstrap_watermarks,
     read_watermarks,
     source_high_water,
+    upsert_control,
     window_report,
 )
 from ledgerflow.plans import sql_fragments as q
 from ledgerflow.plans.inputs import (
+    KEYS,
     PIPELINE,
     conformed1,
-    conformed2,
     control_table,
     current_state,
     snapshot1,
+    snapshot2_stamps,
     windows2,
 )
+from ledgerflow.plans.runs import SOURCE_NAMES
 from ledgerflow.session import configure, new_work_dir
 from ledgerflow.sources.tables import load_sources as load_source_tables
 from ledgerflow.sources.tables import read_raw, read_source, read_table, write_table
@@ -134,8 +137,7 @@ INSPECT_KEYS_SQL = (
 
 def source_high_water_job(spark: SparkSession, folder: str) -> DataFrame:
     """Greatest change stamp of each snapshot-2 source."""
-    c2 = conformed2(spark, folder)
-    return source_high_water({"sales": c2.sales, "customer": c2.customers, "product": c2.products})
+    return source_high_water({source: snapshot2_stamps(spark, folder, name) for source, name in SOURCE_NAMES.items()})
 
 
 SOURCE_HIGH_WATER_SQL = "WITH " + q.SNAPSHOT2 + """
@@ -158,25 +160,25 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
 ) + "\nORDER BY table_name"
 
 
-def _changed(spark: SparkSession, folder: str, rel: str, source: str, key: str) -> DataFrame:
-    c2 = conformed2(spark, folder)
-    w = windows2(spark, folder, c2)
-    return changed_keys(getattr(c2, rel), key, w.start(source), w.end(source))
+def _changed(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    name = SOURCE_NAMES[source]
+    w = windows2(spark, folder, (source,))
+    return changed_keys(snapshot2_stamps(spark, folder, name), KEYS[name], w.start(source), w.end(source))
 
 
 def changed_sales_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot-2 sales stamped inside the sales window of the next run."""
-    return _changed(spark, folder, "sales", "sales", "sales_id")
+    return _changed(spark, folder, "sales")
 
 
 def changed_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot-2 customers stamped inside the customer window."""
-    return _changed(spark, folder, "customers", "customer", "customer_id")
+    return _changed(spark, folder, "customer")
 
 
 def changed_product_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot-2 products stamped inside the product window."""
-    return _changed(spark, folder, "products", "product", "product_id")
+    return _changed(spark, folder, "product")
 
 
 CHANGED_SALES_KEYS_SQL = q.BOTH_RUNS + "SELECT sales_id FROM ch_sales"
@@ -197,9 +199,16 @@ READ_WATERMARKS_SQL = (
 )
 
 
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    """A few control rows written to a fresh folder and read back."""
+    path = new_work_dir(rows.sparkSession, label)
+    write_table(rows.coalesce(1), path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
 def capture_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     """The frozen windows of run 2: control-table starts, snapshot-2 maxima as ends."""
-    return windows2(spark, folder).frame(spark)
+    return _written(windows2(spark, folder).frame(spark), "windows")
 
 
 _WINDOWS_SQL = q.BOTH_RUNS + """SELECT 'retail_sales' AS pipeline_name, 'customer' AS source_name,
@@ -224,7 +233,8 @@ WINDOW_REPORT_SQL = (
 def bootstrap_watermarks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Seed one control row per source at the snapshot's greatest stamp."""
     c1 = conformed1(spark, folder)
-    return bootstrap_watermarks({"sales": c1.sales, "customer": c1.customers, "product": c1.products}, PIPELINE)
+    seeds = bootstrap_watermarks({"sales": c1.sales, "customer": c1.customers, "product": c1.products}, PIPELINE)
+    return _written(upsert_control(spark.createDataFrame([], schemas.CONTROL), seeds), "control")
 
 
 BOOTSTRAP_WATERMARKS_SQL = """
@@ -237,7 +247,7 @@ UNION ALL SELECT 'retail_sales', 'product', max(source_updated_at) FROM product_
 def advance_watermarks_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole control table after run 2 succeeded: the pipeline's rows moved to the captured ends."""
     control = control_table(spark, folder)
-    return advance_watermarks(control, windows2(spark, folder).frame(spark), True)
+    return _written(advance_watermarks(control, windows2(spark, folder).frame(spark), True), "control")
 
 
 ADVANCE_WATERMARKS_SQL = q.BOTH_RUNS + """, ends AS (

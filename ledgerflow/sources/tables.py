@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,25 +70,34 @@ def read_source(spark: SparkSession, folder: str, name: str, batch: bool = False
     return read_raw(spark, folder, stem)
 
 
-@dataclass(frozen=True)
 class SourceSet:
-    """The five source relations one run reads.  Regions and stores feed checks only."""
+    """The five source relations one run reads.  Regions and stores feed checks only.
 
-    sales: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    regions: DataFrame | None = None
-    stores: DataFrame | None = None
+    Each is a DataFrame or a function returning one, called on first use, so a
+    job needs only the tables it works on.
+    """
+
+    def __init__(self, sales, customers, products, regions=None, stores=None):
+        self._relations = dict(zip(RAW_NAMES, (sales, customers, products, regions, stores), strict=True))
+
+    def _open(self, name: str) -> DataFrame:
+        if callable(self._relations[name]):
+            self._relations[name] = self._relations[name]()
+        return self._relations[name]
+
+    sales = property(lambda self: self._open("sales"))
+    customers = property(lambda self: self._open("customers"))
+    products = property(lambda self: self._open("products"))
+    regions = property(lambda self: self._open("regions"))
+    stores = property(lambda self: self._open("stores"))
 
-    def replace(self, **changes: DataFrame) -> "SourceSet":
-        values = {k: getattr(self, k) for k in ("sales", "customers", "products", "regions", "stores")}
-        values.update(changes)
-        return SourceSet(**values)
+    def replace(self, **changes) -> "SourceSet":
+        return SourceSet(**{**self._relations, **changes})
 
 
 def read_sources(spark: SparkSession, folder: str) -> SourceSet:
-    """All five snapshots from one folder."""
-    return SourceSet(*(read_source(spark, folder, n) for n in ("sales", "customers", "products", "regions", "stores")))
+    """All five snapshots from one folder, each opened on first use."""
+    return SourceSet(*(partial(read_source, spark, folder, name) for name in RAW_NAMES))
 
 
 def replace_source(spark: SparkSession, rows, schema: T.StructType, dest: str) -> DataFrame:

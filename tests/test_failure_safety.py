@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -63,3 +64,35 @@ def test_stopped_run_resumes_with_saved_windows(spark, tmp_path):
               .select("sales_id", F.unix_micros("loaded_at")).collect()}
     assert loaded[9121] == micros("2026-04-21T00:00:00+00:00")
     assert loaded[9104] == micros(sc.T2)
+
+
+def test_failed_run_is_retried_with_its_windows_and_audited_once(spark, tmp_path):
+    pipe = SalesPipeline(spark, str(tmp_path / "p"))
+    pipe.full_refresh(sc.snapshot_1(spark), sc.T1, sc.control(spark))
+    s2 = sc.snapshot_2(spark)
+    # A made-up sale without a quantity makes the checks fail.
+    bad = s2.replace(sales=s2.sales.unionByName(spark.createDataFrame(
+        [(9120, "SO-9120", 310, 710, 61, sc.d("2026-03-21"), None, sc.money("1.00"), sc.money("0.00"),
+          sc.ts("2026-03-21 11:20:00"))], schemas.SALES)))
+    failed = pipe.incremental(bad, sc.T2, control=sc.control(spark))
+    retried = pipe.incremental(s2, "2026-04-20T00:00:00+00:00", control=sc.control(spark))
+    assert not failed.success and retried.success
+    assert (retried.run_id, retried.windows) == (failed.run_id, failed.windows)
+    assert [row["run_status"] for row in pipe.audit().collect()] == ["SUCCEEDED"]
+
+
+def test_run_stopped_after_publishing_is_finished_by_the_next_call(spark, tmp_path, monkeypatch):
+    pipe = SalesPipeline(spark, str(tmp_path / "p"))
+    pipe.full_refresh(sc.snapshot_1(spark), sc.T1, sc.control(spark))
+    with monkeypatch.context() as stop:
+        stop.setattr(pipe, "write_audit", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipe.incremental(sc.snapshot_2(spark), sc.T2, control=sc.control(spark))
+    published, control = pipe.latest_run(), _rows(pipe.control())
+    tables = _rows(pipe.read_output("customer_sales"))
+    again = pipe.incremental(sc.snapshot_2(spark), "2026-04-20T00:00:00+00:00", control=sc.control(spark))
+    assert again.run_id == published == pipe.latest_run()
+    assert (_rows(pipe.control()), _rows(pipe.read_output("customer_sales"))) == (control, tables)
+    assert pipe.audit().count() == 1 and pipe.pending_run() is None
+    with pytest.raises(ValueError, match="earlier than the published run"):
+        pipe.full_refresh(sc.snapshot_1(spark), sc.T1)

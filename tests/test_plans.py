@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from ledgerflow.operators.changes import changed_keys, latest_versions
+from pyspark.sql import functions as F
+
+from ledgerflow.operators.changes import changed_keys, keys_in_window, latest_versions
 from ledgerflow.operators.conform import conform_sales
+from ledgerflow.operators.summaries import customer_summary
 from ledgerflow.plans import build_jobs, check_jobs, source_jobs
 from ledgerflow.sources.tables import read_raw
 
@@ -34,10 +37,32 @@ def test_no_python_udf_or_cartesian_in_jobs(spark, sf_small):
             assert bad not in text, (job.__name__, bad)
 
 
-def test_summary_projection_is_pruned(spark, sf_small):
-    df = build_jobs.customer_summary(spark, sf_small)
-    plan = _plan(df)
-    assert "ReadSchema: struct<sales_id:bigint,customer_id:bigint,sales_date:date,quantity:int" in plan
+def test_summary_adds_up_before_it_shuffles(spark, sf_small):
+    plan = _plan(customer_summary(build_jobs.customer_sales_full(spark, sf_small), "2026-07-01T00:00:00Z"))
+    below_first_exchange = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "partial_sum(quantity" in below_first_exchange and "Join" not in plan
+
+
+def test_hot_customer_is_split_in_semi_join(spark):
+    sales = spark.range(40_000).select(F.col("id").alias("sales_id"), F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")).alias("customer_id"))
+    changed = spark.createDataFrame([(7, "2026-06-02"), (8, "2026-06-02"), (9, "2026-01-01")], "customer_id long, day string")
+    changed = changed.select("customer_id", F.to_timestamp("day").alias("source_updated_at"))
+    keys = keys_in_window(changed, "customer_id", "2026-06-01T00:00:00Z", "2026-07-01T00:00:00Z")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10000",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = sales.repartition(16).join(keys, "customer_id", "left_semi")
+        assert joined.count() == joined.select("sales_id").distinct().count() == 30_001
+        joined.collect()
+        assert "skew=true" in _plan(joined)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_parking_refresh_is_one_full_outer_join(spark, sf_small):
