@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ledgerflow.functions import micros
-from ledgerflow.operators.changes import latest_versions, restrict_to_keys, upsert
+from ledgerflow.operators.changes import latest_versions, upsert
 from ledgerflow.operators.conform import conform_customers, conform_sales
 from ledgerflow.operators.parking import park_missing_customer
 from ledgerflow.sources.tables import read_table, write_table
@@ -56,6 +56,13 @@ def read_version(spark: SparkSession, folder: str, schema, before: int | None =
     return read_table(spark, _epoch_path(folder, epoch), schema)
 
 
+def _stored_batch(spark: SparkSession, changed: DataFrame, folder: str, epoch: int) -> DataFrame:
+    """The micro-batch's winners, written once so that the stream's state is computed once."""
+    path = _epoch_path(folder, epoch)
+    write_table(changed, path, mode="overwrite")
+    return read_table(spark, path, changed.schema)
+
+
 def _merge_delta(spark: SparkSession, changed: DataFrame, delta_dir: str, key: str, epoch: int) -> DataFrame:
     prev = read_version(spark, delta_dir, changed.schema, before=epoch)
     merged = changed if prev is None else upsert(prev, changed, key, check=False)
@@ -103,7 +110,7 @@ def _batch_time(spark: SparkSession, folder: str, epoch: int) -> int:
         return int(spark.read.parquet(path).collect()[0]["us"])
     except AnalysisException:
         us = micros(datetime.now(timezone.utc))
-        write_table(spark.range(1).select(F.lit(us).alias("us")), path)
+        write_table(spark.range(1).select(F.lit(us).alias("us")), path, mode="overwrite")  # a stop may have left a part
         return us
 
 
@@ -125,19 +132,20 @@ def start_parking_stream(updates: DataFrame, sales: DataFrame, customers: DataFr
 
     def refresh(changed: DataFrame, epoch_id: int) -> None:
         spark = changed.sparkSession
+        changed = _stored_batch(spark, changed, f"{state_dir}/changed", epoch_id)
         delta = _merge_delta(spark, changed, delta_dir, "sales_id", epoch_id)
-        current = conform_sales(upsert(sales, delta.select(*sales.columns), "sales_id", check=False))
         prev = read_version(spark, park_dir, initial_parking.schema, before=epoch_id)
         if prev is None:
             # First micro-batch: every sale is checked against the given customers.
             prev = initial_parking
+            current = upsert(sales, delta.select(*sales.columns), "sales_id", check=False)
         else:
             # Customers are fixed while the stream runs, so only the sales changed in
             # this micro-batch can change status; other parked rows pass through as they are.
-            current = restrict_to_keys(current, changed.select("sales_id"), "sales_id")
+            current = changed.select(*sales.columns)
         now = _batch_time(spark, time_dir, epoch_id)
-        write_table(park_missing_customer(current, conformed_customers, prev, now), _epoch_path(park_dir, epoch_id),
-                    mode="overwrite")
+        parked = park_missing_customer(conform_sales(current), conformed_customers, prev, now)
+        write_table(parked, _epoch_path(park_dir, epoch_id), mode="overwrite")
 
     writer = (
         winners.writeStream.outputMode("update")
