@@ -90,6 +90,48 @@ def test_licences_are_told_apart(spark):
     assert sorted((row.doc_id, row.license) for row in found) == [(1, "CC-BY-NC-4.0"), (2, "CC-BY-4.0")]
 
 
+# the usual file headers, with holders made up for the test
+APACHE = """/*
+ * Copyright 2020 Foo Inc.
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ * See the License for the specific language governing permissions and
+ * limitations under the License.
+ */"""
+MIT = (
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+    "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+    "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+)
+GNU = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {} Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version."""
+MOZILLA = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+
+
+@pytest.mark.parametrize(("text", "expected"), [
+    (APACHE, ["Apache-2.0"]), (f"// SPDX-License-Identifier: Apache-2.0\n{APACHE}\nimport foo", ["Apache-2.0"]),
+    ("Copyright (c) 2020 Foo\nLicensed under the MIT License", ["MIT"]), (MIT, ["MIT"]), (f"MIT License\n\nCopyright (c) 2020 Foo\n\n{MIT}", ["MIT"]),
+    (GNU.format("General", 2), ["GPL-2.0"]), (GNU.format("General", 3), ["GPL-3.0"]), (GNU.format("Lesser General", 3), ["LGPL-3.0"]), (MOZILLA, ["MPL-2.0"]),
+    (GNU.format("Lesser General", 2.1), []), (GNU.format("Affero General", 3), []), ("Licensed under CC BY-NC-ND 4.0.", []),
+    ("Licensed under the MIT License.\nLicensed under CC BY 4.0.", ["MIT", "CC-BY-4.0"]),
+    ("Copyright 2020 Foo", []), ("Copyright 2020 Foo. All rights reserved.", ["all-rights-reserved"]), ("This software is distributed under the license.", []),
+])
+def test_usual_licence_headers_are_one_notice_each(text, expected):
+    assert [found[0] for *_, found in licenses.find(text.encode())] == expected
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     texts = {k: (text or "").encode() for k, text in ROWS}
     seen: dict[bytes, int] = {}
