@@ -36,7 +36,7 @@ LENGTH = 200
 GRAM = 40
 #: Places in a passage where a suffix can be sampled.
 REACH = LENGTH - GRAM + 1
-#: Suffixes compared passage by passage in one group.
+#: Stretches compared passage by passage in one group.
 GROUP = 20_000
 REPEATED, VARIED = 1, 2
 
@@ -194,48 +194,72 @@ def repeated_spans(docs: DataFrame, text: str = "text", n_batches: int = 2) -> D
     return whole.union(some).distinct().groupBy("h", "g").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+_RUNS = T.StructType().add("suffix", "long").add("content", "long").add("first", "long").add("last", "long")
+
+
 def _compared(rows: DataFrame) -> DataFrame:
     """(suffix, content, first, last): the runs of repeated passages in each distinct stretch.
 
-    Stretches are compared in groups of bounded size. A suffix with very many is
-    dealt to several groups, each of which judges its own share of the passages' hashes.
+    The stretches of most suffixes are compared in groups of bounded size. Those of a
+    suffix with very many are not brought together: their passages are counted by hash.
     """
     distinct = stored(rows.groupBy("suffix", "content").agg(F.count("*").alias("n"), F.first("bytes").alias("bytes")), "varied")
     n_groups = max(1, math.ceil(distinct.count() / GROUP))
-    crowded = distinct.groupBy("suffix").count().where(F.col("count") > GROUP).select("suffix", F.ceil(F.col("count") / GROUP).cast("int").alias("n_shares"))
-    shares = distinct.join(crowded, "suffix", "left").withColumn("n_shares", F.coalesce("n_shares", F.lit(1)))
-    dealt = shares.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))).withColumn("part", F.pmod(F.xxhash64("suffix"), F.lit(n_groups)))
-    schema = T.StructType().add("suffix", "long").add("content", "long").add("first", "long").add("last", "long")
-
-    def compare(table: pa.Table) -> pa.Table:
-        passages = table.column("bytes").to_pylist()
-        n_shares, share = table.column("n_shares").to_numpy().astype(np.uint64), table.column("share").to_numpy().astype(np.uint64)
-        hashes, owners, places = [], [], []
-        done = 0
-        for group in groups(iter(passages)):
-            sizes = np.array([len(value) for value in group])
-            n_each = sizes - LENGTH + 1
-            own = np.repeat(np.arange(len(group)), n_each)
-            place = np.arange(len(own)) - np.repeat(np.cumsum(n_each) - n_each, n_each)
-            every = windows(rolling(BYTES[np.frombuffer(b"".join(group), np.uint8)]), LENGTH)[(np.cumsum(sizes) - sizes)[own] + place]
-            mine = every % n_shares[done + own] == share[done + own]
-            hashes.append(every[mine])
-            owners.append(done + own[mine])
-            places.append(place[mine])
-            done += len(group)
-        hashes, owners, places = map(np.concatenate, (hashes, owners, places))
-        _, number = np.unique(hashes, return_inverse=True)
-        total = np.bincount(number, weights=table.column("n").to_numpy()[owners])
-        hit = total[number] > 1
-        owners, places = owners[hit], places[hit]
-        new = np.ones(len(places), bool)
-        new[1:] = (places[1:] != places[:-1] + 1) | (owners[1:] != owners[:-1])
-        at = np.flatnonzero(new)
-        last = places[np.append(at[1:], len(places)) - 1] if len(at) else places
-        taken = pa.array(owners[at])
-        return pa.table({"suffix": table.column("suffix").take(taken), "content": table.column("content").take(taken), "first": pa.array(places[at]), "last": pa.array(last)})
-
-    return dealt.groupBy("part", "share").applyInArrow(compare, schema)
+    crowded = stored(distinct.groupBy("suffix").count().where(F.col("count") > GROUP).select("suffix"), "crowded")
+    few = distinct.join(F.broadcast(crowded), "suffix", "left_anti").withColumn("part", F.pmod(F.xxhash64("suffix"), F.lit(n_groups)))
+    found = few.groupBy("part").applyInArrow(_compare, _RUNS)
+    return found if crowded.isEmpty() else found.union(_counted(distinct.join(F.broadcast(crowded), "suffix", "left_semi")))
+
+
+def _passages(found: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The hash of every passage, the number of its stretch and its place there, some MB at a time."""
+    done = 0
+    for group in groups(iter(found)):
+        sizes = np.array([len(value) for value in group])
+        n_each = sizes - LENGTH + 1
+        owners = np.repeat(np.arange(len(group)), n_each)
+        places = np.arange(len(owners)) - np.repeat(np.cumsum(n_each) - n_each, n_each)
+        hashes = windows(rolling(BYTES[np.frombuffer(b"".join(group), np.uint8)]), LENGTH)[(np.cumsum(sizes) - sizes)[owners] + places]
+        yield hashes, done + owners, places
+        done += len(group)
+
+
+def _runs(rows: pa.Table | pa.RecordBatch, owners: np.ndarray, places: np.ndarray) -> list[pa.Array]:
+    """Columns of _RUNS for the repeated passages at ``places`` of the rows ``owners``, both in order."""
+    new = np.ones(len(places), bool)
+    new[1:] = (places[1:] != places[:-1] + 1) | (owners[1:] != owners[:-1])
+    at = np.flatnonzero(new)
+    last = places[np.append(at[1:], len(places)) - 1] if len(at) else places
+    taken = pa.array(owners[at], pa.int64())
+    return [rows.column("suffix").take(taken), rows.column("content").take(taken), pa.array(places[at], pa.int64()), pa.array(last, pa.int64())]
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    hashes, owners, places = map(np.concatenate, zip(*_passages(table.column("bytes").to_pylist()), strict=True))
+    _, number = np.unique(hashes, return_inverse=True)
+    total = np.bincount(number, weights=table.column("n").to_numpy()[owners])
+    hit = total[number] > 1
+    return pa.Table.from_arrays(_runs(table, owners[hit], places[hit]), names=_RUNS.names)
+
+
+def _counted(distinct: DataFrame) -> DataFrame:
+    """_RUNS of stretches that are too many for one group."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashes, owners, places in _passages(batch.column("bytes").to_pylist()):
+                known = [batch.column(name).take(pa.array(owners)) for name in ("suffix", "content", "n")]
+                yield pa.RecordBatch.from_arrays([*known, _longs(hashes), pa.array(places)], names=["suffix", "content", "n", "passage", "place"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column("places")
+            owners = np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy()))
+            yield pa.RecordBatch.from_arrays(_runs(batch, owners, places.flatten().to_numpy()), names=_RUNS.names)
+
+    passages = distinct.mapInArrow(hashed, "suffix long, content long, n long, passage long, place long")
+    repeated = passages.groupBy("passage").agg(F.sum("n").alias("n")).where("n > 1").select("passage")
+    hits = passages.select("suffix", "content", "passage", "place").join(repeated, "passage", "left_semi")
+    return hits.groupBy("suffix", "content").agg(F.sort_array(F.collect_list("place")).alias("places")).mapInArrow(joined, _RUNS)
 
 
 CUT = T.StructType().add("n_bytes", T.LongType()).add("n_removed", T.LongType()).add("n_spans", T.LongType()).add("kept", T.BinaryType())
