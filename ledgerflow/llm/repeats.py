@@ -94,7 +94,7 @@ def _again(grams: np.ndarray, least: np.ndarray, places: np.ndarray, sizes: np.n
         edge = np.full(REACH - 1, np.iinfo(np.uint64).max, np.uint64)
         highest = ~sliding_min(np.concatenate((edge, ~least, edge)), REACH)  # of the windows that hold each gram
         sampled = np.flatnonzero(grams == highest)
-        twice = np.flatnonzero((grams[sampled[1:]] == grams[sampled[:-1]]) & (np.diff(sampled) < REACH))
+        twice = np.flatnonzero((grams[sampled[1:]] == grams[sampled[:-1]]) & (np.diff(sampled) <= REACH))
         for first in (np.maximum(sampled[twice + 1] - REACH + 1, 0), sampled[twice]):  # from the first to the last window with both
             run = np.maximum(np.searchsorted(places, first, "right") - 1, 0)
             again[run[first < places[run] + sizes[run]]] = True

@@ -154,6 +154,11 @@ def letters(n: int) -> str:
     return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), n))
 
 
+def test_texts_that_repeat_themselves_at_any_distance(spark):
+    texts = {period: letters(period) * max(3, 500 // period) for period in range(1, 401)}
+    check_cuts(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), {k: text.encode() for k, text in texts.items()})
+
+
 def test_common_line_in_differing_texts(spark, monkeypatch):
     monkeypatch.setattr(repeats, "GROUP", 3)
     line, wide = letters(90), letters(150)
