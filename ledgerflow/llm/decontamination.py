@@ -42,7 +42,7 @@ _SIEVE = 1 << 20
 class WindowSet:
     """All windows of some benchmark items: hashes by number of words, and the words behind them."""
 
-    def __init__(self, items: list[tuple[str, bytes]], size: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, bytes]], size: int = WINDOW):
         self.items: dict[bytes, set[str]] = defaultdict(set)
         lengths = set()
         for item, text in items:
@@ -50,7 +50,7 @@ class WindowSet:
             length = min(size, len(words))
             lengths.add(length)
             for start in range(len(words) - length + 1 if length else 0):
-                self.items[b" ".join(words[start : start + length])].add(item)
+                self.items[b" ".join(words[start : start + length])].update([] if item is None else [item])
         self.sieves = {length: np.zeros(_SIEVE, bool) for length in lengths if length}
         keys = list(self.items)
         for length, sieve in self.sieves.items():
@@ -110,7 +110,7 @@ def scan(
     """``docs`` with a struct column ``into`` (see FOUND): words, hit runs and the benchmark items that occur."""
     spark = docs.sparkSession
     rows = benchmark.select(F.col(f"`{item}`").cast("string").alias("item"), F.col(f"`{item_text}`").alias("text"))
-    rows = rows.where("item IS NOT NULL AND text IS NOT NULL")
+    rows = rows.where("text IS NOT NULL")  # a text without an id is looked for, but not listed
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / block_bytes))
     found = F.lit(None).cast(FOUND)
@@ -140,7 +140,7 @@ def hit_words(found: Column) -> Column:
 
 def without_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:
     """The documents in which no benchmark window occurs, with their own columns."""
-    return scan(docs, benchmark, text, into=into).where(F.size(f"{into}.items") == 0).drop(into)
+    return scan(docs, benchmark, text, into=into).where(F.size(f"{into}.runs") == 0).drop(into)
 
 
 def without_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:

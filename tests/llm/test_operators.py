@@ -75,6 +75,13 @@ def test_decontamination_finds_and_cuts_passages(spark, docs, block_bytes):
     assert decontamination.without_documents(docs, items).count() == 7
 
 
+def test_benchmark_texts_without_an_id_count(spark, docs):
+    items = spark.createDataFrame([(None, SHARED), (2, "same text")], "item_id long, text string")
+    rows = {row.doc_id: row.leaks for row in decontamination.scan(docs, items).collect()}
+    assert [(run.start, run.end) for run in rows[6].runs] == [(50, 110)] and rows[6]["items"] == [] and rows[9]["items"] == ["2"]
+    assert {row.doc_id for row in decontamination.without_documents(docs, items).collect()} == {1, 2, 3, 4, 5, 8, 11}
+
+
 def test_personal_data_is_redacted(spark):
     # made-up address, test card number and token
     rows = [(1, "write to a.b@mail.example.com, not c"), (2, "card 4111 1111 1111 1111."), (3, None), (4, ""), (5, "é 10.0.0.1 and 7")]
