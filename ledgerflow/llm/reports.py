@@ -6,10 +6,10 @@ instead of the texts themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, licenses, near_duplicates, ngrams, packing, personal_data, quality, repeats, toxicity
+from ledgerflow.llm import decontamination, licenses, mixing, near_duplicates, ngrams, packing, personal_data, quality, repeats, toxicity, whitening
 from ledgerflow.llm.stored import stored
 
 
@@ -91,3 +91,35 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     rows = ngrams.log_probabilities(docs, ~held_out)
     return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of 150 % of the corpus takes of each document, with sources weighted 5, 2, 1 in turn."""
+    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    docs = stored(_table(spark, folder, "documents").select("doc_id", "source", F.coalesce(size, F.lit(0)).alias("size")), "sizes")
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) % 3
+    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sources.withColumn("weight", F.when(turn == 1, 5).when(turn == 2, 2).otherwise(1))
+    aims = mixing.targets(sources, 1.5, 2, size="source_size")
+    aims = aims.withColumnRenamed("source", "aim")
+    rows = docs.join(aims, F.col("source").eqNullSafe(F.col("aim")))
+    mixed = mixing.copies(rows, F.try_divide("target", "source_size"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding along the 16 leading components of all different embeddings, in steps of 1/64.
+
+    ``deviation`` is NULL where it exceeds 64 bits; ``exact_deviation`` never is.
+    """
+    entries = F.col("embedding")
+    usable = entries.isNotNull() & ~F.exists(entries, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform(entries, lambda x: F.floor(x.cast("double") * 64).cast("long") + 1_000_000)
+    rows = _table(spark, folder, "embeddings").where(usable).select("vec_id", steps.alias("steps"))
+    model = whitening.fit(rows.select("steps").distinct(), "steps", 16)
+    shares = F.lit([float(share) for share in model.explained()]).cast("array<double>")
+    found = rows.select("vec_id", model.apply(F.col("steps")).alias("found")).select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(shares, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"), F.col("deviation").alias("exact_deviation"),
+    )
