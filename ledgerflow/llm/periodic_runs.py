@@ -54,41 +54,43 @@ def scale(number: int) -> tuple[int, int, int]:
     return low, high, min(needed(low), needed(max(low, SHORTEST // 2)))
 
 
-def tiles(texts: list[bytes]) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
-    """(text, scale, tile, first word, words) of all tiles that may hold part of a run.
+def tiles(texts: list[bytes]) -> Iterator[tuple[int, int, int, int, np.ndarray, np.ndarray]]:
+    """(text, scale, tile, first word, boundaries, words) of all tiles that may hold part of a run.
 
     A run has so many equal words in a row that one of the evenly placed grams of half
-    that size lies among them, and that gram returns a period later.
+    that size lies among them, and that gram returns a period later. The boundaries next
+    to such grams are examined; every run has one of them.
     """
     words = Words(texts, VISIBLE)
     sums = rolling(words.hashes)
     numbers: dict[int, np.ndarray] = {}
     number = 0
-    while True:
+    while words.counts.max(initial=0) >= max(SHORTEST, 2 * scale(number)[0]):
         low, high, fewest = scale(number)
-        if words.counts.max(initial=0) < max(SHORTEST, 2 * low):
-            return
         gram = (fewest + 1) // 2
         places = np.arange(0, len(words.hashes), gram)
         places = places[words.counts[words.texts[places]] >= 2 * low]
         grams = np.concatenate((windows(sums, gram), np.zeros(high + gram, np.uint64)))
         later = sliding_window_view(grams, high - low)
-        hits = []
+        found = [places[:0]]
         for part in np.array_split(places, len(places) * (high - low) // (1 << 24) + 1):
             row, period = np.nonzero(later[part + low] == grams[part][:, None])
             inside = part[row] + low + period + gram <= words.bounds[words.texts[part[row]] + 1]
-            hits.append(np.unique(part[row[inside]]))
-        found = np.concatenate(hits)
+            found.append(np.unique(part[row[inside]]))
+        found = np.concatenate(found)
         owners = words.texts[found]
+        before = (found - words.bounds[owners]) // fewest * fewest
+        near = np.unique(np.column_stack((np.tile(owners, 2), np.concatenate((before, before + fewest)))), axis=0)
+        near = near[near[:, 1] < words.counts[near[:, 0]]]
         core, reach = max(TILE, 4 * high), max(high, SHORTEST)
-        found = found - words.bounds[owners]
-        near = [np.clip(found + shift, 0, words.counts[owners] - 1) // core for shift in (-reach, 0, reach)]
-        for text, tile in np.unique(np.column_stack((np.tile(owners, 3), np.concatenate(near))), axis=0).tolist():
-            own = slice(words.bounds[text], words.bounds[text + 1])
+        _, starts = np.unique(np.column_stack((near[:, 0], near[:, 1] // core)), axis=0, return_index=True)
+        for boundaries in np.split(near, starts[1:]) if len(near) else []:
+            text, own = int(boundaries[0, 0]), boundaries[:, 1]
             if text not in numbers:
-                numbers[text] = np.unique(words.hashes[own], return_inverse=True)[1].astype(np.int32)
-            first = max(0, tile * core - reach)
-            yield text, number, tile, first, numbers[text][first : (tile + 1) * core + high + reach]
+                part = words.hashes[words.bounds[text] : words.bounds[text + 1]]
+                numbers[text] = np.unique(part, return_inverse=True)[1].astype(np.int32)
+            first = max(0, int(own[0]) - reach)
+            yield text, number, int(own[0]) // core, first, own.astype(np.int64), numbers[text][first : own[-1] + high + reach]
         number += 1
 
 
@@ -106,21 +108,20 @@ def z_function(values: list[int]) -> list[int]:
     return z
 
 
-def pieces(number: int, tile: int, first: int, words: list[int]) -> Iterator[tuple[int, int, int]]:
+def pieces(number: int, first: int, boundaries: list[int], words: list[int]) -> Iterator[tuple[int, int, int]]:
     """(period, start, end) of the words in a tile that equal the word a period later, where a run may be."""
-    low, high, spacing = scale(number)
-    core, reach = max(TILE, 4 * high), max(high, SHORTEST)
+    low, high, _ = scale(number)
+    reach = max(high, SHORTEST)
     enough = np.array([needed(period) for period in range(low, high)])
     held: dict[int, tuple[int, int]] = {}
-    start = tile * core
-    for boundary in range(-(-start // spacing) * spacing, min(start + core, first + len(words)), spacing):
+    for boundary in boundaries:
         at = boundary - first
         after = z_function(words[at : at + high + reach])[low:high]
         if not after:
             continue
         back = max(0, at - reach)
         end = at + low + len(after) - 1  # of the longest text that must agree with the one before the boundary
-        before = z_function(words[back:at][::-1] + [-1] + words[back:end][::-1])
+        before = z_function(words[back:at][::-1] + [-1] + words[back + low - 1 : end][::-1])
         agree = before[at - back + 1 :][: len(after)][::-1]
         ahead, behind = np.minimum(after, reach), np.minimum(agree, reach)
         for k in np.flatnonzero(ahead + behind >= enough[: len(after)]).tolist():
@@ -147,11 +148,11 @@ def collapse(text: str, runs: list[dict]) -> str:
 def _with_texts(ids: list[bytes], texts: list[bytes]) -> Iterator[dict]:
     """The tiles of some texts as rows, and each text with a tile as a row of scale -1."""
     seen = set()
-    for text, *place, words in tiles(texts):
+    for text, number, tile, first, boundaries, words in tiles(texts):
         if text not in seen:
             seen.add(text)
-            yield dict(text_id=ids[text], scale=-1, tile=0, first=0, words=texts[text])
-        yield dict(zip(("scale", "tile", "first"), place, strict=True), text_id=ids[text], words=words.tobytes())
+            yield dict(text_id=ids[text], scale=-1, tile=0, first=0, boundaries=[], words=texts[text])
+        yield dict(text_id=ids[text], scale=number, tile=tile, first=first, boundaries=boundaries, words=words.tobytes())
 
 
 def _parcels(rows: Iterator[dict]) -> Iterator[list[dict]]:
@@ -184,14 +185,14 @@ def periodic_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                owner, number, tile, first, words = (column[k].as_py() for column in batch.columns)
-                found = np.array(list(pieces(number, tile, first, np.frombuffer(words, np.int32).tolist())), np.int64).reshape(-1, 3)
+                owner, number, _, first, boundaries, words = (column[k].as_py() for column in batch.columns)
+                found = np.array(list(pieces(number, first, boundaries, np.frombuffer(words, np.int32).tolist())), np.int64).reshape(-1, 3)
                 columns = [pa.array([owner] * len(found), pa.binary()), *map(pa.array, found.T)]
                 yield pa.RecordBatch.from_arrays(columns, names=["text_id", "period", "start", "end"])
 
-    tile_schema = pa.schema([("text_id", pa.binary()), ("scale", pa.int64()), ("tile", pa.int64()), ("first", pa.int64()), ("words", pa.binary())])
+    tile_schema = pa.schema([("text_id", pa.binary()), *((name, pa.int64()) for name in ("scale", "tile", "first")), ("boundaries", pa.list_(pa.int64())), ("words", pa.binary())])
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    parts = docs.select(text_id(body).alias("text_id"), body.alias("text")).mapInArrow(cut, "text_id binary, scale long, tile long, first long, words binary")
+    parts = docs.select(text_id(body).alias("text_id"), body.alias("text")).mapInArrow(cut, "text_id binary, scale long, tile long, first long, boundaries array<long>, words binary")
     parts = files.stored(parts, "tiles").dropDuplicates(["text_id", "scale", "tile"])
     found = parts.where("scale >= 0").mapInArrow(solve, "text_id binary, period long, start long, end long")
 
