@@ -9,7 +9,8 @@ the target.
 
 No task gets a whole source: its order is cut into slices of similar size and
 equal hash, the slices' sums are added up first, and each slice then goes on
-from the sum before it. All sums are exact decimals, so a rerun draws the same
+from the sum before it. A source has at most ``SLICES`` slices for each class of
+size, however many documents it has. All sums are exact decimals, so a rerun draws the same
 copies however the rows are dealt to tasks.
 
 NULL is a source like any other. Documents of size 0 may be copied but add

@@ -90,8 +90,11 @@ def matrix(batch: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(vectors: DataFrame, vector: str, n_components: int) -> Whitening:
     """The leading components of all ``vectors``, at most as many as they have directions."""
+    size = max(0, vectors.select(F.max(F.size(vector))).first()[0] or 0)
+    nothing = Whitening(0, np.zeros(size, np.int64), np.zeros((size, 0)), np.zeros(0), 0.0, 0.0)
+    if size == 0:
+        return nothing
     files = Scratch(vectors.sparkSession)
-    size = vectors.select(F.max(F.size(vector))).first()[0] or 0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, BLOCK_BYTES // (8 * max(1, size)))
@@ -104,9 +107,9 @@ def fit(vectors: DataFrame, vector: str, n_components: int) -> Whitening:
     unpacked: Callable[[bytes], np.ndarray] = lambda block: np.frombuffer(block, np.int64).reshape(-1, size)
     counted = _total(blocks, lambda block: np.append(unpacked(block).sum(axis=0), len(unpacked(block))), np.zeros(size + 1, np.int64))
     n, sums = int(counted[-1]), counted[:-1]
-    if n == 0 or size == 0:
+    if n == 0:
         files.remove()
-        return Whitening(n, sums, np.zeros((size, 0)), np.zeros(0), 0.0, 0.0)
+        return nothing
     centred = lambda block: (n * unpacked(block) - sums) / n
 
     def product(directions: np.ndarray) -> np.ndarray:
