@@ -188,6 +188,22 @@ def open_parking_summary(*parked: DataFrame) -> DataFrame:
     )
 
 
+def parking_ages(parked: dict[str, DataFrame], today: str) -> DataFrame:
+    """Open parked sales per reason and days since the sale: rows, missing keys and the revenue they hold.
+
+    ``parked`` holds the parking tables by the column whose lookup is missing.
+    """
+    rows = _stack([p.where(~F.col("is_resolved")).withColumn("missing_key", F.col(key)) for key, p in parked.items()])
+    days = F.datediff(F.lit(today).cast("date"), "sales_date")
+    waiting = F.when(days.isNull(), "unknown").when(days <= 7, "0-7").when(days <= 30, "8-30").when(days <= 90, "31-90").when(days <= 365, "91-365")
+    exact = F.col("quantity") * F.col("unit_price") - F.col("discount_amount")
+    return rows.groupBy("rejection_reason", waiting.otherwise("over 365").alias("days_waiting")).agg(
+        F.count(F.lit(1)).cast("long").alias("open_rows"),
+        F.count_distinct("missing_key").cast("long").alias("missing_keys"),
+        F.sum(exact).cast(WIDE_AMOUNT).alias("open_amount"),
+    )
+
+
 def parking_resolution_summary(pairs: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Per reason, compare parking before and after a run by sale key.
 

@@ -58,3 +58,25 @@ def customer_summary(customer_sales: DataFrame, run_ts: datetime | str | int) ->
 def product_summary(product_sales: DataFrame, run_ts: datetime | str | int) -> DataFrame:
     """Per product: greatest name and category; five measures; ``updated_at`` = run time."""
     return _summarise(product_sales, "product_id", ["product_name", "category"], run_ts)
+
+
+#: White space of any kind, tabs and no-break spaces included.
+OUTER_SPACE = r"^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$"
+
+
+def regional_sales(product_sales: DataFrame, stores: DataFrame, regions: DataFrame) -> DataFrame:
+    """Monthly sales by the region of the store and by category, whatever its case and outer white space.
+
+    Sales without a known store, region, month or category form groups of their
+    own.  Amounts are added up in every task before anything moves.
+    """
+    places = stores.select("store_id", "region_id").join(regions.select("region_id", "region_name", "country_name"), "region_id")
+    rows = product_sales.select(
+        F.trunc("sales_date", "month").alias("sales_month"), "store_id", "quantity", "sales_amount",
+        F.lower(F.regexp_replace("category", OUTER_SPACE, "")).alias("category"),
+    )
+    return rows.join(places, "store_id", "left").groupBy("sales_month", "region_id", "region_name", "country_name", "category").agg(
+        F.count(F.lit(1)).alias("sale_lines"),
+        F.sum("quantity").cast("long").alias("total_quantity"),
+        F.sum("sales_amount").cast("decimal(38,2)").alias("total_sales_amount"),
+    )

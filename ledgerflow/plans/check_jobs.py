@@ -21,6 +21,7 @@ from ledgerflow.operators.profiles import (
     diff_rows as row_diff,
     grand_total_agreement as total_agreement,
     open_parking_summary as open_parking,
+    parking_ages,
     parking_resolution_summary as resolution_summary,
 )
 from ledgerflow.operators.quality import (
@@ -340,6 +341,23 @@ FROM (SELECT * FROM s2_parked_customer UNION ALL SELECT * FROM s2_parked_product
 WHERE NOT is_resolved GROUP BY rejection_reason"""
 
 
+def parking_age_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Open parked sales per reason and days waiting after run 2, to see which missing lookups block revenue longest."""
+    p = _parking_after_run_two(spark, folder)
+    return parking_ages({"customer_id": p["parked_customer"], "product_id": p["parked_product"]}, RUN_2[:10])
+
+
+PARKING_AGE_REPORT_SQL = q.BOTH_RUNS + """, parked AS (
+  SELECT *, customer_id AS missing_key FROM s2_parked_customer WHERE NOT is_resolved
+  UNION ALL SELECT *, product_id AS missing_key FROM s2_parked_product WHERE NOT is_resolved)
+SELECT rejection_reason, CASE WHEN sales_date IS NULL THEN 'unknown' WHEN DATE '2026-07-16' - sales_date <= 7 THEN '0-7'
+    WHEN DATE '2026-07-16' - sales_date <= 30 THEN '8-30' WHEN DATE '2026-07-16' - sales_date <= 90 THEN '31-90'
+    WHEN DATE '2026-07-16' - sales_date <= 365 THEN '91-365' ELSE 'over 365' END AS days_waiting,
+  count(*) AS open_rows, count(DISTINCT missing_key) AS missing_keys,
+  CAST(sum(CAST(quantity AS DECIMAL(18,0)) * unit_price - discount_amount) AS DECIMAL(38,2)) AS open_amount
+FROM parked GROUP BY ALL"""
+
+
 def parking_resolution_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per reason: sales newly parked, resolved, reopened or still open between run 1 and run 2."""
     r2 = run_two(spark, folder)

@@ -1,11 +1,11 @@
 """Reading the sources and writing built tables."""
 
+from ledgerflow.sources.catalog import publish_table
 from ledgerflow.sources.tables import (
     current_version,
     SourceSet,
     load_extract,
     load_sources,
-    publish_table,
     publish_view,
     read_raw,
     read_source,

@@ -250,26 +250,3 @@ def _exact(name: str, kind: T.DecimalType) -> Column:
     fits = F.col(name).rlike(rf"^[+-]?0*\d{{0,{whole}}}(\.\d{{1,{scale}}}0*)?$") & F.col(name).rlike(r"\d")
     failed = F.raise_error(F.concat(F.lit(f"{name} is no {kind.simpleString()}: "), F.col(name)))
     return F.when(F.col(name).isNull() | fits, F.col(name).cast(kind)).otherwise(failed.cast(kind)).alias(name)
-
-
-def publish_table(df: DataFrame, root: str, target: str, name: str, layer: str | None = None,
-                  description: str | None = None, column_descriptions: dict[str, str] | None = None) -> str:
-    """Publish a new current version of ``<root>/<target>_<layer>/<name>`` (``<target>`` without a layer).
-
-    Column descriptions travel as column metadata inside the Parquet footer;
-    the table description is stored as metadata on every column under
-    ``table_comment`` so a reader of the version recovers both.  Returns the
-    version's folder.
-    """
-    namespace = f"{target}_{layer}" if layer else target
-    path = f"{root}/{namespace}/{name}"
-    column_descriptions = column_descriptions or {}
-    cols = []
-    for c in df.columns:
-        meta = {}
-        if c in column_descriptions:
-            meta["comment"] = column_descriptions[c]
-        if description:
-            meta["table_comment"] = description
-        cols.append(F.col(c).alias(c, metadata=meta) if meta else F.col(c))
-    return write_version(df.select(*cols), path)
