@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import utc_iso_text
+from ledgerflow.functions import micros, utc_iso_text
 
 REQUIRED_SOURCES = ("sales", "customer", "product")
 _PIPELINE_NAME = re.compile(r"[A-Za-z0-9_.-]+")
@@ -56,10 +56,14 @@ def validate_pipeline_name(pipeline: str) -> str:
 
 @dataclass(frozen=True)
 class Windows:
-    """The frozen change windows of one run: source -> (start, end] in epoch microseconds."""
+    """The frozen change windows of one run: source -> (start, end] in epoch microseconds.
+
+    Windows given by hand belong to a run outside the control table.
+    """
 
     pipeline: str
     bounds: dict
+    by_hand: bool = False
 
     def start(self, source: str) -> int:
         return self.bounds[source][0]
@@ -79,6 +83,19 @@ class Windows:
         )
 
 
+def given_windows(pipeline: str, sales: tuple, customer: tuple, product: tuple) -> Windows:
+    """Windows from six bounds given by hand: a start (excluded) and an end (included) for each source."""
+    bounds = {}
+    for source, window in zip(REQUIRED_SOURCES, (sales, customer, product), strict=True):
+        if len(window) != 2 or None in window:
+            raise WatermarkError(f"the {source} window needs a start and an end")
+        start, end = (bound if isinstance(bound, int) else micros(bound) for bound in window)
+        if end < start:
+            raise WindowEndBeforeStart(f"the {source} window ends before it starts")
+        bounds[source] = (start, end)
+    return Windows(validate_pipeline_name(pipeline), bounds, by_hand=True)
+
+
 def _start_profile(control: DataFrame, pipeline: str, sources) -> DataFrame:
     return (
         control.where((F.col("pipeline_name") == F.lit(pipeline)) & F.col("source_name").isin(list(sources)))

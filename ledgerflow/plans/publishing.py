@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow import schemas
+from ledgerflow.operators.quarantine import examined, held_back, usable
 from ledgerflow.operators.summaries import regional_sales
 from ledgerflow.plans import sql_fragments as q
 from ledgerflow.plans.build_jobs import run_two
@@ -14,6 +16,7 @@ from ledgerflow.plans.inputs import PIPELINE, RUN_1, snapshot1
 from ledgerflow.plans.runs import STORED, SalesPipeline, conform
 from ledgerflow.session import configure, new_work_dir
 from ledgerflow.sources.catalog import namespace, publish_table
+from ledgerflow.sources.tables import read_table, write_table
 
 # Descriptions published with each relation: (layer, table description, column descriptions).
 RELATION_DOCS = {
@@ -89,3 +92,58 @@ REGIONAL_SALES_REPORT_SQL = q.BOTH_RUNS + r"""SELECT CAST(date_trunc('month', s.
 FROM s2_product_sales s
 LEFT JOIN store_source t ON t.store_id = s.store_id LEFT JOIN region_source r ON r.region_id = t.region_id
 GROUP BY ALL"""
+
+
+def clean_baseline_build(spark: SparkSession, folder: str, target: str = "baseline") -> DataFrame:
+    """A first baseline that passes every check: unusable source rows are held back, the rest is built and published.
+
+    Held-back rows are written with all their reasons.  The control rows are
+    seeded only if the whole suite passed.  Returns each relation's rows, held-back
+    source rows and total amount.
+    """
+    configure(spark)
+    root = new_work_dir(spark, "clean_baseline_build")
+    sources = snapshot1(spark, folder)
+    rows = {}
+    for name, df in examined(sources).items():
+        write_table(df, f"{root}/examined/{name}")
+        rows[name] = read_table(spark, f"{root}/examined/{name}")
+        write_table(held_back(rows[name]), f"{root}/held_back/{name}")
+    cleaned = sources.replace(**{name: usable(df) for name, df in rows.items()})
+    pipe = SalesPipeline(spark, f"{root}/runs", PIPELINE)
+    run = pipe.full_refresh(cleaned, RUN_1, require_checks=True)
+    if not run.success:
+        raise RuntimeError(f"the cleaned sources still fail {run.failed_checks}")
+    c = conform(cleaned)
+    frames = {"sales": c.sales, "customers": c.customers, "products": c.products, "status": c.status}
+    frames |= {relation: pipe.read_output(relation) for relation in STORED}
+    parts = []
+    for name, df in frames.items():
+        published = publish_relation(name, df, target)
+        amount = next((c for c in ("sales_amount", "total_sales_amount") if c in published.columns), None)
+        counted = published.agg(F.count(F.lit(1)).alias("row_count"), (F.sum(amount) if amount else F.lit(None)).cast("decimal(38,2)").alias("total_amount"))
+        n_held_back = read_table(spark, f"{root}/held_back/{name}").count() if name in rows else 0
+        parts.append(counted.select(F.lit(name).alias("relation"), "row_count", F.lit(n_held_back).cast("long").alias("quarantined_rows"), "total_amount"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+CLEAN_BASELINE_BUILD_SQL = f"""WITH sales_source AS (SELECT * FROM main.sales_source s
+    WHERE {" AND ".join(f"{c} IS NOT NULL" for c in schemas.SALES.names)}
+      AND quantity > 0 AND unit_price >= 0 AND discount_amount BETWEEN 0 AND CAST(quantity AS DECIMAL(18,0)) * unit_price
+      AND store_id IN (SELECT store_id FROM store_source)),
+  customer_source AS (SELECT * FROM main.customer_source
+    WHERE {" AND ".join(f"{c} IS NOT NULL" for c in schemas.CUSTOMERS.names)} AND region_id IN (SELECT region_id FROM region_source)
+      AND customer_code NOT IN (SELECT customer_code FROM main.customer_source WHERE customer_code IS NOT NULL GROUP BY 1 HAVING count(*) > 1)),
+  product_source AS (SELECT * FROM main.product_source
+    WHERE {" AND ".join(f"{c} IS NOT NULL" for c in schemas.PRODUCTS.names)}
+      AND product_code NOT IN (SELECT product_code FROM main.product_source WHERE product_code IS NOT NULL GROUP BY 1 HAVING count(*) > 1)),
+{q.SNAPSHOT1_RELATIONS}
+""" + "\nUNION ALL ".join(
+    f"""SELECT '{relation}' AS relation, count(*) AS row_count, {f"(SELECT count(*) FROM main.{source}) - count(*)" if source else "0"} AS quarantined_rows,
+  CAST({f"sum({amount})" if amount else "NULL"} AS DECIMAL(38,2)) AS total_amount FROM s1_{relation}"""
+    for relation, source, amount in (
+        ("sales", "sales_source", None), ("customers", "customer_source", None), ("products", "product_source", None),
+        ("status", None, None), ("parked_customer", None, None), ("parked_product", None, None),
+        ("customer_sales", None, "sales_amount"), ("product_sales", None, "sales_amount"),
+        ("customer_summary", None, "total_sales_amount"), ("product_summary", None, "total_sales_amount"))
+)

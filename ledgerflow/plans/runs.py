@@ -1,22 +1,21 @@
-"""The incremental sales pipeline: full refresh, incremental run, retry and audit.
+"""The incremental sales pipeline: full refresh, incremental run, backfill, repair and audit.
 
 Storage is a folder convention over Parquet, with no table format:
 
-``<root>/tables/<relation>/run_id=<id>``
-    every stored relation of one run, written whole (parking, enriched sales,
-    summaries).  A run never writes into another run's folder.
 ``<root>/windows/run_id=<id>``
     the windows and run time a run captured, saved before it builds anything.
-``<root>/batches/<relation>/run_id=<id>``
-    the rows an incremental run merged into an enriched table.
-``<root>/checks/run_id=<id>``
-    the verdict of every declared check of that run.
-``<root>/control/run_id=<id>``
-    the whole control table as published by a successful run.  The newest
+``<root>/tables/<relation>/run_id=<id>/attempt=<n>``
+    a relation written whole: parking and summaries by every run, enriched
+    sales by a full refresh or by ``compact``.
+``<root>/batches/<relation>/run_id=<id>/attempt=<n>``
+    the rows an incremental run merged into an enriched table.  A merge writes
+    only these; readers put them over the last whole table.
+``<root>/checks/...`` and ``<root>/audit/...``
+    the verdict of every declared check, and the audit row, of one attempt.
+``<root>/control/run_id=<id>/attempt=<n>``
+    the whole control table as published by that attempt.  The newest
     version names the run whose tables are current.  It is written after all
-    tables and checks, so a run that fails or stops midway publishes nothing.
-``<root>/audit/run_id=<id>``
-    the audit row of an incremental run.
+    tables and checks, so an attempt that fails or stops midway publishes nothing.
 ``<root>/finished/run_id=<id>``
     a mark written after the audit row of a published run.
 
@@ -25,7 +24,9 @@ runs and a recomputation cannot see sources that changed meanwhile.  A retry
 of a stopped or failed run finds its saved windows (no finished mark) and
 rebuilds with the same windows and run time; as every step is a pure
 function of (prior published state, sources, windows, run time), the retry
-converges to the uninterrupted result.  One writer per root is assumed.
+converges to the uninterrupted result.  An attempt that was audited is never
+written to again: the next one gets the next number.  One writer per root is
+assumed.
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerflow import schemas
 from ledgerflow.functions import micros, ts_literal
@@ -46,7 +46,9 @@ from ledgerflow.operators.changes import (
     dimension_impact,
     guard_unique_key,
     keys_in_window,
+    latest_versions,
     recovered_keys,
+    stack_batches,
     upsert,
 )
 from ledgerflow.operators.conform import conform_customers, conform_products, conform_sales
@@ -72,6 +74,7 @@ from ledgerflow.sources.tables import SourceSet, publish_view, read_table, write
 
 STORED = ("parked_customer", "parked_product", "customer_sales", "product_sales", "customer_summary",
           "product_summary")
+MERGED = ("customer_sales", "product_sales")
 STORED_SCHEMAS = {
     "parked_customer": schemas.PARKED,
     "parked_product": schemas.PARKED,
@@ -162,51 +165,93 @@ class SalesPipeline:
 
     # -- paths and published state ---------------------------------------
 
-    def table_path(self, relation: str, run_id: str) -> str:
-        return f"{self.root}/tables/{relation}/run_id={run_id}"
+    def attempts(self, what: str, run_id: str = "*") -> list[tuple[str, int]]:
+        """The complete folders of one kind as (run, attempt), oldest first; only names are read."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{what}/run_id={run_id}/attempt=*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        folders = [marker.getPath().getParent() for marker in found]
+        return sorted((f.getParent().getName().split("=", 1)[1], int(f.getName().split("=", 1)[1])) for f in folders)
+
+    def _path(self, what: str, run_id: str, attempt: int | None = None) -> str:
+        """A folder of the given attempt, or of the one being made: the first that has no audit row."""
+        attempt = attempt or 1 + max((n for _, n in self.attempts("audit", run_id)), default=0)
+        return f"{self.root}/{what}/run_id={run_id}/attempt={attempt}"
 
     def _read_partitioned(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
             return None
+        return self.spark.read.parquet(f"{self.root}/{name}")
 
     def latest_run(self, before: str | None = None) -> str | None:
         """The newest published run (older than ``before``, if given), or None before the first run."""
-        ctl = self._read_partitioned("control")
-        if ctl is None:
-            return None
-        if before is not None:
-            ctl = ctl.where(F.col("run_id") < F.lit(before))
-        row = ctl.agg(F.max("run_id").alias("r")).collect()[0]
-        return row["r"]
-
-    def control(self) -> DataFrame | None:
-        """The current control table (newest published version)."""
-        run = self.latest_run()
-        if run is None:
+        runs = [run for run, _ in self.attempts("control") if before is None or run < before]
+        return runs[-1] if runs else None
+
+    def control(self, run_id: str | None = None) -> DataFrame | None:
+        """The control table as a run published it, by default the current one."""
+        run_id = run_id or self.latest_run()
+        if run_id is None:
             return None
-        return read_table(self.spark, f"{self.root}/control/run_id={run}", schemas.CONTROL)
+        return read_table(self.spark, self._path("control", *self.attempts("control", run_id)[-1]), schemas.CONTROL)
+
+    def read_output(self, relation: str, run_id: str | None = None, attempt: int | None = None) -> DataFrame:
+        """A relation after a run (its last attempt, unless one is given), by default after the newest published run.
 
-    def read_output(self, relation: str, run_id: str | None = None) -> DataFrame:
-        """A stored relation of a run, by default of the newest published run."""
+        Enriched sales are the last whole table with the newest merged row for each sale.
+        """
         run_id = run_id or self.latest_run()
         if run_id is None:
             raise RuntimeError("no run has been published yet")
-        return read_table(self.spark, self.table_path(relation, run_id), STORED_SCHEMAS[relation])
+        schema = STORED_SCHEMAS[relation]
+        # of each run, what its last attempt wrote; of earlier runs, only what they published
+        published = dict(self.attempts("control"))
+        whole = {run: n for run, n in self.attempts(f"tables/{relation}") if run == run_id or published.get(run) == n}
+        merged = {run: n for run, n in self.attempts(f"batches/{relation}") if run == run_id or published.get(run) == n}
+        if attempt:
+            whole, merged = ({run: attempt if run == run_id else n for run, n in found.items()} for found in (whole, merged))
+        base = max((run for run in whole if run <= run_id), default=None)
+        if base is None or relation not in MERGED and base != run_id:
+            raise FileNotFoundError(f"run {run_id} has no {relation}")
+        table = read_table(self.spark, self._path(f"tables/{relation}", base, whole[base]), schema)
+        batches = [read_table(self.spark, self._path(f"batches/{relation}", run, n), schema) for run, n in merged.items() if base < run <= run_id]
+        if not batches:
+            return table
+        newest = batches[0] if len(batches) == 1 else latest_versions(stack_batches(*batches), "sales_id", "loaded_at")
+        return upsert(table, newest, "sales_id", check=False)
+
+    def merged_rows(self, relation: str, run_id: str) -> DataFrame:
+        """The rows a run merged into an enriched table, with ``change_type`` 'inserted' or 'updated'."""
+        run, attempt = self.attempts(f"batches/{relation}", run_id)[-1]
+        batch = read_table(self.spark, self._path(f"batches/{relation}", run, attempt), STORED_SCHEMAS[relation])
+        known = self._known(relation, batch, run_id).withColumn("change_type", F.lit("updated"))
+        return batch.join(known, "sales_id", "left").withColumn("change_type", F.coalesce("change_type", F.lit("inserted")))
+
+    def _known(self, relation: str, batch: DataFrame, run_id: str) -> DataFrame:
+        """The batch's sales that the table held before the run; just keys are read of the table."""
+        before = self.read_output(relation, self.latest_run(before=run_id))
+        return before.select("sales_id").join(batch.select("sales_id"), "sales_id", "left_semi")
+
+    def compact(self) -> None:
+        """Write the current enriched tables whole, so that readers no longer put batches over an older one."""
+        run, attempt = self.attempts("control")[-1]
+        tables = {relation: self.read_output(relation, run) for relation in MERGED if (run, attempt) not in self.attempts(f"tables/{relation}")}
+        if tables:
+            concurrently({relation: (lambda relation=relation: store_relation(
+                tables[relation], relation, self._path(f"tables/{relation}", run, attempt))) for relation in tables})
 
     def audit(self) -> DataFrame | None:
-        """One row for each incremental run: of a run tried several times, its last attempt."""
+        """One row for each attempt at an incremental run."""
         rows = self._read_partitioned("audit")
-        return None if rows is None else rows.drop("run_id")
+        return None if rows is None else rows.drop("run_id", "attempt")
 
     # -- steps -------------------------------------------------------------
 
     def _store(self, relation: str, df: DataFrame, run_id: str) -> DataFrame:
-        return store_relation(df, relation, self.table_path(relation, run_id))
+        return store_relation(df, relation, self._path(f"tables/{relation}", run_id))
 
     def save_windows(self, windows: Windows, run_ts: int, run_id: str) -> None:
-        frame = windows.frame(self.spark).withColumn("run_ts", ts_literal(run_ts))
+        frame = windows.frame(self.spark).withColumn("run_ts", ts_literal(run_ts)).withColumn("by_hand", F.lit(windows.by_hand))
         write_table(frame.coalesce(1), f"{self.root}/windows/run_id={run_id}", mode="overwrite")
 
     def pending_run(self, latest: str | None = None) -> tuple[str, int, Windows] | None:
@@ -226,34 +271,35 @@ class SalesPipeline:
             saved = saved.join(finished.select("run_id"), "run_id", "left_anti")
         rows = (
             saved.select("run_id", "pipeline_name", "source_name", F.unix_micros("watermark_start").alias("s"),
-                         F.unix_micros("watermark_end").alias("e"), F.unix_micros("run_ts").alias("t"))
+                         F.unix_micros("watermark_end").alias("e"), F.unix_micros("run_ts").alias("t"), "by_hand")
             .collect()
         )
         if not rows:
             return None
         newest = max(r["run_id"] for r in rows)
         rows = [r for r in rows if r["run_id"] == newest]
-        windows = Windows(rows[0]["pipeline_name"], {r["source_name"]: (r["s"], r["e"]) for r in rows})
+        windows = Windows(rows[0]["pipeline_name"], {r["source_name"]: (r["s"], r["e"]) for r in rows}, rows[0]["by_hand"])
         return newest, rows[0]["t"], windows
 
     def capture(self, sources: SourceSet, run_ts, control: DataFrame | None = None,
-                pending=_UNKNOWN) -> tuple[str, int, Windows]:
-        """Capture and save this run's windows, or pick up those of a stopped run.
+                pending=_UNKNOWN, windows: Windows | None = None) -> tuple[str, int, Windows]:
+        """Capture and save this run's windows, or pick up those of a stopped run; given ``windows`` are just saved.
 
         ``pending`` is the result of ``pending_run`` when the caller already has it.
         """
         pending = self.pending_run() if pending is _UNKNOWN else pending
         if pending is not None:
             return pending
-        control = control if control is not None else self.control()
-        if control is None:
-            raise RuntimeError("no control table: run a full refresh first or pass one")
-        conformed = {
-            "sales": conform_sales(sources.sales),
-            "customer": conform_customers(sources.customers),
-            "product": conform_products(sources.products),
-        }
-        windows = capture_windows(control, self.pipeline, conformed)
+        if windows is None:
+            control = control if control is not None else self.control()
+            if control is None:
+                raise RuntimeError("no control table: run a full refresh first or pass one")
+            conformed = {
+                "sales": conform_sales(sources.sales),
+                "customer": conform_customers(sources.customers),
+                "product": conform_products(sources.products),
+            }
+            windows = capture_windows(control, self.pipeline, conformed)
         us = run_ts if isinstance(run_ts, int) else micros(run_ts)
         run_id = run_id_for(us)
         self.save_windows(windows, us, run_id)
@@ -282,8 +328,7 @@ class SalesPipeline:
         done = concurrently({rel: (lambda rel=rel: refresh(rel)) for rel in builders})
         return {"tables": {r: v[0] for r, v in done.items()}, "merged": {r: v[1] for r, v in done.items()}}
 
-    def merge_enriched(self, conformed: Conformed, parked: dict, windows: Windows, run_id: str, run_ts: int,
-                       prior_run: str) -> dict:
+    def merge_enriched(self, conformed: Conformed, parked: dict, windows: Windows, run_id: str, run_ts: int) -> dict:
         """Recompute and merge only the affected sales into both enriched tables."""
         w = windows
         ch_sales = keys_in_window(conformed.sales, "sales_id", w.start("sales"), w.end("sales"))
@@ -304,20 +349,13 @@ class SalesPipeline:
                                                  keys["product_sales"], run_ts),
         }
         def merge(rel: str):
-            prev = self.read_output(rel, prior_run)
-            # The batch is stored once (checked for unique keys on the way) and then
-            # scanned by both sides of the merge, instead of being recomputed twice.
-            batch_path = f"{self.root}/batches/{rel}/run_id={run_id}"
+            # Only the batch is written, checked for unique keys on the way.
             obs = Observation(f"{rel}_{run_id}")
-            write_table(guard_unique_key(batches[rel], "sales_id").observe(obs, F.count(F.lit(1)).alias("merged")),
-                        batch_path, mode="overwrite")
-            batch = read_table(self.spark, batch_path, STORED_SCHEMAS[rel])
-            stored = self._store(rel, upsert(prev, batch, "sales_id", check=False), run_id)
-            merged = obs.get.get("merged", 0)
-            # Nothing is deleted and batch keys are unique, so every batch row either
-            # replaced a prior row or was inserted: updated = prior + merged - after.
-            updated = prev.count() + merged - stored.count()
-            return stored, {"merged": merged, "updated": updated}
+            checked = guard_unique_key(batches[rel], "sales_id").observe(obs, F.count(F.lit(1)).alias("merged"))
+            path = self._path(f"batches/{rel}", run_id)
+            write_table(checked, path, mode="overwrite")
+            updated = self._known(rel, read_table(self.spark, path, STORED_SCHEMAS[rel]), run_id).count()
+            return self.read_output(rel, run_id), {"merged": obs.get.get("merged", 0), "updated": updated}
 
         done = concurrently({rel: (lambda rel=rel: merge(rel)) for rel in batches})
         return {"tables": {r: v[0] for r, v in done.items()}, "counts": {r: v[1] for r, v in done.items()}}
@@ -344,14 +382,13 @@ class SalesPipeline:
             "status": conformed.status,
             **stored,
         }
-        path = f"{self.root}/checks/run_id={run_id}"
+        path = self._path("checks", run_id)
         write_table(run_checks(tables, self.suite).coalesce(1), path, mode="overwrite")
         return self.spark.read.parquet(path)
 
     def publish(self, control: DataFrame, run_id: str) -> None:
         """Write the control table version of a successful run, after all its tables and checks."""
-        write_table(control.select(*schemas.CONTROL.fieldNames()).coalesce(1), f"{self.root}/control/run_id={run_id}",
-                    mode="overwrite")
+        write_table(control.select(*schemas.CONTROL.fieldNames()).coalesce(1), self._path("control", run_id), mode="overwrite")
 
     def expose_views(self, conformed: Conformed) -> None:
         """Expose the four stateless relations by name for the session."""
@@ -420,27 +457,29 @@ class SalesPipeline:
         ).select("relation", "row_count")
         return RunResult(run_id, us, rel, checks, success, None, failed)
 
-    def incremental(self, sources: SourceSet, run_ts, control: DataFrame | None = None,
-                    fresh: bool = False) -> RunResult:
+    def incremental(self, sources: SourceSet, run_ts, control: DataFrame | None = None, fresh: bool = False,
+                    windows: Windows | None = None, require_checks: bool = True) -> RunResult:
         """One incremental run: capture windows, refresh parking, merge affected sales, rebuild, check, publish.
 
         ``control`` overrides the published control table as the source of
         window starts.  If the last run stopped midway or failed its checks, its
         saved windows and run time are used again, unless ``fresh`` asks for new ones.
+        With ``windows`` given by hand the run loads what changed inside them
+        and moves no watermark.  ``require_checks=False`` publishes the tables
+        whatever the checks say; watermarks still move only if all pass.
         """
-        pending = None if fresh else self.pending_run()
+        pending = None if fresh or windows is not None else self.pending_run()
         prior_run = self.latest_run(before=pending[0] if pending else None)
         if prior_run is None:
             raise RuntimeError("no published run: run a full refresh first")
-        base_control = control if control is not None else read_table(
-            self.spark, f"{self.root}/control/run_id={prior_run}", schemas.CONTROL)
+        base_control = control if control is not None else self.control(prior_run)
         if pending is None and run_id_for(run_ts) <= prior_run:
             raise ValueError(f"run time {run_ts!r} is not later than the published run {prior_run}")
-        run_id, us, windows = self.capture(sources, run_ts, base_control, pending)
+        run_id, us, windows = self.capture(sources, run_ts, base_control, pending, windows)
         c = conform(sources)
         self.expose_views(c)
         parking = self.refresh_parking(c, run_id, us, prior_run)
-        enriched = self.merge_enriched(c, parking["tables"], windows, run_id, us, prior_run)
+        enriched = self.merge_enriched(c, parking["tables"], windows, run_id, us)
         summaries = self.rebuild_summaries(enriched["tables"], run_id, us)
         stored = {**parking["tables"], **enriched["tables"], **summaries}
         checks = self.check(sources, c, stored, run_id)
@@ -449,10 +488,10 @@ class SalesPipeline:
         ec = enriched["counts"]
         inserted = sum(v["merged"] - v["updated"] for v in ec.values())
         updated = sum(v["updated"] for v in ec.values())
-        if success:
-            self.publish(advance_watermarks(base_control, windows.frame(self.spark), True), run_id)
+        if success or not require_checks:
+            self.publish(advance_watermarks(base_control, windows.frame(self.spark), success and not windows.by_hand), run_id)
         self.write_audit(run_id, us, success, inserted, updated, parking["tables"], failed)
-        if success:
+        if success or not require_checks:
             self.mark_finished(run_id)
         rel = self._relation_counts(
             [(r, parking["tables"][r], parking["merged"][r]) for r in ("parked_customer", "parked_product")]
@@ -461,6 +500,15 @@ class SalesPipeline:
         )
         return RunResult(run_id, us, rel, checks, success, windows, failed)
 
+    def repair(self, sources: SourceSet, control: DataFrame | None = None) -> RunResult | None:
+        """Rerun a failed or stopped run over corrected sources, with its windows and run time.
+
+        The control table moves to the ends captured back then, once all checks
+        pass.  Without such a run nothing happens and None is returned.
+        """
+        pending = self.pending_run()
+        return None if pending is None else self.incremental(sources, pending[1], control)
+
     def mark_finished(self, run_id: str) -> None:
         """Record that a run published and was audited, so it is never resumed."""
         marker = self.spark.range(1).select(F.lit(run_id).alias("finished_run"))
@@ -468,7 +516,7 @@ class SalesPipeline:
 
     def write_audit(self, run_id: str, run_ts: int, success: bool, inserted: int, updated: int,
                     parked: dict, failed: list) -> None:
-        """Write the run's one audit row, in place of an earlier attempt's: times, status, inserted, updated and rejected rows, error text."""
+        """Write the attempt's audit row, which ends the attempt: times, status, inserted, updated and rejected rows, error text."""
         open_keys = None
         for df in parked.values():
             k = df.where(~F.col("is_resolved")).select("sales_id")
@@ -485,4 +533,4 @@ class SalesPipeline:
             "records_rejected",
             F.lit(error).cast("string").alias("error_message"),
         )
-        write_table(row.coalesce(1), f"{self.root}/audit/run_id={run_id}", mode="overwrite")
+        write_table(row.coalesce(1), self._path("audit", run_id), mode="overwrite")

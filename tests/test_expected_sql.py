@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import build_jobs, check_jobs, publishing, source_jobs
+from ledgerflow.plans import build_jobs, check_jobs, publishing, run_jobs, source_jobs
 from tests.compare import assert_same_rows
 
 PAIRS = [
@@ -29,6 +29,8 @@ PAIRS = [
     (source_jobs.advance_watermarks_job, source_jobs.ADVANCE_WATERMARKS_SQL),
     (source_jobs.update_batch_profile_job, source_jobs.UPDATE_BATCH_PROFILE_SQL),
     (source_jobs.quarantine_invalid_sales, source_jobs.QUARANTINE_INVALID_SALES_SQL),
+    (publishing.clean_baseline_build, publishing.CLEAN_BASELINE_BUILD_SQL),
+    (run_jobs.backfill_missed_sales, run_jobs.BACKFILL_MISSED_SALES_SQL),
     (publishing.regional_sales_report, publishing.REGIONAL_SALES_REPORT_SQL),
 ] + [
     (getattr(build_jobs, n[:-4].lower()), getattr(build_jobs, n)) for n in dir(build_jobs) if n.endswith("_SQL")

@@ -66,7 +66,7 @@ def test_stopped_run_resumes_with_saved_windows(spark, tmp_path):
     assert loaded[9104] == micros(sc.T2)
 
 
-def test_failed_run_is_retried_with_its_windows_and_audited_once(spark, tmp_path):
+def test_failed_run_is_retried_with_its_windows_and_each_attempt_audited(spark, tmp_path):
     pipe = SalesPipeline(spark, str(tmp_path / "p"))
     pipe.full_refresh(sc.snapshot_1(spark), sc.T1, sc.control(spark))
     s2 = sc.snapshot_2(spark)
@@ -78,7 +78,10 @@ def test_failed_run_is_retried_with_its_windows_and_audited_once(spark, tmp_path
     retried = pipe.incremental(s2, "2026-04-20T00:00:00+00:00", control=sc.control(spark))
     assert not failed.success and retried.success
     assert (retried.run_id, retried.windows) == (failed.run_id, failed.windows)
-    assert [row["run_status"] for row in pipe.audit().collect()] == ["SUCCEEDED"]
+    assert sorted(row["run_status"] for row in pipe.audit().collect()) == ["FAILED", "SUCCEEDED"]
+    # Both attempts' tables can still be read; there is nothing left to repair.
+    assert [pipe.read_output("customer_sales", failed.run_id, n).where("sales_id = 9120").count() for n in (1, 2)] == [1, 0]
+    assert pipe.repair(s2) is None and pipe.audit().count() == 2
 
 
 def test_run_stopped_after_publishing_is_finished_by_the_next_call(spark, tmp_path, monkeypatch):
