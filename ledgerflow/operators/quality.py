@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.operators.summaries import summary_measures
-from ledgerflow.sources.tables import write_version
+from ledgerflow.sources.tables import current_version, write_version
 
 SUMMARY_MEASURES = ("total_orders", "total_quantity", "total_sales_amount", "first_sale_date", "last_sale_date")
 ROW_KINDS = ("not_null", "accepted_values", "sales_rules", "parking_state")
@@ -367,17 +367,22 @@ def store_failures(tables: dict, suite: list[Check], dest: str, results: DataFra
     """Write each failing check's violating rows to ``dest/<check name>`` and report what was stored.
 
     Every run writes a new current version of each failing check's audit
-    table (older versions are kept, never overwritten).  Returns
-    ``(check_name, stored_rows)`` counted from the written versions.
+    table (older versions are kept, never overwritten).  A check that passes
+    gets an empty version if an earlier run left rows.  Returns
+    ``(check_name, stored_rows)`` of the failing checks, counted from the
+    written versions.
     """
     results = results if results is not None else run_checks(tables, suite)
     failing = {r["check_name"] for r in results.where("failures > 0").select("check_name").collect()}
     spark = next(iter(tables.values())).sparkSession
     parts = []
     for chk in suite:
+        table = f"{dest}/{audit_table_name(chk.name)}"
         if chk.name not in failing:
+            if current_version(spark, table):
+                write_version(violations(chk, tables).limit(0), table)
             continue
-        path = write_version(violations(chk, tables), f"{dest}/{audit_table_name(chk.name)}")
+        path = write_version(violations(chk, tables), table)
         stored = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("stored_rows"))
         parts.append(stored.select(F.lit(chk.name).alias("check_name"), "stored_rows"))
     if not parts:

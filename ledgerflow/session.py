@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,3 +53,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job."""
     return f"{checkpoint_root(spark)}/ledgerflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a folder of its own and read back: computed once, and of known size when joins are planned."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -208,7 +208,7 @@ def load_sources(spark: SparkSession, folder: str, dest: str,
     return report
 
 
-def load_extract(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+def load_extract(spark: SparkSession, path: str, fmt: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Read a CSV or Parquet export with a fixed schema; malformed values fail the load.
 
     CSV: header row, comma separator, double-quoted text, an unquoted empty
@@ -216,7 +216,8 @@ def load_extract(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     ISO UTC timestamps with milliseconds, plain decimals.  Leading and trailing
     spaces inside fields are kept.  The header must name the columns in their
     order, and decimals may not have more digits than their type.  Text may hold
-    line breaks, so one file is read by one task.
+    line breaks, so one file is read by one task; with ``line_breaks=False``
+    large files are split among tasks, and a line break inside text fails the load.
     """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
@@ -227,7 +228,7 @@ def load_extract(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
         spark.read.schema(T.StructType([T.StructField(f.name, T.StringType() if f.name in decimals else f.dataType) for f in schema]))
         .option("header", True)
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from ledgerflow.operators.quality import check_accepted_values, check_one_open_row, check_parking_state
+import os
+
+from ledgerflow.operators.quality import Check, audit_table_name, check_accepted_values, check_one_open_row, check_parking_state, store_failures
+from ledgerflow.sources.tables import read_current
 
 PARKED = "sales_id long, is_resolved boolean, parked_at string, resolved_at string"
 
@@ -36,3 +39,12 @@ def test_repeated_open_rows_are_found(spark):
         (2, False, "2026-01-03", None),
     ])
     assert [tuple(r) for r in check_one_open_row(parked).collect()] == [(2, 2)]
+
+
+def test_a_check_that_passes_again_has_no_current_rows(spark, workdir):
+    suite = [Check("not_null", "things", "name"), Check("not_null", "things", "id")]
+    bad, good = (spark.createDataFrame(rows, "id long, name string") for rows in ([(1, None), (2, "b")], [(1, "a")]))
+    assert [tuple(row) for row in store_failures({"things": bad}, suite, workdir).collect()] == [(suite[0].name, 1)]
+    assert store_failures({"things": good}, suite, workdir).count() == 0
+    assert read_current(spark, f"{workdir}/{audit_table_name(suite[0].name)}", bad.schema).count() == 0
+    assert len(os.listdir(workdir)) == 1  # no table for the check that never failed

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.sources.tables import load_extract, load_sources, read_current, read_raw, replace_source, write_table
@@ -99,3 +100,21 @@ def test_missing_column_fails(spark, workdir):
     spark.createDataFrame(sc.REGIONS, schemas.REGIONS).drop("region_name").write.parquet(f"{workdir}/region_source.parquet")
     with pytest.raises(ValueError, match="region_name"):
         read_raw(spark, workdir, "region_source")
+
+
+def test_csv_without_line_breaks_is_split_and_line_breaks_fail(spark, workdir):
+    row = "{},SO,1,1,1,2026-03-01,1,1.00,0.00,2026-03-01T00:00:00.000Z\n"
+    with open(f"{workdir}/long.csv", "w") as out:
+        out.write(HEADER + "".join(map(row.format, range(20_000))))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        whole, split = (load_extract(spark, f"{workdir}/long.csv", "csv", schemas.SALES, line_breaks=breaks) for breaks in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        assert split.agg(F.count("*"), F.sum("sales_id")).first() == (20_000, 19_999 * 10_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    with open(f"{workdir}/lines.csv", "w") as out:
+        out.write(HEADER + '1,"SO\n1",1,1,1,2026-03-01,1,1.00,0.00,2026-03-01T00:00:00.000Z\n')
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        load_extract(spark, f"{workdir}/lines.csv", "csv", schemas.SALES, line_breaks=False).collect()

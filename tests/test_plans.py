@@ -8,6 +8,7 @@ from ledgerflow.operators.changes import changed_keys, keys_in_window, latest_ve
 from ledgerflow.operators.conform import conform_sales
 from ledgerflow.operators.summaries import customer_summary
 from ledgerflow.plans import build_jobs, check_jobs, source_jobs
+from ledgerflow.session import stored_once
 from ledgerflow.sources.tables import read_raw
 
 
@@ -76,3 +77,16 @@ def test_parking_refresh_is_one_full_outer_join(spark, sf_small):
         .optimizedPlan().toString()
     assert plan.count("FullOuter") == 1
     assert "Cross" not in plan
+
+
+def test_parking_refresh_shuffles_no_sales_it_does_not_need(spark, sf_small):
+    from ledgerflow.operators.parking import park_missing_customer
+
+    sales, customers = read_raw(spark, sf_small, "sales_source"), read_raw(spark, sf_small, "customer_source")
+    previous = stored_once(park_missing_customer(sales, customers, None, "2026-07-01T00:00:00Z"), "previous")
+    plan = _plan(park_missing_customer(sales, customers, previous, "2026-07-16T00:00:00Z"))
+    sales_side = plan[plan.index("FullOuter"):]
+    sales_side = sales_side[sales_side.index("Exchange hashpartitioning"):sales_side.index("FileScan")]
+    # Below the only shuffle, all sales meet the missing and the parked keys where they are, and few remain.
+    assert sales_side.count("Exchange hashpartitioning") == 1 and sales_side.count("BroadcastHashJoin") == 2
+    assert "Filter (is_missing_customer" in sales_side
