@@ -8,7 +8,9 @@ table.  A job builds and stores just the relations that its result needs;
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +25,9 @@ from ledgerflow.operators.parking import park_missing_customer as park_customer
 from ledgerflow.operators.parking import park_missing_product as park_product
 from ledgerflow.operators.summaries import customer_summary as summarise_customers
 from ledgerflow.operators.summaries import product_summary as summarise_products
-from ledgerflow.operators.watermarks import capture_windows
 from ledgerflow.plans import sql_fragments as q
-from ledgerflow.plans.inputs import KEYS, PIPELINE, RUN_1, RUN_2, conformed1, conformed2, control_table
-from ledgerflow.plans.runs import SOURCE_NAMES, Conformed, store_relation
+from ledgerflow.plans.inputs import KEYS, RUN_1, RUN_2, conformed1, conformed2, windows2
+from ledgerflow.plans.runs import SOURCE_NAMES, Conformed, concurrently, store_relation
 from ledgerflow.session import new_work_dir
 
 
@@ -78,14 +79,33 @@ class RunTwo(_Relations):
 
     run_ts = RUN_2
 
+    def __init__(self, *args):
+        super().__init__(*args)
+        self._bounds: dict[str, tuple[int, int]] = {}
+
     @cached_property
     def prior(self) -> RunOne:
         return run_one(self.spark, self.folder)
 
+    def prepared(self, *sources: str, prior: tuple[str, ...] = (), parked: tuple[str, ...] = ()) -> RunTwo:
+        """Store what a relation is built from, side by side where one thing doesn't need the other.
+
+        First the ``sources``, then run 1's relations and the windows of the
+        sources, then run 2's parking tables.
+        """
+        _together((self.c, SOURCE_NAMES[source]) for source in sources)
+        with ThreadPoolExecutor(1) as windows:
+            captured = windows.submit(windows2, self.spark, self.folder, sources)
+            _together((self.prior, name) for name in (*prior, *parked))
+            self._bounds = captured.result().bounds
+        _together((self, name) for name in parked)
+        return self
+
     def window(self, source: str) -> tuple[int, int]:
-        """Start and end of a source's window; the end comes from its stored snapshot."""
-        relation = getattr(self.c, SOURCE_NAMES[source])
-        return capture_windows(control_table(self.spark, self.folder), PIPELINE, {source: relation}).bounds[source]
+        """Start and end of a source's window; the end comes from its snapshot."""
+        if source not in self._bounds:
+            self._bounds |= windows2(self.spark, self.folder, (source,)).bounds
+        return self._bounds[source]
 
     def _changed(self, source: str) -> DataFrame:
         name = SOURCE_NAMES[source]
@@ -151,6 +171,13 @@ class RunTwo(_Relations):
         return self._stored("product_sales", merged)
 
 
+def _together(properties: Iterable[tuple[object, str]]) -> None:
+    """Evaluate cached properties, given as (object, name), at the same time."""
+    tasks = {name: partial(getattr, owner, name) for owner, name in properties}
+    if tasks:
+        concurrently(tasks)
+
+
 def run_one(spark: SparkSession, folder: str) -> RunOne:
     """The full-refresh relations of snapshot 1 at ``RUN_1``."""
     return RunOne(spark, folder, "run_one", conformed1(spark, folder))
@@ -204,6 +231,14 @@ PRODUCT_SUMMARY_SQL = q.RUN_ONE + "SELECT * FROM s1_product_summary"
 # -- run 2 -------------------------------------------------------------------
 
 
+def _with_customer_sales(spark: SparkSession, folder: str) -> RunTwo:
+    return run_two(spark, folder).prepared("sales", "customer", prior=("customer_sales",), parked=("parked_customer",))
+
+
+def _with_product_sales(spark: SparkSession, folder: str) -> RunTwo:
+    return run_two(spark, folder).prepared(*SOURCE_NAMES, prior=("product_sales",), parked=("parked_customer", "parked_product"))
+
+
 def incremental_parked_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer parking after run 2: new misses parked, recovered sales resolved, lost ones reopened."""
     return run_two(spark, folder).parked_customer
@@ -236,32 +271,32 @@ def recovered_product_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def affected_customer_sales_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Sales the customer-sales merge recomputes: changed sales, changed customers, recovered sales."""
-    return run_two(spark, folder).affected_customer_sales
+    return run_two(spark, folder).prepared("sales", "customer", parked=("parked_customer",)).affected_customer_sales
 
 
 def affected_product_sales_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Sales the product-sales merge recomputes, from five triggers."""
-    return run_two(spark, folder).affected_product_sales
+    return run_two(spark, folder).prepared(*SOURCE_NAMES, parked=("parked_customer", "parked_product")).affected_product_sales
 
 
 def incremental_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Customer sales after run 2: affected sales merged, untouched rows keep their load time."""
-    return run_two(spark, folder).customer_sales
+    return _with_customer_sales(spark, folder).customer_sales
 
 
 def incremental_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Product sales after run 2."""
-    return run_two(spark, folder).product_sales
+    return _with_product_sales(spark, folder).product_sales
 
 
 def incremental_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customer summary rebuilt after run 2, stale merged rows included."""
-    return run_two(spark, folder).customer_summary
+    return _with_customer_sales(spark, folder).customer_summary
 
 
 def incremental_product_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Product summary rebuilt after run 2."""
-    return run_two(spark, folder).product_summary
+    return _with_product_sales(spark, folder).product_summary
 
 
 INCREMENTAL_PARKED_CUSTOMER_SQL = q.BOTH_RUNS + "SELECT * FROM s2_parked_customer"
