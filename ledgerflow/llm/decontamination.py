@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.columns import free_names
 from ledgerflow.llm.texts import FOLDED_BYTES, Words, groups, rolling, utf8, windows, word_table
 
 WINDOW = 10
@@ -138,13 +139,15 @@ def hit_words(found: Column) -> Column:
     return F.aggregate(found.runs, F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
 
 
-def without_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:
+def without_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents in which no benchmark window occurs, with their own columns."""
+    (into,) = free_names(docs, "leaks")
     return scan(docs, benchmark, text, into=into).where(F.size(f"{into}.runs") == 0).drop(into)
 
 
-def without_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:
+def without_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """All documents, with every hit run of words, and what stands between them, cut out of the text."""
+    (into,) = free_names(docs, "leaks")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:

@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.columns import free_names
+
 #: Slices that the documents of nearly equal size in one source are dealt to.
 SLICES = 1024
 #: Sizes within a doubling that count as different when documents are ordered.
@@ -40,7 +42,7 @@ def targets(sources: DataFrame, share: float, most: float, size: str = "size", w
     is above. In order of the size that a unit of weight meets, full sources come
     first, so running sums find them all at once. The table has one row for each source.
     """
-    names = dict(zip(("bound", "level"), _free(sources, "bound", "level"), strict=True))
+    names = dict(zip(("bound", "level"), free_names(sources, "bound", "level"), strict=True))
     bound, level = F.col(names["bound"]), F.col(names["level"])
     order = Window.orderBy(F.try_divide(F.col(size), F.col(weight)).asc_nulls_last(), size)
     everything = Window.partitionBy()
@@ -55,7 +57,7 @@ def targets(sources: DataFrame, share: float, most: float, size: str = "size", w
 
 def copies(docs: DataFrame, expected: Column, source: str = "source", size: str = "size", doc_id: str = "doc_id", into: str = "copies", seed: int = 0) -> DataFrame:
     """``docs`` with the number of times each is taken: ``expected`` rounded up or down."""
-    step, part, total, end = _free(docs, "step", "part", "total", "end")
+    step, part, total, end = free_names(docs, "step", "part", "total", "end")
     same_size = F.floor(F.log2(F.greatest(F.coalesce(F.col(size), F.lit(0)), F.lit(0)) + 1) * STEPS)
     place = same_size * SLICES + F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(SLICES))
     rows = docs.withColumn(step, F.coalesce(expected, F.lit(0)).cast(COPIES)).withColumn(part, F.struct(F.col(source).alias("source"), place.alias("place")))
@@ -70,11 +72,3 @@ def copies(docs: DataFrame, expected: Column, source: str = "source", size: str
     taken = F.floor(F.col(end)) - F.floor(F.col(end) - F.col(step))
     return rows.select(*(F.col(f"`{name}`") for name in docs.columns if name != into), taken.cast("long").alias(into))
 
-
-def _free(rows: DataFrame, *names: str) -> list[str]:
-    """Names for helper columns that no column of ``rows`` has."""
-    taken = {name.lower() for name in rows.columns}
-    prefix = "_"
-    while any(prefix + name in taken for name in names):
-        prefix += "_"
-    return [prefix + name for name in names]

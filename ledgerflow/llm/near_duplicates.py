@@ -15,20 +15,22 @@ among all others, block by block, so no list of pairs is made. Exact copies coun
 
 Words have no ASCII white space and A-Z in lower case. A text of one to four
 words is one shingle. A NULL text, or one without words, resembles nothing.
-Rows with equal ids are one document; a row without an id isn't compared.
+A row without an id isn't compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.columns import free_names
 from ledgerflow.llm.components import components
 from ledgerflow.llm.stored import Scratch, flag_table, stored
 from ledgerflow.llm.texts import FOLDED_BYTES, VISIBLE, Words, groups, mixed, rolling, spans, utf8
@@ -169,21 +171,34 @@ def _searcher(wanted, names: list[str]):
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each id: ``class_id``, the least id with that very text, and ``group_id``, the least of its group.
 
-    A group is connected by links of similarity 0.8 or more between classes.
+    A group is connected by links of similarity 0.8 or more between classes. Of an
+    id with several texts, the one with the least class counts.
+    """
+    least = F.min(F.struct("class_id", "group_id"))
+    return grouped_texts(docs, doc_id, text).groupBy("id").agg(least.alias("least")).select(F.col("id").alias(doc_id), "least.*")
+
+
+def grouped_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row for each id and text, the text given by two hashes ``h`` and ``g``.
+
+    ``class_id`` and ``group_id`` are as above, ``n`` counts equal rows, and ``is_first``
+    marks the one text of each group that has its least id.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)
     source = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text")).where("id IS NOT NULL")
-    body = (F.xxhash64("text").alias("h"), F.xxhash64(F.lit(1), "text").alias("g"))
+    body = (value.alias(name) for value, name in zip(_hashes(F.col("text")), "hg", strict=True))
     signed = scratch.stored(source.select("id", *body, _signed("text").alias("s")).select("id", "h", "g", "s.bands", "s.shingles"), "signed")
     alone = F.when(F.col("bands").isNull(), F.col("id"))
-    texts = signed.select("id", "h", "g", alone.alias("alone"))
+    texts = signed.groupBy("id", "h", "g", alone.alias("alone")).agg(F.count("*").alias("n"))
     classes = texts.groupBy("h", "g", "alone").agg(F.min("id").alias("class_id"))
     same = (F.col("t.h") == F.col("c.h")) & (F.col("t.g") == F.col("c.g")) & F.col("t.alone").eqNullSafe(F.col("c.alone"))
-    members = stored(texts.alias("t").join(classes.alias("c"), same).groupBy("id").agg(F.min("class_id").alias("class_id")), "classes")
+    members = stored(texts.alias("t").join(classes.alias("c"), same).select("id", "t.h", "t.g", "n", "t.alone", "class_id"), "classes")
 
-    first = members.where("id = class_id").select("id")
-    every = signed.join(first, "id", "left_semi").select("id", F.explode("bands").alias("band"))
+    # From here on a text's id is its first hash, as an id may have several texts; one row stands for each text.
+    first = members.where("id = class_id AND alone IS NULL").select("id", "h", "g")
+    signed = signed.join(first, ["id", "h", "g"], "left_semi").select(F.col("h").alias("id"), "bands", "shingles")
+    every = signed.select("id", F.explode("bands").alias("band"))
     crowded = every.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
     buckets = scratch.stored(every.join(crowded, "band", "left_semi").distinct(), "buckets")
     wanted = buckets.select("id").distinct()
@@ -214,10 +229,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         if turn == 0 or not found.isEmpty():
             links = found if links is None else links.union(found)
             groups_ = components(links)
-    groups_ = stored(groups_, "groups")
+    known = first.join(groups_.withColumnRenamed("id", "h"), "h")
+    leads = known.groupBy("component").agg(F.min(F.struct("id", "h", "g")).alias("lead"))
+    leads = stored(known.join(leads, "component").select("h", "g", "lead"), "groups")
     scratch.remove()
-    group = F.coalesce("component", "class_id").alias("group_id")
-    return members.join(groups_.withColumnRenamed("id", "class_id"), "class_id", "left").select(F.col("id").alias(doc_id), "class_id", group)
+    lead = F.coalesce("lead", F.struct(F.col("class_id").alias("id"), "h", "g"))
+    rows = members.join(leads, ["h", "g"], "left").withColumn("lead", lead)
+    return rows.select("id", "h", "g", "n", "class_id", F.col("lead.id").alias("group_id"), (F.struct("id", "h", "g") == F.col("lead")).alias("is_first"))
 
 
 def _flagged(table):
@@ -229,6 +247,25 @@ def _flagged(table):
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the one document of each group that has the least id."""
-    dropped = near_duplicates(docs, doc_id, text).where(F.col(f"`{doc_id}`") != F.col("group_id")).select(doc_id)
-    return docs.join(dropped, doc_id, "left_anti")
+    """``docs`` with the one document of each group that has the least id; of equal rows with that id, one stays.
+
+    Rows without an id all stay. A text without words resembles nothing, so only equal rows of it go.
+    """
+    rows = grouped_texts(docs, doc_id, text)
+    own = (F.col(f"`{doc_id}`"), *_hashes(F.col(f"`{text}`")))
+
+    def among(found: DataFrame, how: str) -> DataFrame:
+        names = free_names(kept, "id", "h", "g")
+        found = found.select(*(F.col(name).alias(new) for name, new in zip(("id", "h", "g"), names, strict=True)))
+        return kept.join(found, reduce(Column.__and__, (value == F.col(name) for value, name in zip(own, names, strict=True))), how)
+
+    kept = docs
+    kept = among(rows.where("NOT is_first"), "left_anti")
+    repeated = rows.where("is_first AND n > 1")
+    if repeated.isEmpty():
+        return kept
+    return among(repeated, "left_anti").union(among(repeated, "left_semi").dropDuplicates([doc_id, text]))
+
+
+def _hashes(text: Column) -> tuple[Column, Column]:
+    return F.xxhash64(text), F.xxhash64(F.lit(1), text)

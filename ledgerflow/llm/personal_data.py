@@ -23,12 +23,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.columns import free_names
 from ledgerflow.llm.stored import stored
 
 SPANS = "array<struct<kind: string, start: int, end: int, exact: boolean, votes: string, features: array<string>>>"
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Characters before a span that the context labeler reads.
 CONTEXT = 32
+#: Characters in a block of a text that is redacted.
+BLOCK = 1024
 ROUNDS = 25
 #: Votes on each span: form, gazetteer, context.
 LABELERS = 3
@@ -90,15 +93,25 @@ def proposed(docs: DataFrame, text: str = "text", into: str = "spans") -> DataFr
     return found.drop(*matches.values(), *between.values())
 
 
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array joined with all before it, such as running sums.
+
+    Every pass joins each number with the one so many places before it, and doubles
+    the distance, so the work grows little faster than the array.
+    """
+    known = F.transform(values, lambda x: F.coalesce(x, F.lit(0)))
+
+    def widen(done: Column, distance: Column) -> Column:
+        return F.transform(done, lambda x, place: F.coalesce(join(x, F.get(done, place - distance)), x))
+
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    return F.aggregate(F.transform(passes, lambda k: F.pow(F.lit(2), k).cast("int")), known, widen)
+
+
 def _spans(kind: Kind, matches: Column, between: Column) -> Column:
     """Places follow from the lengths of the matches and of the texts between them."""
-    def place(done: Column, k: Column) -> Column:
-        start = done.at + F.length(F.get(between, k))
-        end = start + F.length(F.get(matches, k))
-        return F.struct(end.alias("at"), F.concat(done.places, F.array(F.struct(start.alias("start"), end.alias("end")))).alias("places"))
-
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("places"))
-    places = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), empty, place, lambda done: done.places)
+    ends = _running(F.transform(matches, lambda match, k: F.length(F.get(between, k)) + F.length(match)), Column.__add__)
+    places = F.zip_with(ends, matches, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end")))
     judged = F.transform(F.arrays_zip(places.alias("place"), matches.alias("value"), F.slice(between, 1, F.size(matches)).alias("before")), lambda x: _judged(kind, x["place"], x["value"], x["before"]))
     return F.when(F.size(matches) > 0, judged).otherwise(F.array().cast(SPANS))
 
@@ -187,15 +200,31 @@ def find(docs: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
     return found.withColumn(into, accepted(classifier(found, into), into))
 
 
-def redacted(docs: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
-    """``docs`` with every accepted span replaced by its kind in brackets."""
-    body = F.col(f"`{text}`")
-
-    def step(done: Column, span: Column) -> Column:
-        kept = F.concat(done.out, F.substring(body, done.at + 1, span.start - done.at), F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
-        return F.when(span.start < done.at, F.struct(done.out.alias("out"), F.greatest(done.at, span.end).alias("at"))).otherwise(F.struct(kept.alias("out"), span.end.alias("at")))
+def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with every accepted span replaced by its kind in brackets.
 
+    Of overlapping spans, the first names the gap.
+    """
+    into, gaps, reached, blocks = free_names(docs, "spans", "gaps", "reached", "blocks")
+    body = F.col(f"`{text}`")
     ordered = F.array_sort(F.transform(into, lambda span: F.struct(span.start.alias("start"), span.end.alias("end"), span.kind.alias("kind"))))
-    rest = lambda done: F.concat(done.out, F.substring(body, done.at + 1, F.length(body)))
-    clean = F.aggregate(ordered, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, rest)
-    return find(docs, text, into).withColumn(text, F.when(F.size(into) > 0, clean).otherwise(body)).drop(into)
+    found = find(docs, text, into).withColumn(gaps, ordered)
+    found = found.withColumn(reached, _running(F.transform(gaps, lambda gap: gap.end), F.greatest))
+    found = found.withColumn(blocks, F.when(F.size(gaps) > 0, F.regexp_extract_all(body, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))))
+
+    def named(gap: Column, k: Column) -> Column:
+        before = F.coalesce(F.get(reached, k - 1), F.lit(0))
+        name = F.concat(F.lit("["), F.upper(gap.kind), F.lit("]"))
+        return F.when(gap.start >= before, F.concat(_part(F.col(blocks), before, gap.start), name)).otherwise("")
+
+    clean = F.concat(F.array_join(F.transform(gaps, named), ""), _part(F.col(blocks), F.element_at(reached, -1), F.length(body)))
+    return found.withColumn(text, F.when(F.size(gaps) > 0, clean).otherwise(body)).drop(into, gaps, reached, blocks)
+
+
+def _part(blocks: Column, start: Column, end: Column) -> Column:
+    """A text's characters from start to end, out of its blocks, so that none are counted from the text's start."""
+    first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+    inner = F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    tail = F.coalesce(F.substring(F.get(blocks, last), F.lit(1), end % BLOCK), F.lit(""))
+    across = F.concat(F.substring(F.get(blocks, first), start % BLOCK + 1, F.lit(BLOCK)), inner, tail)
+    return F.when(start == end, "").when(first == last, F.substring(F.get(blocks, first), start % BLOCK + 1, end - start)).otherwise(across)

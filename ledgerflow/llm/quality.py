@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.columns import free_names
 from ledgerflow.llm.texts import utf8
 
 MEASUREMENTS = (
@@ -160,6 +161,7 @@ def ablation(ledger_rows: DataFrame, policy: Policy, failed: str = "quality.fail
     )
 
 
-def passing(docs: DataFrame, policy: Policy, text: str = "text", into: str = "quality") -> DataFrame:
+def passing(docs: DataFrame, policy: Policy, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``policy`` doesn't reject, with their own columns."""
+    (into,) = free_names(docs, "quality")
     return ledger(docs, text, into).where(~rejected(policy, F.col(f"{into}.failed"))).drop(into)
