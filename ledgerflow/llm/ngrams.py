@@ -4,7 +4,7 @@ Texts are read in blocks. A block lists its distinct n-grams as a small trie and
 sends each shard the subtries of that shard's first words, with counts from the
 texts to learn from. A shard joins all blocks' subtries into its trie: levels of
 successors, sorted within their context, behind Elias-Fano coded pointers, with
-smoothed probabilities quantised to one byte, in a memory-mapped file. It then
+smoothed probabilities quantised to two bytes, in a memory-mapped file. It then
 looks up every block's n-grams by searching each word among its context's
 successors, and answers in the block's own order, so no n-gram travels back.
 
@@ -35,8 +35,9 @@ ORDER = 3
 BLOCK_BYTES, SHARD_TOKENS = 4 << 20, 2_000_000
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
-#: Quantised probabilities: 12 steps for each halving; the last code is no probability.
-FINE, NONE = 12, 255
+#: Quantised probabilities: 12 steps for each halving, down to any that a count can give; the last code is no probability.
+CODE = np.uint16
+FINE, NONE = 12, np.iinfo(CODE).max
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -51,7 +52,7 @@ def unpacked(value: bytes, kind) -> np.ndarray:
 
 
 def quantised(chances: np.ndarray) -> np.ndarray:
-    codes = np.full(len(chances), NONE, np.uint8)
+    codes = np.full(len(chances), NONE, CODE)
     some = chances > 0
     codes[some] = np.minimum(np.rint(-FINE * np.log2(np.minimum(chances[some], 1))), NONE - 1)
     return codes
@@ -276,12 +277,12 @@ def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", te
             every.append(nodes)
         trie = Trie(words, counts, levels)
         places = trie.find_words(words)
-        out = [_split(np.append(trie.counts, 0)[places][every[0]].astype(np.uint32), lengths[0])]
+        out = [_split(np.append(trie.counts, 0)[places][every[0]].astype(np.uint64), lengths[0])]
         for k, (contexts, successors, _) in enumerate(levels, 1):
             _, _, chances, rest = trie.levels[k - 1]
-            out.append(_split(np.append(rest, np.uint8(0))[places][every[k - 1]], lengths[k - 1]))
+            out.append(_split(np.append(rest, CODE(0))[places][every[k - 1]], lengths[k - 1]))
             places = trie.find(k - 1, places[contexts], successors)
-            out.append(_split(np.append(chances, np.uint8(NONE))[places][every[k]], lengths[k]))
+            out.append(_split(np.append(chances, CODE(NONE))[places][every[k]], lengths[k]))
         first = np.arange(table.num_rows) == 0
         sums = [pa.array(np.where(first, value, 0)) for value in (int(trie.counts.sum()) if len(trie.counts) else 0, len(trie.words))]
         return pa.Table.from_arrays([table.column("shard"), table.column("block"), *sums, *(pa.array(part, pa.binary()) for part in out)], names=told.names)
@@ -300,10 +301,10 @@ def log_probabilities(docs: DataFrame, learn: Column, doc_id: str = "doc_id", te
             for row in batch.to_pylist():
                 block = _read(row, n_shards, order)
                 join = lambda name, kind: np.concatenate([unpacked(part[name], kind) for part in row["told"]])
-                counts = join("found", np.uint32)[block.nodes[0]]
+                counts = join("found", np.uint64)[block.nodes[0]].astype(np.int64)
                 chance = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * v) / max(n, 1) if n else np.ones(len(counts))
                 for k in range(1, order):  # from the shortest context to the longest
-                    rest, chances = CHANCES[join(f"rest{k}", np.uint8)], CHANCES[join(f"chances{k}", np.uint8)]
+                    rest, chances = CHANCES[join(f"rest{k}", CODE)], CHANCES[join(f"chances{k}", CODE)]
                     starts = np.flatnonzero(block.nodes[k] >= 0)
                     chance[starts + k] = chances[block.nodes[k][starts]] + rest[block.nodes[k - 1][starts]] * chance[starts + k]
                 base = np.log10((counts + 1.0) / (n + v + 1.0))

@@ -51,6 +51,17 @@ def test_quality_measures_and_ablation(docs, nothing):
     assert quality.passing(nothing, quality.STANDARD).count() == 0
 
 
+def test_chances_after_a_word_with_very_many_successors():
+    n = 1_000_000
+    words = np.arange(n + 1, dtype=np.uint64)  # the first is followed once by each other one
+    counts = np.append(6e9, np.ones(n))
+    trie = ngrams.Trie(words, counts, [(np.zeros(n, np.int64), np.arange(1, n + 1, dtype=np.uint32), np.ones(n))])
+    _, _, chances, rest = trie.levels[0]
+    assert ngrams.CHANCES[chances].sum() == pytest.approx(1 - ngrams.DISCOUNT, rel=0.03)
+    assert ngrams.CHANCES[rest[0]] == pytest.approx(ngrams.DISCOUNT, rel=0.03)
+    assert trie.counts[0] == 6_000_000_000
+
+
 def test_ngram_scores_sum_to_one_and_beat_single_words(docs, nothing):
     scored = {row.doc_id: row for row in ngrams.log_probabilities(docs, F.col("doc_id") != 5).collect()}
     assert scored[1].n_tokens == scored[2].n_tokens == scored[3].n_tokens == 1
