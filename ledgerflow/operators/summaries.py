@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import ts_literal
-from ledgerflow.schemas import TOTAL_AMOUNT
+from ledgerflow.schemas import LINE_AMOUNT, TOTAL_AMOUNT
 
 
 def _summarise(df: DataFrame, key: str, descriptive: list[str], run_ts) -> DataFrame:
@@ -80,3 +80,35 @@ def regional_sales(product_sales: DataFrame, stores: DataFrame, regions: DataFra
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.sum("sales_amount").cast("decimal(38,2)").alias("total_sales_amount"),
     )
+
+
+def restated_months(before: DataFrame, merged: DataFrame, parked_before: DataFrame) -> DataFrame:
+    """How far a run's merged rows changed each month's revenue, and why.
+
+    ``before`` is the enriched table before the run and ``merged`` what the run
+    put into it, so the work grows with the changes.  The cause is 'changed' for
+    sales that the table held before, 'recovered' for those that were parked and
+    'new' for others.  A sale that moved to another month counts in both.
+    """
+    keys = merged.select("sales_id")
+    month = F.trunc("sales_date", "month")
+    old = before.join(keys, "sales_id", "left_semi").select(
+        "sales_id", F.struct(month.alias("month"), F.col("sales_amount").alias("amount")).alias("_old"))
+    parked = parked_before.join(keys, "sales_id", "left_semi").select("sales_id", F.lit("recovered").alias("_parked")).distinct()
+    new = merged.select("sales_id", F.struct(month.alias("month"), F.col("sales_amount").alias("amount")).alias("_new"))
+    rows = new.join(old, "sales_id", "left").join(parked, "sales_id", "left").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    known = F.col("_old").isNotNull()
+
+    def entry(in_month, amount):
+        return F.struct(in_month.alias("sales_month"), amount.cast("decimal(38,2)").alias("amount"))
+
+    def or_zero(amount):
+        return F.coalesce(F.col(amount), F.lit(0).cast(LINE_AMOUNT))
+
+    gained, lost = or_zero("_new.amount"), or_zero("_old.amount")
+    moved = known & ~F.col("_old.month").eqNullSafe(F.col("_new.month"))
+    entries = F.when(moved, F.array(entry(F.col("_new.month"), gained), entry(F.col("_old.month"), -lost))).otherwise(
+        F.array(entry(F.col("_new.month"), gained - lost)))
+    cause = F.when(known, "changed").otherwise(F.coalesce("_parked", F.lit("new")))
+    return rows.select(cause.alias("cause"), F.inline(entries)).groupBy("sales_month", "cause").agg(
+        F.count(F.lit(1)).alias("sale_lines"), F.sum("amount").cast("decimal(38,2)").alias("amount_change"))

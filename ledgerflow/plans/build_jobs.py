@@ -13,7 +13,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerflow.functions import ts_literal
 from ledgerflow.operators.changes import affected_keys, dimension_impact, keys_in_window, recovered_keys
 from ledgerflow.operators.enrich import (
     customer_sales_full as build_customer_sales,
@@ -25,6 +27,7 @@ from ledgerflow.operators.parking import park_missing_customer as park_customer
 from ledgerflow.operators.parking import park_missing_product as park_product
 from ledgerflow.operators.summaries import customer_summary as summarise_customers
 from ledgerflow.operators.summaries import product_summary as summarise_products
+from ledgerflow.operators.summaries import restated_months
 from ledgerflow.plans import sql_fragments as q
 from ledgerflow.plans.inputs import KEYS, RUN_1, RUN_2, conformed1, conformed2, windows2
 from ledgerflow.plans.runs import SOURCE_NAMES, Conformed, concurrently, store_relation
@@ -299,6 +302,26 @@ def incremental_product_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _with_product_sales(spark, folder).product_summary
 
 
+def restated_months_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that run 2 restated in customer sales, by month and cause."""
+    run = _with_customer_sales(spark, folder)
+    merged = run.customer_sales.where(F.col("loaded_at") == ts_literal(RUN_2))
+    return restated_months(run.prior.customer_sales, merged, run.prior.parked_customer)
+
+
+RESTATED_MONTHS_REPORT_SQL = q.BOTH_RUNS + """, compared AS (
+  SELECT o.sales_id IS NOT NULL AS known, n.sales_id IN (SELECT sales_id FROM s1_parked_customer) AS parked,
+    CAST(date_trunc('month', n.sales_date) AS DATE) AS new_month, CAST(date_trunc('month', o.sales_date) AS DATE) AS old_month,
+    n.sales_amount AS new_amount, o.sales_amount AS old_amount
+  FROM s2_customer_sales n LEFT JOIN s1_customer_sales o ON o.sales_id = n.sales_id),
+restated AS (SELECT *, CASE WHEN known THEN 'changed' WHEN parked THEN 'recovered' ELSE 'new' END AS cause FROM compared
+  WHERE NOT known OR new_month IS DISTINCT FROM old_month OR new_amount IS DISTINCT FROM old_amount),
+entries AS (
+  SELECT new_month AS sales_month, cause, coalesce(new_amount, 0) - CASE WHEN known AND new_month IS NOT DISTINCT FROM old_month THEN coalesce(old_amount, 0) ELSE 0 END AS change FROM restated
+  UNION ALL
+  SELECT old_month, cause, -coalesce(old_amount, 0) FROM restated WHERE known AND new_month IS DISTINCT FROM old_month)
+SELECT sales_month, cause, count(*) AS sale_lines, CAST(sum(change) AS DECIMAL(38,2)) AS amount_change FROM entries GROUP BY ALL"""
+
 INCREMENTAL_PARKED_CUSTOMER_SQL = q.BOTH_RUNS + "SELECT * FROM s2_parked_customer"
 INCREMENTAL_PARKED_PRODUCT_SQL = q.BOTH_RUNS + "SELECT * FROM s2_parked_product"
 CUSTOMER_DIMENSION_IMPACT_SQL = q.BOTH_RUNS + "SELECT sales_id FROM cust_impact"

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.operators.history import sales_by_past_region, version_history
 from ledgerflow.operators.quarantine import examined, held_back, usable
 from ledgerflow.operators.summaries import regional_sales
 from ledgerflow.plans import sql_fragments as q
 from ledgerflow.plans.build_jobs import run_two
-from ledgerflow.plans.inputs import PIPELINE, RUN_1, snapshot1
+from ledgerflow.plans.inputs import PIPELINE, RUN_1, current_state, snapshot1
 from ledgerflow.plans.runs import STORED, SalesPipeline, conform
 from ledgerflow.session import configure, new_work_dir
 from ledgerflow.sources.catalog import namespace, publish_table
-from ledgerflow.sources.tables import read_table, write_table
+from ledgerflow.sources.tables import read_source, read_table, write_table
 
 # Descriptions published with each relation: (layer, table description, column descriptions).
 RELATION_DOCS = {
@@ -46,6 +47,9 @@ RELATION_DOCS = {
     "regional_sales": ("marts", "Monthly sales by country, region of the store and product category.", {
         "sales_month": "First day of the month.", "category": "Lower case, without outer white space.",
         "sale_lines": "Number of sales."}),
+    "customer_history": ("intermediate", "Every version of each customer with the period in which it was valid.", {
+        "valid_from": "When the version began; NULL for the first one.",
+        "valid_to": "When the next version began; NULL for the newest one."}),
 }
 
 
@@ -94,6 +98,26 @@ LEFT JOIN store_source t ON t.store_id = s.store_id LEFT JOIN region_source r ON
 GROUP BY ALL"""
 
 
+def region_sales_as_sold(spark: SparkSession, folder: str, target: str = "analytics") -> DataFrame:
+    """Monthly sales by the region that each customer belonged to when they bought, over the published customer history."""
+    sources = snapshot1(spark, folder)
+    history = version_history(sources.customers, read_source(spark, folder, "customers", batch=True), key="customer_id")
+    return sales_by_past_region(current_state(spark, folder, "sales"), publish_relation("customer_history", history, target), sources.regions)
+
+
+REGION_SALES_AS_SOLD_SQL = f"""WITH {q.SNAPSHOT2},
+versions AS (SELECT * FROM customer_source UNION ALL SELECT {q.CUSTOMER_COLS} FROM customer_updates),
+counted AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY customer_id, source_updated_at ORDER BY
+  {", ".join(f"{c} DESC NULLS LAST" for c in schemas.CUSTOMERS.names if c not in ("customer_id", "source_updated_at"))}) = 1),
+numbered AS (SELECT row_number() OVER () AS line, * FROM s2_sales),
+placed AS (SELECT s.*, c.region_id, s.sales_date IS NULL OR coalesce(c.source_updated_at < CAST(s.sales_date + 1 AS TIMESTAMPTZ), false) AS known_then,
+    c.source_updated_at AS stamp FROM numbered s JOIN counted c ON c.customer_id = s.customer_id
+  QUALIFY row_number() OVER (PARTITION BY s.line ORDER BY known_then DESC, CASE WHEN known_then THEN stamp END DESC NULLS LAST, stamp NULLS FIRST) = 1)
+SELECT CAST(date_trunc('month', p.sales_date) AS DATE) AS sales_month, p.region_id, r.region_name, count(*) AS sale_lines,
+  CAST(sum(CAST(quantity AS DECIMAL(18,0)) * unit_price - discount_amount) AS DECIMAL(38,2)) AS total_sales_amount
+FROM placed p LEFT JOIN region_source r ON r.region_id = p.region_id GROUP BY ALL"""
+
+
 def clean_baseline_build(spark: SparkSession, folder: str, target: str = "baseline") -> DataFrame:
     """A first baseline that passes every check: unusable source rows are held back, the rest is built and published.
 

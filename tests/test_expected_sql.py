@@ -32,6 +32,7 @@ PAIRS = [
     (publishing.clean_baseline_build, publishing.CLEAN_BASELINE_BUILD_SQL),
     (run_jobs.backfill_missed_sales, run_jobs.BACKFILL_MISSED_SALES_SQL),
     (publishing.regional_sales_report, publishing.REGIONAL_SALES_REPORT_SQL),
+    (publishing.region_sales_as_sold, publishing.REGION_SALES_AS_SOLD_SQL),
 ] + [
     (getattr(build_jobs, n[:-4].lower()), getattr(build_jobs, n)) for n in dir(build_jobs) if n.endswith("_SQL")
 ] + [
