@@ -112,3 +112,24 @@ def stack_batches(*dfs: DataFrame) -> DataFrame:
 def affected_keys(*key_sets: DataFrame, key: str = "sales_id") -> DataFrame:
     """Union without repeats of several one-column key sets."""
     return stack_batches(*[k.select(key) for k in key_sets]).distinct()
+
+
+def row_changes(current: DataFrame, wanted: DataFrame, key: str, ignore: tuple[str, ...] = ()) -> DataFrame:
+    """What turns ``current`` into ``wanted``: the rows to write with ``change_type`` 'added', 'changed' or 'removed'.
+
+    Rows that are equal in every column outside ``ignore`` are left out; NULL
+    equals NULL.  A removed row has only its key.  Both tables need unique keys.
+    """
+    old = current.select(F.col(key).alias("_key"), F.struct(*current.columns).alias("_old"))
+    new = wanted.select(key, F.struct(*wanted.columns).alias("_new"))
+    joined = new.join(old, F.col(key) == F.col("_key"), "full_outer")
+    same = reduce(lambda a, b: a & b, [F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")) for c in wanted.columns if c not in (key, *ignore)])
+    kind = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~same, "changed")
+    return joined.select(F.coalesce(key, "_key").alias(key), *[F.col(f"_new.{c}").alias(c) for c in wanted.columns if c != key],
+                         kind.alias("change_type")).where(F.col("change_type").isNotNull())
+
+
+def apply_changes(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``current`` with the rows of ``row_changes`` put in place."""
+    kept = current.join(changes.select(key), key, "left_anti")
+    return kept.unionByName(changes.where("change_type <> 'removed'").select(*current.columns))

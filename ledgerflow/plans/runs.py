@@ -1,4 +1,4 @@
-"""The incremental sales pipeline: full refresh, incremental run, backfill, repair and audit.
+"""The incremental sales pipeline: full refresh, incremental run, backfill, repair, resync and audit.
 
 Storage is a folder convention over Parquet, with no table format:
 
@@ -10,6 +10,8 @@ Storage is a folder convention over Parquet, with no table format:
 ``<root>/batches/<relation>/run_id=<id>/attempt=<n>``
     the rows an incremental run merged into an enriched table.  A merge writes
     only these; readers put them over the last whole table.
+``<root>/changes/<relation>/run_id=<id>/attempt=<n>``
+    the rows that a resync added, changed or removed.
 ``<root>/checks/...`` and ``<root>/audit/...``
     the verdict of every declared check, and the audit row, of one attempt.
 ``<root>/control/run_id=<id>/attempt=<n>``
@@ -43,11 +45,13 @@ from ledgerflow import schemas
 from ledgerflow.functions import micros, ts_literal
 from ledgerflow.operators.changes import (
     affected_keys,
+    apply_changes,
     dimension_impact,
     guard_unique_key,
     keys_in_window,
     latest_versions,
     recovered_keys,
+    row_changes,
     stack_batches,
     upsert,
 )
@@ -75,6 +79,7 @@ from ledgerflow.sources.tables import SourceSet, publish_view, read_table, write
 STORED = ("parked_customer", "parked_product", "customer_sales", "product_sales", "customer_summary",
           "product_summary")
 MERGED = ("customer_sales", "product_sales")
+PARKED = ("parked_customer", "parked_product")
 STORED_SCHEMAS = {
     "parked_customer": schemas.PARKED,
     "parked_product": schemas.PARKED,
@@ -509,6 +514,66 @@ class SalesPipeline:
         pending = self.pending_run()
         return None if pending is None else self.incremental(sources, pending[1], control)
 
+    def resync(self, sources: SourceSet, run_ts, require_checks: bool = True) -> RunResult:
+        """Bring the stored tables in line with the sources after sales were deleted there or lost a lookup.
+
+        Afterwards the enriched tables hold what a full refresh would build, but
+        rows that were right keep their ``loaded_at``, and the parking tables
+        lose only the rows of deleted sales, so their history stays.  Both
+        summaries are rebuilt and the suite runs.  Windows play no part and no
+        watermark moves.  ``changes`` tells what was done.  A resync that
+        stopped midway is repeated with the same run time.
+        """
+        us = run_ts if isinstance(run_ts, int) else micros(run_ts)
+        run_id = run_id_for(us)
+        prior = self.latest_run(before=run_id)
+        if prior is None:
+            raise RuntimeError("no published run before this time: run a full refresh first")
+        if self.latest_run() > run_id or self.attempts("audit", run_id):
+            raise ValueError(f"run time {run_ts!r} is not later than the last run's")
+        c = conform(sources)
+        self.expose_views(c)
+        rebuilt = {
+            "customer_sales": lambda: customer_sales_full(c.sales, c.customers, us),
+            "product_sales": lambda: product_sales_full(c.sales, c.customers, c.products, us),
+        }
+
+        def correct(rel: str) -> DataFrame:
+            current = self.read_output(rel, prior)
+            if rel in rebuilt:
+                found = row_changes(current, rebuilt[rel](), "sales_id", ignore=("loaded_at",))
+            else:
+                still_there = c.sales.select("sales_id").join(current.select("sales_id"), "sales_id", "left_semi")
+                gone = current.join(still_there, "sales_id", "left_anti")
+                found = gone.select("sales_id", F.lit("removed").alias("change_type"))
+            path = self._path(f"changes/{rel}", run_id)
+            write_table(found, path, mode="overwrite")
+            stored = read_table(self.spark, path, found.schema)
+            if rel not in rebuilt:
+                return self._store(rel, current.join(stored, "sales_id", "left_anti"), run_id)
+            return self._store(rel, apply_changes(current, stored, "sales_id"), run_id)
+
+        tables = concurrently({rel: (lambda rel=rel: correct(rel)) for rel in (*PARKED, *MERGED)})
+        tables |= self.rebuild_summaries(tables, run_id, us)
+        checks = self.check(sources, c, tables, run_id)
+        failed = [r["check_name"] for r in checks.where("status = 'fail'").select("check_name").collect()]
+        counts = {(r["relation"], r["change_type"]): r["count"] for r in self.changes(run_id).groupBy("relation", "change_type").count().collect()}
+        if not failed or not require_checks:
+            self.publish(self.control(prior), run_id)
+        added, changed = (sum(counts.get((rel, kind), 0) for rel in MERGED) for kind in ("added", "changed"))
+        self.write_audit(run_id, us, not failed, added, changed, {rel: tables[rel] for rel in PARKED}, failed)
+        rel = self._relation_counts([(r, tables[r], sum(n for (of, _), n in counts.items() if of == r) if r in (*PARKED, *MERGED) else None) for r in STORED])
+        return RunResult(run_id, us, rel, checks, not failed, None, failed)
+
+    def changes(self, run_id: str) -> DataFrame:
+        """Each row that a resync added, changed or removed, with its amount as stored afterwards."""
+        parts = []
+        for rel in (*PARKED, *MERGED):
+            rows = read_table(self.spark, self._path(f"changes/{rel}", *self.attempts(f"changes/{rel}", run_id)[-1]))
+            amount = F.col("sales_amount") if rel in MERGED else F.lit(None).cast(schemas.LINE_AMOUNT)
+            parts.append(rows.select(F.lit(rel).alias("relation"), "sales_id", "change_type", amount.alias("sales_amount")))
+        return stack_batches(*parts)
+
     def mark_finished(self, run_id: str) -> None:
         """Record that a run published and was audited, so it is never resumed."""
         marker = self.spark.range(1).select(F.lit(run_id).alias("finished_run"))
