@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.license_files import full_texts
 from ledgerflow.llm.texts import utf8
 
 
@@ -114,7 +115,7 @@ def words(text: str) -> list[str]:
 @lru_cache(maxsize=1)
 def _compressors() -> tuple[zstandard.ZstdCompressor, dict[str, tuple[zstandard.ZstdCompressor, list[str]]]]:
     def with_notice(notice: str) -> zstandard.ZstdCompressor:
-        known = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known = zstandard.ZstdCompressionDict(notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
 
     alone = zstandard.ZstdCompressor(level=9, write_content_size=False)
@@ -171,10 +172,10 @@ def identify(passage: str, complete: bool = False) -> tuple[str, float, list[str
     alone, notices = _compressors()
     if not own or (1 - DIFFERENT) * len(own) > max(len(notice) for _, notice in notices.values()):
         return None
-    raw = passage.encode()
+    raw = passage.lower().encode()
     size = len(alone.compress(raw))
     ranked = sorted(((size - len(notice.compress(raw))) / size, name) for name, (notice, _) in notices.items())[::-1]
-    best = None
+    best, tied = None, False
     for saved, name in ranked[:RANKED]:
         notice = notices[name][1]
         known = set(notice)
@@ -190,13 +191,25 @@ def identify(passage: str, complete: bool = False) -> tuple[str, float, list[str
         else:
             shown = by_name or "reserved" in known.intersection(own) or max((piece.size for piece in pieces), default=0) >= PIECE
         rank = (len(differences), len(pieces), -saved)
-        if shown and len(differences) <= DIFFERENT * len(own) and (best is None or rank < best[0]):
-            best = (rank, (name, saved, differences))
-    return best and best[1]
+        if shown and len(differences) <= DIFFERENT * len(own):
+            tied = best is not None and rank[:2] == best[0][:2] or tied and rank[:2] > best[0][:2]
+            if best is None or rank < best[0]:
+                best = (rank, (name, saved, differences))
+    return None if tied else best and best[1]
 
 
 def find(text: bytes) -> Iterator[tuple[int, int, tuple[str, float, list[str]]]]:
-    """First and last byte of each notice, and what ``identify`` says of it."""
+    """First and last byte of each full licence and of each notice outside them, and what is said of it."""
+    done = 0
+    for start, end, licence in [*full_texts(text), (len(text), len(text), None)]:
+        for first, last, notice in _notices_in(text[done:start]):
+            yield done + first, done + last, notice
+        if licence:
+            yield start, end, licence
+        done = end
+
+
+def _notices_in(text: bytes) -> Iterator[tuple[int, int, tuple[str, float, list[str]]]]:
     for units in passages(text):
         start, end = units[0][0], units[-1][1]
         whole = identify(text[start:end].decode(errors="replace"))
