@@ -6,14 +6,16 @@ values, business rules, parking state) are fused into a single aggregation
 with one ``count_if`` per check, so each relation is scanned once for all of
 them.  Uniqueness checks are keyed aggregations with map-side partial counts,
 relationship checks are anti joins, and reconciliations are full outer joins.
-Nothing but the final counts reaches the driver.
+Nothing but the final counts reaches the driver.  The row-level checks of a
+relation that is about to be written can be counted by that write itself, see
+``observe_checks``, so that the stored table isn't read for them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -313,23 +315,45 @@ def _relationship_counts(tables: dict, checks: list[tuple[int, Check]]) -> DataF
     return orphans.groupBy("pos").agg(F.count(F.lit(1)).cast("long").alias("failures"))
 
 
-def run_checks(tables: dict, suite: list[Check]) -> DataFrame:
+def observe_checks(df: DataFrame, relation: str, suite: list[Check], observation: Observation) -> DataFrame:
+    """``df`` unchanged, but whose next action counts the violations of its row-level checks.
+
+    Put it directly before the write.  Spark adds up observed counts once for
+    each task of an action's last stage, but again when a lost executor makes
+    it repeat a stage before a shuffle.
+    """
+    counts = [F.count_if(row_violation(c)).alias(f"c{i}") for i, c in enumerate(suite) if c.kind in ROW_KINDS and c.relation == relation]
+    return df.observe(observation, *counts) if counts else df
+
+
+def observed_failures(relation: str, suite: list[Check], observation: Observation) -> dict[Check, int]:
+    """What ``observe_checks`` counted, once the write is done; checks without a count are left out."""
+    observed = [(f"c{i}", c) for i, c in enumerate(suite) if c.kind in ROW_KINDS and c.relation == relation]
+    counts = observation.get if observed else {}
+    return {check: counts[name] for name, check in observed if counts.get(name) is not None}
+
+
+def run_checks(tables: dict, suite: list[Check], known: dict[Check, int] | None = None) -> DataFrame:
     """One ``(check_name, status, failures)`` row per check, in suite order.
 
     Row-level checks of one relation share a single aggregation; all
     uniqueness checks share one keyed aggregation; all relationship checks
     share one anti join; each reconciliation is one full outer join.  Every
     count is computed by Spark and the verdicts are stacked into one
-    DataFrame.
+    DataFrame.  Failures that are ``known`` from ``observed_failures`` are
+    taken as they are.
     """
+    known = known or {}
     spark = next(iter(tables.values())).sparkSession
     if not suite:
         return spark.createDataFrame([], "check_name string, status string, failures bigint")
-    names = spark.createDataFrame([(i, c.name) for i, c in enumerate(suite)], "pos int, check_name string")
-    parts = []
+    names = spark.createDataFrame([(i, c.name, known.get(c)) for i, c in enumerate(suite)], "pos int, check_name string, known bigint")
+    parts = [spark.createDataFrame([], "pos int, failures bigint")] if all(c in known for c in suite) else []
     by_relation: dict[str, list[tuple[int, Check]]] = {}
     uniques, relationships = [], []
     for i, chk in enumerate(suite):
+        if chk in known:
+            continue
         if chk.kind in ROW_KINDS:
             by_relation.setdefault(chk.relation, []).append((i, chk))
         elif chk.kind == "unique":
@@ -354,7 +378,7 @@ def run_checks(tables: dict, suite: list[Check]) -> DataFrame:
     # Uniqueness and relationship counts have no row for a passing check; the
     # suite list (one row per check, a size fixed by the suite) fills them in.
     out = F.broadcast(names).join(counts, "pos", "left")
-    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
+    failures = F.coalesce("known", "failures", F.lit(0)).cast("long")
     return out.select(
         "pos",
         "check_name",

@@ -64,7 +64,7 @@ from ledgerflow.operators.enrich import (
 )
 from ledgerflow.operators.lookups import lookup_status
 from ledgerflow.operators.parking import park_missing_customer, park_missing_product
-from ledgerflow.operators.quality import declared_suite, run_checks
+from ledgerflow.operators.quality import declared_suite, observe_checks, observed_failures, run_checks
 from ledgerflow.operators.summaries import customer_summary, product_summary
 from ledgerflow.operators.watermarks import (
     Windows,
@@ -167,6 +167,8 @@ class SalesPipeline:
         self.root = root.rstrip("/")
         self.pipeline = pipeline
         self.suite = suite if suite is not None else declared_suite()
+        #: The last table written of each relation, and the failures counted by that write.
+        self._counted: dict[str, tuple[DataFrame, dict]] = {}
 
     # -- paths and published state ---------------------------------------
 
@@ -253,7 +255,11 @@ class SalesPipeline:
     # -- steps -------------------------------------------------------------
 
     def _store(self, relation: str, df: DataFrame, run_id: str) -> DataFrame:
-        return store_relation(df, relation, self._path(f"tables/{relation}", run_id))
+        obs = Observation(f"checks_{relation}_{run_id}")
+        observed = observe_checks(df.select(*STORED_SCHEMAS[relation].fieldNames()), relation, self.suite, obs)
+        stored = store_relation(observed, relation, self._path(f"tables/{relation}", run_id))
+        self._counted[relation] = stored, observed_failures(relation, self.suite, obs)
+        return stored
 
     def save_windows(self, windows: Windows, run_ts: int, run_id: str) -> None:
         frame = windows.frame(self.spark).withColumn("run_ts", ts_literal(run_ts)).withColumn("by_hand", F.lit(windows.by_hand))
@@ -374,7 +380,10 @@ class SalesPipeline:
         })
 
     def check(self, sources: SourceSet, conformed: Conformed, stored: dict, run_id: str) -> DataFrame:
-        """Run the declared suite over sources and every built relation; save and return the verdicts."""
+        """Run the declared suite over sources and every built relation; save and return the verdicts.
+
+        Row-level checks of a table that this run wrote as a whole were counted by its write.
+        """
         tables = {
             "sales_source": sources.sales,
             "customer_source": sources.customers,
@@ -387,8 +396,12 @@ class SalesPipeline:
             "status": conformed.status,
             **stored,
         }
+        known = {}
+        for relation, (written, failures) in self._counted.items():
+            if stored.get(relation) is written:
+                known.update(failures)
         path = self._path("checks", run_id)
-        write_table(run_checks(tables, self.suite).coalesce(1), path, mode="overwrite")
+        write_table(run_checks(tables, self.suite, known).coalesce(1), path, mode="overwrite")
         return self.spark.read.parquet(path)
 
     def publish(self, control: DataFrame, run_id: str) -> None:
