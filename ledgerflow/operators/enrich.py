@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import full_name, sales_amount, ts_literal
 from ledgerflow.operators.changes import restrict_to_keys, upsert
-from ledgerflow.operators.lookups import attach_product, lookup_status, valid_sales
+from ledgerflow.operators.lookups import attach_product, lookup_status, valid_sales, with_known_key
 from ledgerflow.schemas import CUSTOMER_SALES, PRODUCT_SALES
 
 
@@ -38,17 +38,16 @@ def customer_sales_rows(status: DataFrame, run_ts: datetime | str | int) -> Data
 
 
 def product_sales_rows(sales: DataFrame, customers: DataFrame, products: DataFrame,
-                       run_ts: datetime | str | int) -> DataFrame:
+                       run_ts: datetime | str | int, among: DataFrame | None = None) -> DataFrame:
     """Product-sales rows: sales whose customer and product both exist, with product name and category.
 
     The amount uses the sale's own price, never the product's list price.
     Customer existence is an inner join on the key alone, so, like the status
     relation, a repeated customer key repeats the sale; the product join both
-    checks existence and brings the attributes.
+    checks existence and brings the attributes.  ``among`` may be a larger table
+    that ``sales`` was taken from, see ``with_known_key``.
     """
-    cust_keys = customers.select(F.col("customer_id").alias("_c_key"))
-    with_customer = sales.join(cust_keys, F.col("customer_id") == F.col("_c_key"), "inner").drop("_c_key")
-    return attach_product(with_customer, products).select(
+    return attach_product(with_known_key(sales, customers, "customer_id", among), products).select(
         "sales_id",
         "order_number",
         "product_id",
@@ -95,7 +94,7 @@ def customer_sales_batch(sales: DataFrame, customers: DataFrame, affected_keys:
 def product_sales_batch(sales: DataFrame, customers: DataFrame, products: DataFrame,
                         affected_keys: DataFrame, run_ts: datetime | str | int) -> DataFrame:
     """The product-sales merge batch: affected sales whose customer and product both exist now."""
-    return product_sales_rows(restrict_to_keys(sales, affected_keys, "sales_id"), customers, products, run_ts)
+    return product_sales_rows(restrict_to_keys(sales, affected_keys, "sales_id"), customers, products, run_ts, among=sales)
 
 
 def product_sales_incremental(previous: DataFrame, sales: DataFrame, customers: DataFrame,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import SALES_COLUMNS
+from ledgerflow.session import stored_once
 
 CUSTOMER_ATTRIBUTES = ["customer_code", "first_name", "last_name", "customer_email", "region_id", "customer_is_active"]
 
@@ -50,6 +51,29 @@ def valid_sales(status: DataFrame, require_product: bool = False) -> DataFrame:
     return status.where(cond)
 
 
+def missing_keys(sales: DataFrame, dim: DataFrame, fk: str, dim_key: str | None = None) -> DataFrame:
+    """The distinct ``fk`` values of ``sales`` that no ``dim`` row has, NULL left out."""
+    keys = dim.select(F.col(dim_key or fk).alias(fk))
+    return sales.where(F.col(fk).isNotNull()).select(fk).distinct().join(keys, fk, "left_anti")
+
+
+def with_known_key(sales: DataFrame, dim: DataFrame, fk: str, among: DataFrame | None = None) -> DataFrame:
+    """An inner join of ``sales`` with the ``fk`` values of ``dim`` that leaves most sales where they are.
+
+    Only the exceptions are joined: keys that ``dim`` lacks, which drop their
+    sales, and keys that it has more than once, which repeat them.  They are
+    worked out from the keys alone and written down, so Spark sends them to the
+    sales if they are few.  ``among`` is a table holding all keys of ``sales``,
+    for sales that are costly to compute twice.
+    """
+    lost = missing_keys(sales if among is None else among, dim, fk).select(F.col(fk).alias("_key"), F.lit(False).alias("_found"))
+    counted = dim.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).cast("int").alias("_n")).where("_n > 1")
+    repeated = counted.select(F.col(fk).alias("_key"), F.explode(F.array_repeat(F.lit(True), F.col("_n"))).alias("_found"))
+    exceptions = stored_once(lost.unionByName(repeated), f"exceptions_{fk}")
+    rows = sales.where(F.col(fk).isNotNull()).join(exceptions, F.col(fk) == F.col("_key"), "left")
+    return rows.where(F.coalesce("_found", F.lit(True))).drop("_key", "_found")
+
+
 def attach_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Inner join adding the conformed product name and category."""
     prod = products.select(F.col("product_id").alias("_p_key"), "product_name", "category")

@@ -15,13 +15,14 @@ resolved    missing        update, reopen  kept         false         NULL
 any         sale gone      no, frozen      kept         kept          kept
 ==========  =============  ==============  ===========  ============  ============
 
-The incremental refresh moves only the few sales that matter.  The customer or
-product keys that sales use but the lookup lacks are worked out first, from the
-distinct keys of each task, and written down.  Spark then knows how small they
-and the previous parking table are, sends them to the sales, and keeps the sales
-that miss their lookup or were parked before; where they are too large to send,
-it joins by shuffling as usual.  One full outer join of the kept sales with the
-previous table covers new misses, resolutions, reopenings and frozen rows.
+Every refresh moves only the few sales that matter.  The customer or product
+keys that sales use but the lookup lacks are worked out first, from the distinct
+keys of each task, and written down.  Spark then knows how small they and the
+previous parking table are, sends them to the sales, and keeps the sales that
+miss their lookup or were parked before; where they are too large to send, it
+joins by shuffling as usual.  In an incremental refresh, one full outer join of
+the kept sales with the previous table covers new misses, resolutions,
+reopenings and frozen rows.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import ts_literal
+from ledgerflow.operators.lookups import missing_keys
 from ledgerflow.schemas import MISSING_CUSTOMER_REASON, MISSING_PRODUCT_REASON, PARKED, SALES_COLUMNS
 from ledgerflow.session import stored_once
 
@@ -45,26 +47,20 @@ def flag_missing(sales: DataFrame, dim: DataFrame, fk: str, flag: str, dim_key:
     return out.withColumn(flag, F.col("_dim_key").isNull()).drop("_dim_key")
 
 
-def missing_keys(sales: DataFrame, dim: DataFrame, fk: str, dim_key: str | None = None) -> DataFrame:
-    """The distinct ``fk`` values of ``sales`` that no ``dim`` row has, NULL left out."""
-    keys = dim.select(F.col(dim_key or fk).alias(fk))
-    return sales.where(F.col(fk).isNotNull()).select(fk).distinct().join(keys, fk, "left_anti")
-
-
-def flag_candidates(sales: DataFrame, missing: DataFrame, previous: DataFrame, fk: str, flag: str) -> DataFrame:
+def flag_candidates(sales: DataFrame, missing: DataFrame, previous: DataFrame | None, fk: str, flag: str) -> DataFrame:
     """The sales that are missing their lookup now (``flag``) or were parked before."""
     lost = missing.select(F.col(fk).alias("_lost_key"))
-    parked = previous.select(F.col("sales_id").alias("_parked_id"))
     rows = sales.select(*SALES_COLUMNS).join(lost, F.col(fk) == F.col("_lost_key"), "left")
     rows = rows.withColumn(flag, F.col(fk).isNull() | F.col("_lost_key").isNotNull())
+    if previous is None:
+        return rows.where(flag).drop("_lost_key")
+    parked = previous.select(F.col("sales_id").alias("_parked_id"))
     rows = rows.join(parked, F.col("sales_id") == F.col("_parked_id"), "left")
     return rows.where(F.col(flag) | F.col("_parked_id").isNotNull()).drop("_lost_key", "_parked_id")
 
 
 def _status(sales: DataFrame, dim: DataFrame, previous: DataFrame | None, fk: str, flag: str) -> DataFrame:
-    """The sales that a refresh looks at; a full one looks at all."""
-    if previous is None:
-        return flag_missing(sales, dim, fk, flag)
+    """The sales that a refresh looks at."""
     return flag_candidates(sales, stored_once(missing_keys(sales, dim, fk), flag), previous, fk, flag)
 
 

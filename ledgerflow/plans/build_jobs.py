@@ -28,8 +28,9 @@ from ledgerflow.operators.parking import park_missing_product as park_product
 from ledgerflow.operators.summaries import customer_summary as summarise_customers
 from ledgerflow.operators.summaries import product_summary as summarise_products
 from ledgerflow.operators.summaries import restated_months
+from ledgerflow.operators.watermarks import capture_windows
 from ledgerflow.plans import sql_fragments as q
-from ledgerflow.plans.inputs import KEYS, RUN_1, RUN_2, conformed1, conformed2, windows2
+from ledgerflow.plans.inputs import KEYS, PIPELINE, RUN_1, RUN_2, conformed1, conformed2, control_table
 from ledgerflow.plans.runs import SOURCE_NAMES, Conformed, concurrently, store_relation
 from ledgerflow.session import new_work_dir
 
@@ -94,20 +95,24 @@ class RunTwo(_Relations):
         """Store what a relation is built from, side by side where one thing doesn't need the other.
 
         First the ``sources``, then run 1's relations and the windows of the
-        sources, then run 2's parking tables.
+        stored sources, then run 2's parking tables.
         """
         _together((self.c, SOURCE_NAMES[source]) for source in sources)
         with ThreadPoolExecutor(1) as windows:
-            captured = windows.submit(windows2, self.spark, self.folder, sources)
+            captured = windows.submit(self._captured, sources)
             _together((self.prior, name) for name in (*prior, *parked))
-            self._bounds = captured.result().bounds
+            self._bounds = captured.result()
         _together((self, name) for name in parked)
         return self
 
+    def _captured(self, sources: tuple[str, ...]) -> dict[str, tuple[int, int]]:
+        stored = {source: getattr(self.c, SOURCE_NAMES[source]) for source in sources}
+        return capture_windows(control_table(self.spark, self.folder), PIPELINE, stored).bounds
+
     def window(self, source: str) -> tuple[int, int]:
-        """Start and end of a source's window; the end comes from its snapshot."""
+        """Start and end of a source's window; the end comes from its stored snapshot."""
         if source not in self._bounds:
-            self._bounds |= windows2(self.spark, self.folder, (source,)).bounds
+            self._bounds |= self._captured((source,))
         return self._bounds[source]
 
     def _changed(self, source: str) -> DataFrame:
