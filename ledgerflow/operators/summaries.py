@@ -16,17 +16,18 @@ from ledgerflow.schemas import LINE_AMOUNT, TOTAL_AMOUNT
 
 
 def _summarise(df: DataFrame, key: str, descriptive: list[str], run_ts) -> DataFrame:
-    """Exact lifetime measures per ``key`` in two keyed aggregations.
-
-    The first groups by ``(key, sales_id)`` -- so ``total_orders`` is the
-    number of those groups, an exact distinct count -- and the second by
-    ``key``.  Unlike Spark's rewrite of ``count(DISTINCT)``, no row is
-    duplicated by an Expand before the first shuffle, and both levels
-    aggregate partially before their shuffle, so a hot key is pre-reduced in
-    every task.
+    """Exact lifetime measures per ``key``; no row is shuffled with all its columns.
+
+    Every task adds up its rows by ``key`` before they move, so a hot key
+    arrives as one row from each task.  That counts a repeated sale line more
+    than once; the surplus is found from the keys alone and taken off, which
+    makes ``total_orders`` an exact distinct count.
     """
-    per_line = df.groupBy(key, "sales_id").agg(
+    lines = df.where(F.col("sales_id").isNotNull()).groupBy(key, "sales_id").agg(F.count(F.lit(1)).alias("_n"))
+    surplus = lines.where("_n > 1").groupBy(key).agg(F.sum(1 - F.col("_n")).alias("_lines"))
+    added = df.groupBy(key).agg(
         *[F.max(c).alias(c) for c in descriptive],
+        F.count("sales_id").alias("_lines"),
         F.sum("quantity").alias("_q"),
         F.sum("sales_amount").alias("_a"),
         F.min("sales_date").alias("_f"),
@@ -34,7 +35,7 @@ def _summarise(df: DataFrame, key: str, descriptive: list[str], run_ts) -> DataF
     )
     out = [
         *[F.max(c).alias(c) for c in descriptive],
-        F.count("sales_id").cast("long").alias("total_orders"),
+        F.sum("_lines").cast("long").alias("total_orders"),
         F.sum("_q").cast("long").alias("total_quantity"),
         F.sum("_a").cast(TOTAL_AMOUNT).alias("total_sales_amount"),
         F.min("_f").alias("first_sale_date"),
@@ -42,7 +43,7 @@ def _summarise(df: DataFrame, key: str, descriptive: list[str], run_ts) -> DataF
     ]
     if run_ts is not None:
         out.append(ts_literal(run_ts).alias("updated_at"))
-    return per_line.groupBy(key).agg(*out)
+    return surplus.unionByName(added, allowMissingColumns=True).groupBy(key).agg(*out)
 
 
 def summary_measures(df: DataFrame, key: str) -> DataFrame:

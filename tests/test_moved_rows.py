@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.lookups import with_known_key
 from ledgerflow.operators.parking import park_missing_customer
+from ledgerflow.operators.summaries import customer_summary
 from ledgerflow.session import stored_once
 from ledgerflow.sources.tables import read_raw
 from tests import scenario as sc
 from tests.test_plans import _plan
 
 
+def test_summary_moves_only_keys_of_single_sales(spark):
+    rows = spark.range(6).select(
+        F.when(F.col("id") < 4, 7).cast("long").alias("customer_id"), F.expr("nullif(id div 2, 1)").alias("sales_id"),
+        F.lit("A B").alias("customer_name"), F.lit("a@b.example").alias("customer_email"), F.lit(1).alias("region_id"),
+        F.lit(2).alias("quantity"), F.lit("1.50").cast("decimal(12,2)").alias("sales_amount"), F.to_date(F.lit("2026-03-01")).alias("sales_date"))
+    summary = customer_summary(rows, sc.T1)
+    # Line 0 comes twice, a line without a key counts as none, and sums take in every row.
+    found = {r["customer_id"]: (r["total_orders"], r["total_quantity"], str(r["total_sales_amount"]), r["customer_name"]) for r in summary.collect()}
+    assert found == {7: (1, 8, "6.00", "A B"), None: (1, 4, "3.00", "A B")}
+    by_line = [line for line in _plan(summary).splitlines() if "HashAggregate(keys=[customer_id" in line and ", sales_id" in line.split("]")[0]]
+    assert by_line and not any("max(" in line or "sum(" in line for line in by_line)
+
+
 def test_known_keys_are_joined_without_moving_sales(spark, sf_small):
     sales = spark.createDataFrame([(1, 7), (2, 8), (3, 9), (4, None)], "sales_id long, customer_id long")
     customers = spark.createDataFrame([(7,), (9,), (9,), (None,)], "customer_id long")
