@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.lookups import with_known_key
 from ledgerflow.operators.parking import park_missing_customer
 from ledgerflow.operators.summaries import customer_summary
+from ledgerflow.plans.runs import SalesPipeline
 from ledgerflow.session import stored_once
 from ledgerflow.sources.tables import read_raw
 from tests import scenario as sc
@@ -42,3 +43,13 @@ def test_first_parking_moves_no_sales(spark, sf_small):
         assert "Exchange hashpartitioning" not in _plan(park_missing_customer(sales, customers, None, sc.T1))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_run_reads_each_merged_table_once_and_keeps_nothing(spark, tmp_path, monkeypatch):
+    pipe = SalesPipeline(spark, str(tmp_path), suite=[])
+    pipe.full_refresh(sc.snapshot_1(spark), sc.T1, sc.control(spark))
+    kept = []
+    monkeypatch.setattr(pipe, "_release", lambda release=pipe._release: (kept.extend(df.storageLevel.useDisk for df in pipe._kept), release()))
+    run = pipe.incremental(sc.snapshot_2(spark), sc.T2, control=sc.control(spark))
+    assert kept == [True, True] and not pipe._kept
+    assert "Join" not in _plan(run.relations) and run.relations.count() == 6
