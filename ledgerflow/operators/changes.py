@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import ts_literal
+from ledgerflow.operators.keysets import KeySet
+from ledgerflow.session import stored_once
 
 
 def latest_versions(batch: DataFrame, key: str, stamp: str = "source_updated_at") -> DataFrame:
@@ -35,8 +37,8 @@ def guard_unique_key(batch: DataFrame, key: str) -> DataFrame:
     """Fail the job when a merge batch holds a NULL or repeated key.
 
     The check runs inside the plan: a count over a window partitioned by the
-    key, which leaves the batch hash-partitioned and sorted by the key, the
-    layout the following merge join needs anyway.
+    key.  The window moves every column of ``batch``, so give it just the key of
+    a batch that is written down.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
     counted = batch.withColumn("_key_rows", n)
@@ -47,17 +49,21 @@ def guard_unique_key(batch: DataFrame, key: str) -> DataFrame:
     return counted.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True))).drop("_key_rows")
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str, check: bool = True) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, key: str, check: bool = True, keys: KeySet | None = None) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``key``: matched keys take every batch column, new keys are inserted.
 
     Target rows whose key is not in the batch stay as they are; nothing is
     deleted.  Applying the same batch twice gives the same table.  With
-    ``check`` the batch must have unique, non-NULL keys.
+    ``check`` the batch must have unique, non-NULL keys; it is then written down,
+    so that it is worked out once and only its keys are moved to check them.
+    The target's rows stay where they are, see ``KeySet``; ``keys`` are the
+    batch's, if the caller has them.
     """
     if check:
-        batch = guard_unique_key(batch, key)
+        batch = stored_once(batch, "merge_batch")
+        keys = KeySet(guard_unique_key(batch.select(key), key), key)
     cols = target.columns
-    kept = target.join(batch.select(key), key, "left_anti")
+    kept = (keys or KeySet(batch, key)).lacking(target, key)
     return kept.unionByName(batch.select(*cols))
 
 
@@ -83,25 +89,22 @@ def changed_keys(df: DataFrame, key: str, start, end, stamp: str = "source_updat
     return keys_in_window(df, key, start, end, stamp).distinct()
 
 
-def dimension_impact(sales: DataFrame, changed: DataFrame, fk: str, key: str = "sales_id") -> DataFrame:
+def dimension_impact(sales: DataFrame, changed: DataFrame | KeySet, fk: str, key: str = "sales_id") -> DataFrame:
     """Distinct sale keys, of any age, whose ``fk`` points at a changed dimension key.
 
-    ``changed`` has one column named like ``fk`` and may repeat keys.  A semi
-    join: the changed set is usually small and becomes a broadcast at run time.
-    Without an aggregation between shuffle and join, adaptive execution can
-    split the partition of a hot key.
+    ``changed`` is a set, or has a column named like ``fk`` and may repeat keys.
     """
-    return sales.join(changed.select(fk), fk, "left_semi").select(key).distinct()
+    return KeySet.of(changed, fk).having(sales, fk).select(key).distinct()
 
 
-def recovered_keys(parked: DataFrame, changed: DataFrame, fk: str, key: str = "sales_id") -> DataFrame:
+def recovered_keys(parked: DataFrame, changed: DataFrame | KeySet, fk: str, key: str = "sales_id") -> DataFrame:
     """Parked sales, open or resolved, whose missing lookup changed inside its window."""
-    return parked.join(changed.select(fk), fk, "left_semi").select(key).distinct()
+    return KeySet.of(changed, fk).having(parked, fk).select(key).distinct()
 
 
 def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key is in ``keys`` (a semi join)."""
-    return df.join(keys.select(key), key, "left_semi")
+    return KeySet(keys, key).having(df, key)
 
 
 def stack_batches(*dfs: DataFrame) -> DataFrame:
@@ -131,5 +134,5 @@ def row_changes(current: DataFrame, wanted: DataFrame, key: str, ignore: tuple[s
 
 def apply_changes(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``current`` with the rows of ``row_changes`` put in place."""
-    kept = current.join(changes.select(key), key, "left_anti")
+    kept = KeySet(changes, key).lacking(current, key)
     return kept.unionByName(changes.where("change_type <> 'removed'").select(*current.columns))

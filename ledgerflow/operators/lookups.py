@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.keysets import KeySet
 from ledgerflow.schemas import SALES_COLUMNS
 from ledgerflow.session import stored_once
 
@@ -53,8 +54,7 @@ def valid_sales(status: DataFrame, require_product: bool = False) -> DataFrame:
 
 def missing_keys(sales: DataFrame, dim: DataFrame, fk: str, dim_key: str | None = None) -> DataFrame:
     """The distinct ``fk`` values of ``sales`` that no ``dim`` row has, NULL left out."""
-    keys = dim.select(F.col(dim_key or fk).alias(fk))
-    return sales.where(F.col(fk).isNotNull()).select(fk).distinct().join(keys, fk, "left_anti")
+    return KeySet(dim, dim_key or fk).lacking(sales.where(F.col(fk).isNotNull()).select(fk), fk).distinct()
 
 
 def with_known_key(sales: DataFrame, dim: DataFrame, fk: str, among: DataFrame | None = None) -> DataFrame:

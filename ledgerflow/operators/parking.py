@@ -15,12 +15,10 @@ resolved    missing        update, reopen  kept         false         NULL
 any         sale gone      no, frozen      kept         kept          kept
 ==========  =============  ==============  ===========  ============  ============
 
-Every refresh moves only the few sales that matter.  The customer or product
-keys that sales use but the lookup lacks are worked out first, from the distinct
-keys of each task, and written down.  Spark then knows how small they and the
-previous parking table are, sends them to the sales, and keeps the sales that
-miss their lookup or were parked before; where they are too large to send, it
-joins by shuffling as usual.  In an incremental refresh, one full outer join of
+Every refresh moves only the few sales that matter.  The keys of the lookup and
+of the previous parking table are sent to the sales (see ``KeySet``), which keeps
+those that miss their lookup or were parked before.  In an incremental refresh,
+one full outer join of
 the kept sales with the previous table covers new misses, resolutions,
 reopenings and frozen rows.
 """
@@ -33,9 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import ts_literal
-from ledgerflow.operators.lookups import missing_keys
+from ledgerflow.operators.keysets import KeySet
 from ledgerflow.schemas import MISSING_CUSTOMER_REASON, MISSING_PRODUCT_REASON, PARKED, SALES_COLUMNS
-from ledgerflow.session import stored_once
 
 PARKED_COLUMNS = PARKED.fieldNames()
 
@@ -47,21 +44,13 @@ def flag_missing(sales: DataFrame, dim: DataFrame, fk: str, flag: str, dim_key:
     return out.withColumn(flag, F.col("_dim_key").isNull()).drop("_dim_key")
 
 
-def flag_candidates(sales: DataFrame, missing: DataFrame, previous: DataFrame | None, fk: str, flag: str) -> DataFrame:
+def flag_candidates(sales: DataFrame, dim: DataFrame, previous: DataFrame | None, fk: str, flag: str) -> DataFrame:
     """The sales that are missing their lookup now (``flag``) or were parked before."""
-    lost = missing.select(F.col(fk).alias("_lost_key"))
-    rows = sales.select(*SALES_COLUMNS).join(lost, F.col(fk) == F.col("_lost_key"), "left")
-    rows = rows.withColumn(flag, F.col(fk).isNull() | F.col("_lost_key").isNotNull())
+    rows = KeySet(dim, fk).mark(sales.select(*SALES_COLUMNS), fk, "_found").withColumn(flag, ~F.col("_found")).drop("_found")
     if previous is None:
-        return rows.where(flag).drop("_lost_key")
-    parked = previous.select(F.col("sales_id").alias("_parked_id"))
-    rows = rows.join(parked, F.col("sales_id") == F.col("_parked_id"), "left")
-    return rows.where(F.col(flag) | F.col("_parked_id").isNotNull()).drop("_lost_key", "_parked_id")
-
-
-def _status(sales: DataFrame, dim: DataFrame, previous: DataFrame | None, fk: str, flag: str) -> DataFrame:
-    """The sales that a refresh looks at."""
-    return flag_candidates(sales, stored_once(missing_keys(sales, dim, fk), flag), previous, fk, flag)
+        return rows.where(flag)
+    rows = KeySet(previous, "sales_id").mark(rows, "sales_id", "_parked")
+    return rows.where(F.col(flag) | F.col("_parked")).drop("_parked")
 
 
 def _join_previous(status: DataFrame, previous: DataFrame, flag: str) -> DataFrame:
@@ -131,12 +120,12 @@ def park(status: DataFrame, previous: DataFrame | None, flag: str, reason: str,
 def park_missing_customer(sales: DataFrame, customers: DataFrame, previous: DataFrame | None,
                           run_ts: datetime | str | int, candidate_column: str | None = None) -> DataFrame:
     """Customer parking: sales whose customer is missing; the product plays no part."""
-    status = _status(sales, customers, previous, "customer_id", "is_missing_customer")
+    status = flag_candidates(sales, customers, previous, "customer_id", "is_missing_customer")
     return park(status, previous, "is_missing_customer", MISSING_CUSTOMER_REASON, run_ts, candidate_column)
 
 
 def park_missing_product(sales: DataFrame, products: DataFrame, previous: DataFrame | None,
                          run_ts: datetime | str | int, candidate_column: str | None = None) -> DataFrame:
     """Product parking: sales whose product is missing; the customer plays no part."""
-    status = _status(sales, products, previous, "product_id", "is_missing_product")
+    status = flag_candidates(sales, products, previous, "product_id", "is_missing_product")
     return park(status, previous, "is_missing_product", MISSING_PRODUCT_REASON, run_ts, candidate_column)
