@@ -62,6 +62,7 @@ from ledgerflow.operators.enrich import (
     product_sales_batch,
     product_sales_full,
 )
+from ledgerflow.operators.keysets import KeySet
 from ledgerflow.operators.lookups import lookup_status
 from ledgerflow.operators.parking import park_missing_customer, park_missing_product
 from ledgerflow.operators.quality import declared_suite, observe_checks, observed_failures, run_checks
@@ -246,13 +247,9 @@ class SalesPipeline:
         """The rows a run merged into an enriched table, with ``change_type`` 'inserted' or 'updated'."""
         run, attempt = self.attempts(f"batches/{relation}", run_id)[-1]
         batch = read_table(self.spark, self._path(f"batches/{relation}", run, attempt), STORED_SCHEMAS[relation])
-        known = self._known(relation, batch, run_id).withColumn("change_type", F.lit("updated"))
-        return batch.join(known, "sales_id", "left").withColumn("change_type", F.coalesce("change_type", F.lit("inserted")))
-
-    def _known(self, relation: str, batch: DataFrame, run_id: str) -> DataFrame:
-        """The batch's sales that the table held before the run; just keys are read of the table."""
         before = self.read_output(relation, self.latest_run(before=run_id))
-        return before.select("sales_id").join(batch.select("sales_id"), "sales_id", "left_semi")
+        known = KeySet(before, "sales_id").mark(batch, "sales_id", "_known")
+        return known.withColumn("change_type", F.when(F.col("_known"), "updated").otherwise("inserted")).drop("_known")
 
     def compact(self) -> None:
         """Write the current enriched tables whole, so that readers no longer put batches over an older one."""
@@ -367,8 +364,8 @@ class SalesPipeline:
         """Recompute and merge only the affected sales into both enriched tables."""
         w = windows
         ch_sales = keys_in_window(conformed.sales, "sales_id", w.start("sales"), w.end("sales"))
-        ch_cust = keys_in_window(conformed.customers, "customer_id", w.start("customer"), w.end("customer"))
-        ch_prod = keys_in_window(conformed.products, "product_id", w.start("product"), w.end("product"))
+        ch_cust = KeySet(keys_in_window(conformed.customers, "customer_id", w.start("customer"), w.end("customer")), "customer_id")
+        ch_prod = KeySet(keys_in_window(conformed.products, "product_id", w.start("product"), w.end("product")), "product_id")
         cust_impact = dimension_impact(conformed.sales, ch_cust, "customer_id")
         prod_impact = dimension_impact(conformed.sales, ch_prod, "product_id")
         rec_cust = recovered_keys(parked["parked_customer"], ch_cust, "customer_id")
@@ -384,13 +381,16 @@ class SalesPipeline:
                                                  keys["product_sales"], run_ts),
         }
         def merge(rel: str):
-            # Only the batch is written, checked for unique keys on the way.
+            # Only the batch is written; a NULL or repeated key in it ends the run before anything is published.
             obs = Observation(f"{rel}_{run_id}")
-            checked = guard_unique_key(batches[rel], "sales_id").observe(obs, F.count(F.lit(1)).alias("merged"))
             path = self._path(f"batches/{rel}", run_id)
-            write_table(checked, path, mode="overwrite")
-            updated = self._known(rel, read_table(self.spark, path, STORED_SCHEMAS[rel]), run_id).count()
-            return self._keep(self.read_output(rel, run_id)), {"merged": obs.get.get("merged", 0), "updated": updated}
+            write_table(batches[rel].observe(obs, F.count(F.lit(1)).alias("merged")), path, mode="overwrite")
+            batch = read_table(self.spark, path, STORED_SCHEMAS[rel])
+            keys = KeySet(guard_unique_key(batch.select("sales_id"), "sales_id"), "sales_id")
+            before = self.read_output(rel, self.latest_run(before=run_id))
+            updated = keys.having(before.select("sales_id"), "sales_id").count()
+            merged = upsert(before, batch, "sales_id", check=False, keys=keys)
+            return self._keep(merged), {"merged": obs.get.get("merged", 0), "updated": updated}
 
         done = concurrently({rel: (lambda rel=rel: merge(rel)) for rel in batches})
         return {"tables": {r: v[0] for r, v in done.items()}, "counts": {r: v[1] for r, v in done.items()}}
@@ -584,14 +584,13 @@ class SalesPipeline:
             if rel in rebuilt:
                 found = row_changes(current, rebuilt[rel](), "sales_id", ignore=("loaded_at",))
             else:
-                still_there = c.sales.select("sales_id").join(current.select("sales_id"), "sales_id", "left_semi")
-                gone = current.join(still_there, "sales_id", "left_anti")
+                gone = KeySet(c.sales, "sales_id").lacking(current, "sales_id")
                 found = gone.select("sales_id", F.lit("removed").alias("change_type"))
             path = self._path(f"changes/{rel}", run_id)
             write_table(found, path, mode="overwrite")
             stored = read_table(self.spark, path, found.schema)
             if rel not in rebuilt:
-                return self._store(rel, current.join(stored, "sales_id", "left_anti"), run_id)
+                return self._store(rel, KeySet(stored, "sales_id").lacking(current, "sales_id"), run_id)
             return self._store(rel, apply_changes(current, stored, "sales_id"), run_id)
 
         tables = concurrently({rel: (lambda rel=rel: correct(rel)) for rel in (*PARKED, *MERGED)})
