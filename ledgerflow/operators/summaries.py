@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import ts_literal
+from ledgerflow.operators.keysets import KeySet
 from ledgerflow.schemas import LINE_AMOUNT, TOTAL_AMOUNT
 
 
@@ -91,11 +92,11 @@ def restated_months(before: DataFrame, merged: DataFrame, parked_before: DataFra
     sales that the table held before, 'recovered' for those that were parked and
     'new' for others.  A sale that moved to another month counts in both.
     """
-    keys = merged.select("sales_id")
+    keys = KeySet(merged, "sales_id")
     month = F.trunc("sales_date", "month")
-    old = before.join(keys, "sales_id", "left_semi").select(
+    old = keys.having(before, "sales_id").select(
         "sales_id", F.struct(month.alias("month"), F.col("sales_amount").alias("amount")).alias("_old"))
-    parked = parked_before.join(keys, "sales_id", "left_semi").select("sales_id", F.lit("recovered").alias("_parked")).distinct()
+    parked = keys.having(parked_before, "sales_id").select("sales_id", F.lit("recovered").alias("_parked")).distinct()
     new = merged.select("sales_id", F.struct(month.alias("month"), F.col("sales_amount").alias("amount")).alias("_new"))
     rows = new.join(old, "sales_id", "left").join(parked, "sales_id", "left").where(~F.col("_old").eqNullSafe(F.col("_new")))
     known = F.col("_old").isNotNull()
