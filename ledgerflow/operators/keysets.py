@@ -10,6 +10,7 @@ the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,6 +22,10 @@ from ledgerflow.session import stored_once
 #: The largest set, in bytes of memory, that is sent to the rows.
 SENT_BYTES = 128 << 20
 WHOLE_NUMBERS = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+#: The bits of a number that tell its place when repeats are looked for, and those of them inside one range.
+PLACE_BITS, RANGE_BITS = 30, 15
+#: Ranges with repeats that are told apart; with more of them, every row is a candidate.
+MOST_RANGES = 1000
 
 
 class KeySet:
@@ -58,6 +63,29 @@ class KeySet:
         return self.mark(df, column, "_in_set").where("NOT _in_set").drop("_in_set")
 
 
+def may_repeat(df: DataFrame, key: str, within: str | None = None) -> Column:
+    """A condition on ``df`` that holds for every row whose whole-number ``key`` comes again, and for few others.
+
+    Each task notes the keys it has as bits, 32,768 neighbouring numbers to a
+    range, and just the bits are moved.  A range with more rows than bits has
+    repeats, so only its rows need to be grouped by key.  Numbers that differ by
+    a multiple of 2^30 share a bit, which keeps the bits few however far apart
+    the keys lie.  With ``within``, keys are compared among rows equal in that column.
+    """
+    group = F.lit(0) if within is None else F.col(within)
+    place = F.col(key).cast("long").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    span = F.shiftright(place, RANGE_BITS)
+    noted = df.where(F.col(key).isNotNull()).groupBy(group.alias("_within"), span.alias("_range")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << RANGE_BITS) - 1))).alias("_bits"), F.count(F.lit(1)).alias("_rows"))
+    crowded = noted.where(F.col("_rows") > F.bitmap_count("_bits")).select("_within", "_range").limit(MOST_RANGES + 1).collect()
+    if len(crowded) > MOST_RANGES:
+        return F.lit(True)
+    ranges: dict = {}
+    for row in crowded:
+        ranges.setdefault(row["_within"], []).append(row["_range"])
+    return reduce(lambda a, b: a | b, [(group == value) & span.isin(found) for value, found in ranges.items()], F.lit(False))
+
+
 def _low(number: Column) -> Column:
     """The lowest six bits, a place among 64."""
     return number.bitwiseAND(F.lit(63)).cast("int")

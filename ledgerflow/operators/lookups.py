@@ -44,6 +44,22 @@ def lookup_status(sales: DataFrame, customers: DataFrame, products: DataFrame |
     return out
 
 
+def lookup_flags(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``sales_id`` and the two missing-lookup flags of every row of ``lookup_status``, without moving the sales."""
+    rows = sales.select("sales_id", "customer_id", "product_id")
+    for dim, fk, flag in ((customers, "customer_id", "is_missing_customer"), (products, "product_id", "is_missing_product")):
+        repeated = stored_once(repeated_rows(dim, fk).select(F.col(fk).alias("_key")), f"repeated_{fk}")
+        rows = KeySet(dim, fk).mark(rows, fk, "_found").withColumn(flag, ~F.col("_found")).drop("_found")
+        rows = rows.join(repeated, F.col(fk) == F.col("_key"), "left").drop("_key")
+    return rows.drop("customer_id", "product_id")
+
+
+def repeated_rows(dim: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that ``dim`` has more than once, each as often as it has them."""
+    counted = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("_n")).where("_n > 1")
+    return counted.select(key, F.explode(F.array_repeat(F.lit(True), F.col("_n"))).alias("_found"))
+
+
 def valid_sales(status: DataFrame, require_product: bool = False) -> DataFrame:
     """Sales whose required lookups exist: the customer alone, or customer and product."""
     cond = ~F.col("is_missing_customer")
@@ -67,8 +83,7 @@ def with_known_key(sales: DataFrame, dim: DataFrame, fk: str, among: DataFrame |
     for sales that are costly to compute twice.
     """
     lost = missing_keys(sales if among is None else among, dim, fk).select(F.col(fk).alias("_key"), F.lit(False).alias("_found"))
-    counted = dim.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).cast("int").alias("_n")).where("_n > 1")
-    repeated = counted.select(F.col(fk).alias("_key"), F.explode(F.array_repeat(F.lit(True), F.col("_n"))).alias("_found"))
+    repeated = repeated_rows(dim, fk).withColumnRenamed(fk, "_key")
     exceptions = stored_once(lost.unionByName(repeated), f"exceptions_{fk}")
     rows = sales.where(F.col(fk).isNotNull()).join(exceptions, F.col(fk) == F.col("_key"), "left")
     return rows.where(F.coalesce("_found", F.lit(True))).drop("_key", "_found")

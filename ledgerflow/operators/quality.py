@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
-from ledgerflow.operators.keysets import KeySet
+from ledgerflow.operators.keysets import KeySet, may_repeat
 from ledgerflow.operators.summaries import summary_measures
 from ledgerflow.sources.tables import current_version, write_version
 
@@ -280,8 +280,9 @@ def _unique_counts(tables: dict, checks: list[tuple[int, Check]]) -> DataFrame:
 
     The checked columns of all relations are stacked as ``(check, number,
     text)`` -- integer keys in ``number``, business codes in ``text``, so keys
-    are never shuffled as strings -- and grouped once: one shuffle for the
-    whole suite, with map-side partial counts.
+    are never shuffled as strings -- and grouped once for the whole suite, with
+    map-side partial counts.  Of the integer keys, only those that may repeat
+    are grouped (see ``may_repeat``).
     """
     stacked = None
     by_rel: dict[str, list[tuple[int, Check]]] = {}
@@ -297,7 +298,8 @@ def _unique_counts(tables: dict, checks: list[tuple[int, Check]]) -> DataFrame:
             items.append(F.struct(F.lit(i).alias("pos"), num.alias("num"), txt.alias("txt")))
         part = df.select(F.inline(F.array(*items))).where(F.col("num").isNotNull() | F.col("txt").isNotNull())
         stacked = part if stacked is None else stacked.unionByName(part)
-    repeated = stacked.groupBy("pos", "num", "txt").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    candidates = stacked.where(F.col("txt").isNotNull() | may_repeat(stacked, "num", within="pos"))
+    repeated = candidates.groupBy("pos", "num", "txt").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return repeated.groupBy("pos").agg(F.count(F.lit(1)).cast("long").alias("failures"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import ts_literal
-from ledgerflow.operators.keysets import KeySet
+from ledgerflow.operators.keysets import KeySet, may_repeat
 from ledgerflow.schemas import LINE_AMOUNT, TOTAL_AMOUNT
 
 
@@ -21,10 +21,11 @@ def _summarise(df: DataFrame, key: str, descriptive: list[str], run_ts) -> DataF
 
     Every task adds up its rows by ``key`` before they move, so a hot key
     arrives as one row from each task.  That counts a repeated sale line more
-    than once; the surplus is found from the keys alone and taken off, which
-    makes ``total_orders`` an exact distinct count.
+    than once; the surplus is found from the lines that may repeat (see
+    ``may_repeat``) and taken off, which makes ``total_orders`` an exact distinct count.
     """
-    lines = df.where(F.col("sales_id").isNotNull()).groupBy(key, "sales_id").agg(F.count(F.lit(1)).alias("_n"))
+    candidates = df.where(F.col("sales_id").isNotNull() & may_repeat(df, "sales_id"))
+    lines = candidates.groupBy(key, "sales_id").agg(F.count(F.lit(1)).alias("_n"))
     surplus = lines.where("_n > 1").groupBy(key).agg(F.sum(1 - F.col("_n")).alias("_lines"))
     added = df.groupBy(key).agg(
         *[F.max(c).alias(c) for c in descriptive],

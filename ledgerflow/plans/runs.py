@@ -63,7 +63,7 @@ from ledgerflow.operators.enrich import (
     product_sales_full,
 )
 from ledgerflow.operators.keysets import KeySet
-from ledgerflow.operators.lookups import lookup_status
+from ledgerflow.operators.lookups import lookup_flags, lookup_status
 from ledgerflow.operators.parking import park_missing_customer, park_missing_product
 from ledgerflow.operators.quality import declared_suite, observe_checks, observed_failures, run_checks
 from ledgerflow.operators.summaries import customer_summary, product_summary
@@ -136,6 +136,11 @@ class Conformed:
     def status(self) -> DataFrame:
         return lookup_status(self.sales, self.customers, self.products)
 
+    @cached_property
+    def flags(self) -> DataFrame:
+        """The keys and flags of ``status``, for counts and checks."""
+        return lookup_flags(self.sales, self.customers, self.products)
+
 
 def conform(sources: SourceSet) -> Conformed:
     return Conformed(sources)
@@ -409,8 +414,7 @@ class SalesPipeline:
         Row-level checks of a table that this run wrote as a whole were counted by its write.
         The lookup flags of all sales are worked out once for all their checks.
         """
-        flags = self._keep(conformed.status.select("sales_id", "is_missing_customer", "is_missing_product")) if any(
-            c.relation == "status" for c in self.suite) else conformed.status
+        flags = self._keep(conformed.flags) if any(c.relation == "status" for c in self.suite) else conformed.status
         tables = {
             "sales_source": sources.sales,
             "customer_source": sources.customers,
@@ -497,7 +501,7 @@ class SalesPipeline:
             self.publish(upsert_control(control, seeds), run_id)
         rel = self._relation_counts(
             [("sales", c.sales, None), ("customers", c.customers, None), ("products", c.products, None),
-             ("status", c.status, None)] + [(r, stored[r], None) for r in STORED]
+             ("status", c.flags, None)] + [(r, stored[r], None) for r in STORED]
         ).select("relation", "row_count")
         return RunResult(run_id, us, rel, checks, success, None, failed)
 

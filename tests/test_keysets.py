@@ -6,7 +6,7 @@ import pytest
 
 from ledgerflow.operators import keysets
 from ledgerflow.operators.changes import apply_updates, restrict_to_keys
-from ledgerflow.operators.keysets import KeySet
+from ledgerflow.operators.keysets import KeySet, may_repeat
 from ledgerflow.sources.tables import read_raw
 from tests.test_plans import _plan
 
@@ -37,3 +37,15 @@ def test_large_tables_are_updated_and_searched_without_moving(spark, sf_small):
         assert _plan(apply_updates(sales, updates, "sales_id")).count("Exchange hashpartitioning") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("most_ranges", [keysets.MOST_RANGES, 0])
+def test_all_repeats_and_few_others_are_candidates(spark, monkeypatch, most_ranges):
+    monkeypatch.setattr(keysets, "MOST_RANGES", most_ranges)
+    alone = [5_000_000, -7_000_000, 40_000]
+    rows = spark.createDataFrame([(1, n) for n in NUMBERS + NUMBERS[1:] + alone] + [(2, n) for n in (0, 40_000, 80_000)], "part int, id long")
+    found = rows.where(may_repeat(rows, "id", within="part")).where("id IS NOT NULL").collect()
+    assert sorted(r["id"] for r in found if r["part"] == 1 and r["id"] not in alone) == sorted(NUMBERS[1:] * 2)
+    if most_ranges:
+        assert not any(r["id"] in alone or r["part"] == 2 for r in found)
+        assert rows.where(may_repeat(rows, "id")).where("part = 2").count() == 2  # both parts have 0 and 40,000

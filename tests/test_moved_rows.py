@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lookups import with_known_key
+from ledgerflow.operators.lookups import lookup_flags, lookup_status, with_known_key
 from ledgerflow.operators.parking import park_missing_customer
 from ledgerflow.operators.summaries import customer_summary
+from ledgerflow.plans import build_jobs
 from ledgerflow.plans.runs import SalesPipeline
+from ledgerflow.schemas import CUSTOMERS, SALES
 from ledgerflow.session import stored_once
 from ledgerflow.sources.tables import read_raw
 from tests import scenario as sc
@@ -27,6 +29,29 @@ def test_summary_moves_only_keys_of_single_sales(spark):
     assert by_line and not any("max(" in line or "sum(" in line for line in by_line)
 
 
+def test_summary_groups_no_lines_where_none_repeats(spark, sf_small):
+    summary = customer_summary(build_jobs.customer_sales_full(spark, sf_small), sc.T1)
+    assert "count(1)" not in _plan(summary)
+
+
+def test_lookup_flags_are_found_without_moving_sales(spark, sf_small):
+    sales = spark.createDataFrame([(1, 7, 1), (2, 8, 1), (3, 9, 2), (4, None, None)], "sales_id long, customer_id long, product_id long")
+    sales = sales.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in SALES if f.name not in sales.columns])
+    customers = spark.createDataFrame([(7,), (9,), (9,), (None,)], "customer_id long")
+    customers = customers.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CUSTOMERS if f.name != "customer_id"])
+    products = spark.createDataFrame([(1,), (1,), (3,)], "product_id long")
+    flags = lookup_flags(sales, customers, products)
+    assert sorted(flags.collect()) == sorted(lookup_status(sales, customers, products).select(*flags.columns).collect())
+    assert flags.count() == 7
+    raw = [read_raw(spark, sf_small, name) for name in ("sales_source", "customer_source", "product_source")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the customers, more than the repeated keys
+    try:
+        assert "Exchange hashpartitioning" not in _plan(lookup_flags(*raw))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_known_keys_are_joined_without_moving_sales(spark, sf_small):
     sales = spark.createDataFrame([(1, 7), (2, 8), (3, 9), (4, None)], "sales_id long, customer_id long")
     customers = spark.createDataFrame([(7,), (9,), (9,), (None,)], "customer_id long")
