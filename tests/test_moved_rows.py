@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.lookups import lookup_flags, lookup_status, with_known_key
 from ledgerflow.operators.parking import park_missing_customer
+from ledgerflow.operators.profiles import compare_profiles, diff_rows
 from ledgerflow.operators.summaries import customer_summary
 from ledgerflow.plans import build_jobs
 from ledgerflow.plans.runs import SalesPipeline
@@ -78,3 +79,19 @@ def test_run_reads_each_merged_table_once_and_keeps_nothing(spark, tmp_path, mon
     run = pipe.incremental(sc.snapshot_2(spark), sc.T2, control=sc.control(spark))
     assert kept == [True, True] and not pipe._kept
     assert "Join" not in _plan(run.relations) and run.relations.count() == 6
+
+
+def test_comparison_moves_fingerprints_and_sees_every_difference(spark, sf_small):
+    old = spark.createDataFrame([(1, "x", None), (2, "x", "y"), (3, None, None), (4, "a", "b"), (None, "n", None)], "id long, a string, b string")
+    new = spark.createDataFrame([(1, None, "x"), (2, "x", "y"), (3, None, None), (5, "a", "b")], "id long, a string, b string")
+    assert sorted(((r["id"] or 0, r["change_type"]) for r in diff_rows(old, new, "id").collect())) == [(0, "removed"), (1, "changed"), (4, "removed"), (5, "added")]
+    sales = read_raw(spark, sf_small, "sales_source")
+    assert "order_number" not in _plan(diff_rows(sales, sales, "sales_id")).split("Exchange")[0]
+
+
+def test_profile_counts_distinct_keys_without_grouping_them_all(spark):
+    twice = spark.createDataFrame([(1,), (1,), (1,), (2,), (2,), (None,), (90_000,)], "id long")
+    found = {r["metric"]: (r["old_value"], r["new_value"], r["equal"]) for r in compare_profiles(twice, twice.distinct(), "id", ["id"]).collect()}
+    assert found == {"row_count": (7, 4, False), "distinct_keys": (3, 3, True), "nulls_id": (1, 1, True), "sum_id": (90_007, 90_003, False)}
+    plan = _plan(compare_profiles(spark.range(9), spark.range(9), "id", []))
+    assert "keys=[id" not in plan
