@@ -1,6 +1,7 @@
 """Column expressions shared by the operators; all are Spark built-ins."""
 
 from ledgerflow.functions.columns import (
+    fingerprint,
     full_name,
     micros,
     sales_amount,
@@ -9,4 +10,4 @@ from ledgerflow.functions.columns import (
     utc_iso_text,
 )
 
-__all__ = ["full_name", "micros", "sales_amount", "ts_literal", "trim_spaces", "utc_iso_text"]
+__all__ = ["fingerprint", "full_name", "micros", "sales_amount", "ts_literal", "trim_spaces", "utc_iso_text"]

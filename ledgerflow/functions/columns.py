@@ -72,3 +72,10 @@ def utc_iso_text(c: Column | str) -> Column:
     The session time zone is UTC in every job, so the offset is always +00:00.
     """
     return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+
+
+def fingerprint(columns: list[str], prefix: str) -> list[Column]:
+    """128 bits that stand for the values of ``columns``, as two numbers named ``<prefix>1`` and ``<prefix>2``."""
+    # A NULL leaves a hash as it was, so where the NULLs are is hashed too.
+    values = [*columns, *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"{prefix}{seed}") for seed in (1, 2)]

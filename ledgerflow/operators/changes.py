@@ -7,12 +7,13 @@ current sources.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import ts_literal
+from ledgerflow.functions import fingerprint, ts_literal
 from ledgerflow.operators.keysets import KeySet
 from ledgerflow.session import stored_once
 
@@ -117,19 +118,30 @@ def affected_keys(*key_sets: DataFrame, key: str = "sales_id") -> DataFrame:
     return stack_batches(*[k.select(key) for k in key_sets]).distinct()
 
 
-def row_changes(current: DataFrame, wanted: DataFrame, key: str, ignore: tuple[str, ...] = ()) -> DataFrame:
-    """What turns ``current`` into ``wanted``: the rows to write with ``change_type`` 'added', 'changed' or 'removed'.
+def row_changes(current: DataFrame, source: DataFrame, build: Callable[[DataFrame], DataFrame], key: str, ignore: tuple[str, ...] = ()) -> DataFrame:
+    """What turns ``current`` into ``build(source)``: the rows to write with ``change_type`` 'added', 'changed' or 'removed'.
 
     Rows that are equal in every column outside ``ignore`` are left out; NULL
-    equals NULL.  A removed row has only its key.  Both tables need unique keys.
+    equals NULL.  A removed row has only its key.  The tables are compared by the
+    fingerprints of their rows, and only rows that differ are built again with
+    their values; ``build`` must make each row from the ``source`` rows of its key.
     """
-    old = current.select(F.col(key).alias("_key"), F.struct(*current.columns).alias("_old"))
-    new = wanted.select(key, F.struct(*wanted.columns).alias("_new"))
+    wanted = build(source)
+    values = [c for c in wanted.columns if c not in (key, *ignore)]
+    old = current.select(F.col(key).alias("_key"), *fingerprint(values, "_old"))
+    new = wanted.select(key, *fingerprint(values, "_new"))
     joined = new.join(old, F.col(key) == F.col("_key"), "full_outer")
-    same = reduce(lambda a, b: a & b, [F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")) for c in wanted.columns if c not in (key, *ignore)])
-    kind = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~same, "changed")
-    return joined.select(F.coalesce(key, "_key").alias(key), *[F.col(f"_new.{c}").alias(c) for c in wanted.columns if c != key],
-                         kind.alias("change_type")).where(F.col("change_type").isNotNull())
+    differs = (F.col("_old1") != F.col("_new1")) | (F.col("_old2") != F.col("_new2"))
+    kind = F.when(F.col("_old1").isNull(), "added").when(F.col("_new1").isNull(), "removed").when(differs, "changed")
+    found = stored_once(joined.select(F.coalesce(key, "_key").alias("_key"), "_new1", "_new2", kind.alias("change_type"))
+                        .where(F.col("change_type").isNotNull()), "row_changes")
+    kept = found.where("change_type <> 'removed'")
+    again = KeySet(kept, "_key").mark(source, key, "_differs").where(F.col("_differs") | F.col(key).isNull()).drop("_differs")
+    rows = build(again).select("*", *fingerprint(values, "_row")).distinct()
+    written = rows.join(kept, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_row1") == F.col("_new1")) & (F.col("_row2") == F.col("_new2")))
+    columns = [c for c in wanted.columns if c != key]
+    removed = found.where("change_type = 'removed'").select(F.col("_key").alias(key), "change_type")
+    return written.select(key, *columns, "change_type").unionByName(removed, allowMissingColumns=True)
 
 
 def apply_changes(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -579,14 +579,14 @@ class SalesPipeline:
         c = conform(sources)
         self.expose_views(c)
         rebuilt = {
-            "customer_sales": lambda: customer_sales_full(c.sales, c.customers, us),
-            "product_sales": lambda: product_sales_full(c.sales, c.customers, c.products, us),
+            "customer_sales": lambda sales: customer_sales_full(sales, c.customers, us),
+            "product_sales": lambda sales: product_sales_full(sales, c.customers, c.products, us),
         }
 
         def correct(rel: str) -> DataFrame:
             current = self.read_output(rel, prior)
             if rel in rebuilt:
-                found = row_changes(current, rebuilt[rel](), "sales_id", ignore=("loaded_at",))
+                found = row_changes(current, c.sales, rebuilt[rel], "sales_id", ignore=("loaded_at",))
             else:
                 gone = KeySet(c.sales, "sales_id").lacking(current, "sales_id")
                 found = gone.select("sales_id", F.lit("removed").alias("change_type"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import changes
 from ledgerflow.operators.lookups import lookup_flags, lookup_status, with_known_key
 from ledgerflow.operators.parking import park_missing_customer
 from ledgerflow.operators.profiles import compare_profiles, diff_rows
@@ -95,3 +96,21 @@ def test_profile_counts_distinct_keys_without_grouping_them_all(spark):
     assert found == {"row_count": (7, 4, False), "distinct_keys": (3, 3, True), "nulls_id": (1, 1, True), "sum_id": (90_007, 90_003, False)}
     plan = _plan(compare_profiles(spark.range(9), spark.range(9), "id", []))
     assert "keys=[id" not in plan
+
+
+def test_row_changes_move_fingerprints_and_build_only_what_differs(spark, monkeypatch):
+    current = spark.createDataFrame([(1, "x", 0), (2, "x", 0), (3, None, 0), (4, "a", 0), (None, "n", 0)], "id long, text string, loaded int")
+    source = spark.createDataFrame([(1, "x"), (2, None), (3, None), (5, "b"), (5, "c"), (None, "n")], "id long, text string")
+    compared, built = [], []
+
+    def build(rows):
+        built.append(rows)
+        return rows.withColumn("loaded", F.lit(9))
+
+    monkeypatch.setattr(changes, "stored_once", lambda df, label: compared.append(_plan(df)) or stored_once(df, label))
+    found = changes.row_changes(current, source, build, "id", ignore=("loaded",))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (2, None, 9, "changed"), (5, "b", 9, "added"), (5, "c", 9, "added"), (4, None, None, "removed"),
+        (None, "n", 9, "added"), (None, None, None, "removed")], key=str)
+    assert "text" not in "".join(line for line in compared[0].splitlines() if "Join" in line)
+    assert sorted(row["id"] or 0 for row in built[1].collect()) == [0, 2, 5, 5]
