@@ -31,7 +31,7 @@ from ledgerflow.operators.summaries import restated_months
 from ledgerflow.operators.watermarks import capture_windows
 from ledgerflow.plans import sql_fragments as q
 from ledgerflow.plans.inputs import KEYS, PIPELINE, RUN_1, RUN_2, conformed1, conformed2, control_table
-from ledgerflow.plans.runs import SOURCE_NAMES, Conformed, concurrently, store_relation
+from ledgerflow.plans.runs import SOURCE_NAMES, STORED_SCHEMAS, Conformed, concurrently, store_relation
 from ledgerflow.session import new_work_dir
 
 
@@ -79,7 +79,10 @@ class RunOne(_Relations):
 
 
 class RunTwo(_Relations):
-    """The incremental relations of snapshot 2 over run 1's; windows are captured for the sources that need one."""
+    """The incremental relations of snapshot 2 over run 1's; windows are captured for the sources that need one.
+
+    Of the enriched sales only the merged rows are written, and readers put them over run 1's table.
+    """
 
     run_ts = RUN_2
 
@@ -170,13 +173,13 @@ class RunTwo(_Relations):
     def customer_sales(self) -> DataFrame:
         merged = customer_sales_incremental(self.prior.customer_sales, self.c.sales, self.c.customers,
                                             self.affected_customer_sales, RUN_2)
-        return self._stored("customer_sales", merged)
+        return merged.select(*STORED_SCHEMAS["customer_sales"].fieldNames())
 
     @cached_property
     def product_sales(self) -> DataFrame:
         merged = product_sales_incremental(self.prior.product_sales, self.c.sales, self.c.customers, self.c.products,
                                            self.affected_product_sales, RUN_2)
-        return self._stored("product_sales", merged)
+        return merged.select(*STORED_SCHEMAS["product_sales"].fieldNames())
 
 
 def _together(properties: Iterable[tuple[object, str]]) -> None:

@@ -114,3 +114,10 @@ def test_row_changes_move_fingerprints_and_build_only_what_differs(spark, monkey
         (None, "n", 9, "added"), (None, None, None, "removed")], key=str)
     assert "text" not in "".join(line for line in compared[0].splitlines() if "Join" in line)
     assert sorted(row["id"] or 0 for row in built[1].collect()) == [0, 2, 5, 5]
+
+
+def test_merged_sales_are_not_written_again(spark, sf_small):
+    for relation in ("customer_sales", "product_sales"):
+        run = build_jobs.run_two(spark, sf_small)
+        files = getattr(run, relation).inputFiles()
+        assert any("/run_one-" in file for file in files) and not any("/run_two-" in file for file in files)
